@@ -69,12 +69,16 @@ def sliding_counts(
     slide_s: int = 300,
     ts_col: str = "ts_s",
     out: str = "view_count",
+    end_name: str = "window_end_ms",
+    end_scale: int = 1000,
 ) -> DataFrame:
-    """Rows per (sliding window, key): ``window_end_ms``, keys, ``out``.
+    """Rows per (sliding window, key): ``end_name``, keys, ``out``.
 
     Windows are ``[end - size_s, end)`` with ``end`` a multiple of ``slide_s``
     (epoch-aligned); a row counts once in each of the ``size_s / slide_s``
-    windows holding it.  Only (window, key) pairs with a row appear.
+    windows holding it.  Only (window, key) pairs with a row appear.  Sizes are
+    in the unit of ``ts_col``; the window end is reported times ``end_scale``
+    (seconds to milliseconds by default).
     """
     if size_s % slide_s:
         raise ValueError("window size must be a multiple of the slide")
@@ -87,7 +91,7 @@ def sliding_counts(
         F.lit(slide_s).cast("long"),
     )
     fanned = by_key.select(F.explode(ends).alias("end_s"), *keys, out)
-    return fanned.groupBy((F.col("end_s") * 1000).alias("window_end_ms"), *keys).agg(
+    return fanned.groupBy((F.col("end_s") * end_scale).alias(end_name), *keys).agg(
         F.sum(out).alias(out)
     )
 

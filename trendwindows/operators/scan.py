@@ -14,6 +14,11 @@ all rows would run on one core.  Here the rows are range-partitioned on
 5. the two are combined with a join on (range, key), whose small side AQE may
    broadcast after measuring it.
 
+The range index is written into the rows and the ranged rows are
+materialised once with ``checkpoint()``: both branches then read the same
+range assignment (two separate range shuffles would each sample their own
+bounds), and the lineage is cut at the shared checkpoint folder.
+
 The order columns must order rows within a key totally, so results do not
 depend on tie order.
 """
@@ -25,6 +30,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendwindows.session import ensure_context_checkpoint_dir
+
 _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
@@ -50,10 +57,12 @@ def running_aggregate(
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     value_col = F.col(value) if isinstance(value, str) else value
 
+    ensure_context_checkpoint_dir(spark)
     ranged = (
         df.withColumn("_scan_v", value_col)
         .repartitionByRange(n, *[F.col(k) for k in keys], *order)
         .withColumn("_scan_rng", F.spark_partition_id())
+        .checkpoint(eager=True)
     )
     totals = ranged.groupBy("_scan_rng", *keys).agg(agg("_scan_v").alias("_scan_tot"))
     before = Window.orderBy("_scan_rng").rowsBetween(Window.unboundedPreceding, -1)

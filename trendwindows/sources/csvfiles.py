@@ -1,25 +1,52 @@
 """Raw headerless behaviour CSV files as numbered lines.
 
-Files are read with Spark's text source, split only at LF (a CR stays part of
-the line), so large files are read in parallel splits.  Line numbers are
-recovered without ever holding a whole file in one row: within a split, rows
-keep file order and ``monotonically_increasing_id`` increases by one per row;
-the count of lines in earlier splits of the same file is a small prefix sum
-over splits (one row per split, not per line).
+Each file is read as one text value (``wholetext``) and cut at LF inside the
+JVM, so line numbers are exact and nothing of the raw bytes is altered: a CR
+stays part of its line and a byte-order mark stays in the first line (the
+line-splitting text reader would silently drop it, turning an invalid line
+valid).  Collector files are small (thousands of lines), so one value per
+file stays well inside a task's memory; files are spread over tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def qualified_uri(spark: SparkSession, path: str) -> str:
-    """``path`` as the fully qualified URI that file metadata reports."""
+def root_path(spark: SparkSession, path: str) -> str:
+    """The path part (no scheme or authority) of ``path``, fully qualified."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(hpath).toUri().toString().rstrip("/")
+    return fs.makeQualified(hpath).toUri().getPath().rstrip("/")
+
+
+def file_lines(content: Column) -> Column:
+    """Lines of a file's text: cut at LF, without the empty piece after a final LF."""
+    pieces = F.split(content, "\n", -1)
+    return F.when(F.element_at(pieces, -1) == "", F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
+
+
+def number_file_lines(files: DataFrame, root: str) -> DataFrame:
+    """``file_name, line_no, line`` from rows of (``file_path``, ``value``).
+
+    ``file_name`` is the file's path relative to the folder ``root``.
+    """
+    start = F.instr(F.col("file_path"), root + "/") + F.lit(len(root) + 1)
+    name = F.expr("substring(file_path, _start)").alias("file_name")
+    files = files.withColumn("_start", start)
+    exploded = files.select(name, F.posexplode(file_lines(F.col("value"))).alias("pos", "line"))
+    return exploded.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+
+
+def read_whole_files(spark: SparkSession, path: str, stream: bool = False, **options) -> DataFrame:
+    """One row per file under ``path`` (recursively): ``file_path``, ``value``."""
+    reader = spark.readStream if stream else spark.read
+    reader = reader.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+    for key, value in options.items():
+        reader = reader.option(key, value)
+    return reader.load(path).select(F.col("_metadata.file_path").alias("file_path"), "value")
 
 
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -28,24 +55,4 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     ``file_name`` is the file's path relative to ``path``; ``line_no`` is
     1-based within the file.
     """
-    root = qualified_uri(spark, path)
-    raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
-    rows = raw.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("row_id"),
-        F.col("value").alias("line"),
-    )
-    splits = rows.groupBy("file_path", "block_start").agg(
-        F.min("row_id").alias("first_row"), F.count("*").alias("n")
-    )
-    earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    splits = splits.withColumn("lines_before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-    numbered = rows.join(splits, ["file_path", "block_start"])
-    return numbered.select(
-        F.expr(f"substring(file_path, {len(root) + 2})").alias("file_name"),
-        (F.col("lines_before") + F.col("row_id") - F.col("first_row") + 1).cast("long").alias("line_no"),
-        "line",
-    )
+    return number_file_lines(read_whole_files(spark, path), root_path(spark, path))

@@ -1,0 +1,122 @@
+"""Continuous line splitting of raw connection bytes, and word counts on top.
+
+Chunks arrive in ``chunk_id`` order in any number of micro-batches.  Per
+connection, the job keeps the unfinished line (text after the last LF seen,
+the next line number and the latest chunk's arrival time) as group state
+(``applyInPandasWithState``).  Each micro-batch emits the lines whose LF has
+arrived; the rest stays in state, checkpointed with the stream's progress, so
+a restart neither repeats nor loses a line.
+
+When the input ends, the unfinished lines still in state are final lines.
+They are read back from the checkpointed state store (Spark's ``statestore``
+reader) - a distributed read, no driver round trip.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from trendwindows import schemas
+from trendwindows.plans import words as word_sql
+from trendwindows.sources.tables import stream_table, table_path
+from trendwindows.streaming.runner import batch_log_writer, job_paths, latest_rows, run_append, run_batches
+from trendwindows.streaming.windowed import WORD_COUNT_COLUMNS, word_counts_updating
+
+LINE_SCHEMA = "conn_id long, line_no long, line string, arrival_time timestamp"
+STATE_SCHEMA = "tail string, next_line long, tail_arrival timestamp"
+
+
+def _without_final_cr(text: str) -> str:
+    return text[:-1] if text.endswith("\r") else text
+
+
+def split_connection(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Emit the completed lines of one connection's chunks in this micro-batch."""
+    conn = key[0]
+    if state.exists:
+        tail, next_line, tail_arrival = state.get
+    else:
+        tail, next_line, tail_arrival = "", 1, None
+    chunks = pd.concat(list(batches)).sort_values("chunk_id")
+    numbers, lines, arrivals = [], [], []
+    for arrival, payload in zip(chunks["arrival_time"], chunks["payload"]):
+        pieces = payload.split("\n")
+        for piece in pieces[:-1]:
+            numbers.append(next_line)
+            lines.append(_without_final_cr(tail + piece))
+            arrivals.append(arrival)
+            tail = ""
+            next_line += 1
+        tail += pieces[-1]
+        tail_arrival = arrival
+    state.update((tail, next_line, tail_arrival))
+    yield pd.DataFrame(
+        {"conn_id": [conn] * len(lines), "line_no": numbers, "line": lines, "arrival_time": arrivals}
+    )
+
+
+def completed_lines(chunks: DataFrame) -> DataFrame:
+    """Streaming lines of a chunk stream, each emitted once its LF has arrived."""
+    return chunks.select("conn_id", "chunk_id", "arrival_time", "payload").groupBy("conn_id").applyInPandasWithState(
+        split_connection, LINE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def _splitter_operator(spark: SparkSession, checkpoint: str) -> int:
+    """Operator id of the line splitter in a job's checkpoint."""
+    meta = spark.read.format("state-metadata").load(checkpoint)
+    ids = meta.where(F.lower("operatorName").contains("withstate")).select("operatorId").distinct()
+    return int(ids.first()[0])
+
+
+def unfinished_lines(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Final lines at the end of input: non-empty text after each connection's last LF."""
+    state = spark.read.format("statestore").option(
+        "operatorId", _splitter_operator(spark, checkpoint)
+    ).load(checkpoint)
+    s = F.col("value.groupState")
+    return state.where(s["tail"] != "").select(
+        F.col("key.conn_id").alias("conn_id"),
+        s["next_line"].alias("line_no"),
+        F.regexp_replace(s["tail"], "\\r\\z", "").alias("line"),
+        s["tail_arrival"].alias("arrival_time"),
+    )
+
+
+def chunk_stream(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    return stream_table(spark, table_path(tables_dir, "text_chunks"), schemas.TEXT_CHUNK, **options)
+
+
+def line_source_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines from raw chunks as a continuous job, flushed at the end of input."""
+    out, ckpt = job_paths(spark, "line_source")
+    run_append(completed_lines(chunk_stream(spark, tables_dir)), out, ckpt)
+    return spark.read.parquet(out).unionByName(unfinished_lines(spark, ckpt))
+
+
+def word_count_from_chunks_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live word count on raw connection chunks, counts updated each micro-batch.
+
+    At the end of input the final lines held in state are tokenised and their
+    counts added to the latest counts.
+    """
+    lines = completed_lines(chunk_stream(spark, tables_dir))
+    counts = word_counts_updating(lines, F.col("arrival_time"))
+    out, ckpt = job_paths(spark, "word_count_from_chunks")
+    run_batches(counts, batch_log_writer(out), ckpt)
+    keys = ["window_start", "word"]
+    streamed = latest_rows(spark, out, keys, WORD_COUNT_COLUMNS)
+    tail = word_sql.windowed_word_counts(unfinished_lines(spark, ckpt))
+    merged = streamed.unionByName(tail).groupBy(*keys).agg(
+        F.first("window_end").alias("window_end"), F.sum("cnt").alias("cnt")
+    )
+    return merged.select(*WORD_COUNT_COLUMNS)
+
+
+LINE_SOURCE_STREAM_SQL = word_sql.LINE_SOURCE_SQL
+WORD_COUNT_FROM_CHUNKS_STREAM_SQL = word_sql.WORD_COUNT_FROM_CHUNKS_SQL

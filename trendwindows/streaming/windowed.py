@@ -238,3 +238,34 @@ TOP_WORDS_STREAM_SQL = (
 # Updating jobs end with the batch result.
 WINDOW_WORD_COUNT_STREAM_SQL = word_sql.WINDOW_WORD_COUNT_SQL
 ITEM_VIEW_PANES_STREAM_SQL = hot_sql.ITEM_VIEW_PANES_SQL
+
+
+# ---------------------------------------------------------------- late data
+
+
+def hot_items_with_late_drop(spark: SparkSession, source_dir: str, out: str, checkpoint: str,
+                             delay: str = "0 seconds", files_per_batch: int = 1):
+    """Run the hot-items job over arriving parquet files with watermark ``delay``.
+
+    Rows whose windows were already closed by the watermark are dropped.
+    Returns the finished query, whose progress reports the drops per batch.
+    """
+    stream = (spark.readStream.schema(schemas.BEHAVIOR)
+              .option("maxFilesPerTrigger", str(files_per_batch)).parquet(source_dir))
+    query = (
+        hot_items_stream_of(stream, delay=delay).writeStream.format("parquet").outputMode("append")
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(out)
+    )
+    query.awaitTermination()
+    return query
+
+
+def late_drop_report(spark: SparkSession, query) -> DataFrame:
+    """Per micro-batch: input rows, rows dropped as late, watermark after the batch."""
+    rows = []
+    for p in query.recentProgress:
+        dropped = sum(op.numRowsDroppedByWatermark for op in p.stateOperators)
+        rows.append((p.batchId, p.numInputRows, dropped, p.eventTime.get("watermark")))
+    return spark.createDataFrame(
+        rows, "batch_id long, input_rows long, dropped_rows long, watermark string"
+    )

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trendwindows.operators.scan import running_aggregate
 
@@ -34,16 +35,51 @@ def top_n(
     return ranked.where(F.col(rank) <= n)
 
 
-def rank_all(df: DataFrame, groups: Sequence[str], score: str, tie: str, rank: str = "rnk") -> DataFrame:
+def rank_all(df: DataFrame, groups: Sequence[str], score: str, tie: str, rank: str = "rnk",
+             bucket_width: int = 4096) -> DataFrame:
     """Every row ranked within its group by ``score`` descending, ``tie`` ascending.
 
-    Uses the range-partitioned running count, so one very large group is
-    ranked by many tasks instead of one.
+    No task ever holds a whole group.  With an integer ``tie`` column the
+    rank is assembled from three bounded pieces:
+
+    * rows of the group with a higher score - a running sum over the group's
+      score histogram (one row per distinct score);
+    * rows with the same score in lower ``tie`` buckets (``tie`` divided by
+      ``bucket_width``) - a running sum over one row per bucket;
+    * the position inside the row's own bucket - a ``row_number`` over at most
+      ``bucket_width`` distinct tie values.
+
+    Other tie types use the range-partitioned running count.
     """
-    ranked = running_aggregate(
-        df, groups, [F.col(score).desc(), F.col(tie).asc()], F.lit(1), "sum", out=rank
+    tie_type = df.schema[tie].dataType
+    if not isinstance(tie_type, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+        ranked = running_aggregate(df, groups, [-F.col(score), F.col(tie)], F.lit(1), "sum", out=rank)
+        return ranked.withColumn(rank, F.col(rank).cast("int"))
+    keyed = df.withColumn("_rk_b", F.floor(F.col(tie) / bucket_width))
+    earlier = Window.unboundedPreceding
+    # Positions inside buckets first; bucket sizes and the score histogram are
+    # derived from them, so the input is computed once (below one exchange).
+    local = keyed.withColumn(
+        "_rk_loc", F.row_number().over(Window.partitionBy(*groups, score, "_rk_b").orderBy(tie))
+    )
+    per_bucket = local.groupBy(*groups, score, "_rk_b").agg(F.max("_rk_loc").alias("_rk_nb"))
+    before = per_bucket.select(
+        *groups, score, "_rk_b",
+        F.sum("_rk_nb").over(
+            Window.partitionBy(*groups, score).orderBy("_rk_b").rowsBetween(earlier, -1)
+        ).alias("_rk_before"),
+    )
+    hist = per_bucket.groupBy(*groups, score).agg(F.sum("_rk_nb").alias("_rk_n"))
+    above = hist.select(
+        *groups, score,
+        F.sum("_rk_n").over(
+            Window.partitionBy(*groups).orderBy(F.col(score).desc()).rowsBetween(earlier, -1)
+        ).alias("_rk_above"),
     )
-    return ranked.withColumn(rank, F.col(rank).cast("int"))
+    joined = local.join(above, [*groups, score]).join(before, [*groups, score, "_rk_b"])
+    value = (F.coalesce("_rk_above", F.lit(0)) + F.coalesce("_rk_before", F.lit(0))
+             + F.col("_rk_loc")).cast("int")
+    return joined.withColumn(rank, value).drop("_rk_b", "_rk_above", "_rk_before", "_rk_loc")
 
 
 def sorted_entries(

@@ -2,25 +2,23 @@
 
 A plain ``Window.partitionBy(key).orderBy(...)`` running sum puts every row of
 a key in one task, so one connection, file set or window holding a third of
-all rows would run on one core.  Here the rows are range-partitioned on
-``(key, order)`` instead, which splits a hot key across many ranges:
+all rows would run on one core.  Here rows are cut into ordered ranges of the
+``(key, order)`` space instead, which splits a hot key across many ranges:
 
-1. ``repartitionByRange`` on the key and order columns; ranges are ordered
-   and a range index is the partition index;
+1. range bounds come from a small random sample of the sort keys (a bounded
+   ``limit`` after a random order, merged from per-task top lists), and each
+   row's range index is a binary search over the bounds - a pure function of
+   the row, so every branch and every recomputation after a lost executor
+   agree on it;
 2. per (range, key): the range's total, one small row;
 3. per key, the combined total of all earlier ranges (a window over at most
    one row per range);
 4. per (range, key): the running value inside the range;
-5. the two are combined with a join on (range, key), whose small side AQE may
-   broadcast after measuring it.
+5. the two are combined with a join on (range, key), whose small side adaptive
+   execution may broadcast after measuring it.
 
-The range index is written into the rows and the ranged rows are
-materialised once with ``checkpoint()``: both branches then read the same
-range assignment (two separate range shuffles would each sample their own
-bounds), and the lineage is cut at the shared checkpoint folder.
-
-The order columns must order rows within a key totally, so results do not
-depend on tie order.
+The order expressions must be ascending and order rows within a key totally
+(negate a number to sort it descending), so results do not depend on ties.
 """
 
 from __future__ import annotations
@@ -30,9 +28,43 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendwindows.session import ensure_context_checkpoint_dir
-
 _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
+SAMPLE_PER_RANGE = 32
+
+
+def _sort_key(names: Sequence[str]) -> Column:
+    return F.struct(*[F.col(n) for n in names])
+
+
+def range_index(df: DataFrame, names: Sequence[str], ranges: int, seed: int = 17) -> Column:
+    """Expression giving each row's range (0 .. ranges-1) in the order of ``names``.
+
+    The bounds are quantiles of a sample of at most ``SAMPLE_PER_RANGE`` rows
+    per range; nulls in the sort columns are not supported.
+    """
+    sample = (
+        df.select(*names).orderBy(F.rand(seed)).limit(ranges * SAMPLE_PER_RANGE).collect()
+    )
+    keys = sorted(tuple(r) for r in sample)
+    bounds: list[tuple] = []
+    for i in range(1, ranges):
+        b = keys[len(keys) * i // ranges] if keys else None
+        if b is not None and (not bounds or b > bounds[-1]):
+            bounds.append(b)
+    types = {f.name: f.dataType for f in df.select(*names).schema.fields}
+    row = _sort_key(names)
+
+    def literal(b: tuple) -> Column:
+        return F.struct(*[F.lit(v).cast(types[n]).alias(n) for n, v in zip(names, b)])
+
+    def search(lo: int, hi: int) -> Column:
+        # rows in ranges lo..hi; bounds[i] starts range i + 1
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi + 1) // 2
+        return F.when(row >= literal(bounds[mid - 1]), search(mid, hi)).otherwise(search(lo, mid - 1))
+
+    return search(0, len(bounds))
 
 
 def running_aggregate(
@@ -52,43 +84,35 @@ def running_aggregate(
     """
     agg = _AGGS[how]
     keys = list(keys)
-    order = [F.col(c) if isinstance(c, str) else c for c in order]
     spark = df.sparkSession
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    order_names = [f"_scan_o{i}" for i in range(len(order_cols))]
     value_col = F.col(value) if isinstance(value, str) else value
 
-    ensure_context_checkpoint_dir(spark)
-    ranged = (
-        df.withColumn("_scan_v", value_col)
-        .repartitionByRange(n, *[F.col(k) for k in keys], *order)
-        .withColumn("_scan_rng", F.spark_partition_id())
-        .checkpoint(eager=True)
+    keyed = df.select(
+        "*", value_col.alias("_scan_v"), *[c.alias(nm) for c, nm in zip(order_cols, order_names)]
     )
+    ranged = keyed.withColumn("_scan_rng", range_index(keyed, keys + order_names, n))
+
     totals = ranged.groupBy("_scan_rng", *keys).agg(agg("_scan_v").alias("_scan_tot"))
-    before = Window.orderBy("_scan_rng").rowsBetween(Window.unboundedPreceding, -1)
-    if keys:
-        before = Window.partitionBy(*keys).orderBy("_scan_rng").rowsBetween(
-            Window.unboundedPreceding, -1
-        )
+    before = Window.partitionBy(*keys).orderBy("_scan_rng") if keys else Window.orderBy("_scan_rng")
+    before = before.rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_scan_rng", *keys, agg("_scan_tot").over(before).alias("_scan_off"))
 
     upto = 0 if inclusive else -1
-    local = Window.partitionBy("_scan_rng", *keys).orderBy(*order).rowsBetween(
+    local = Window.partitionBy("_scan_rng", *keys).orderBy(*order_names).rowsBetween(
         Window.unboundedPreceding, upto
     )
     with_local = ranged.withColumn("_scan_loc", agg("_scan_v").over(local))
-    cond = [with_local["_scan_rng"] == offsets["_scan_rng"]] + [
-        with_local[k].eqNullSafe(offsets[k]) for k in keys
-    ]
-    joined = with_local.join(offsets, cond, "left").select(
-        with_local["*"], offsets["_scan_off"]
-    )
+    joined = with_local.join(offsets, ["_scan_rng", *keys], "left")
     if how == "sum":
         combined = F.when(
             F.col("_scan_loc").isNull() & F.col("_scan_off").isNull(), F.lit(None)
         ).otherwise(F.coalesce("_scan_loc", F.lit(0)) + F.coalesce("_scan_off", F.lit(0)))
+    elif how == "max":
+        combined = F.greatest("_scan_loc", "_scan_off")
     else:
-        combined = F.greatest("_scan_loc", "_scan_off") if how == "max" else F.least(
-            "_scan_loc", "_scan_off"
-        )
-    return joined.withColumn(out, combined).drop("_scan_v", "_scan_rng", "_scan_loc", "_scan_off")
+        combined = F.least("_scan_loc", "_scan_off")
+    helpers = ["_scan_v", "_scan_rng", "_scan_loc", "_scan_off", *order_names]
+    return joined.withColumn(out, combined).drop(*helpers)

@@ -84,7 +84,11 @@ def sliding_counts(
         raise ValueError("window size must be a multiple of the slide")
     per_pane = pane_counts(rows, keys, slide_s, ts_col, out)
     fan = size_s // slide_s
-    by_key = per_pane.repartition(*[F.col(k) for k in keys]) if keys else per_pane
+    # An explicit partition count: the pane rows are few bytes, but each fans
+    # out to ``fan`` windows after this exchange, so letting adaptive execution
+    # coalesce it by input size would starve the fan-out stage of tasks.
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_key = per_pane.repartition(parts, *[F.col(k) for k in keys]) if keys else per_pane
     ends = F.sequence(
         F.col("pane_end_s"),
         F.col("pane_end_s") + F.lit((fan - 1) * slide_s),

@@ -11,7 +11,14 @@ from trendwindows.plans import approx
 from trendwindows.plans import behavior_stats as bs
 from trendwindows.plans import hot_items as hi
 from trendwindows.plans import words as w
-from trendwindows.plans.ingest import classify, ingest_lines
+import pytest
+
+from trendwindows.plans.ingest import (
+    classify,
+    hot_items_files_job,
+    hot_items_from_csv_files,
+    ingest_lines,
+)
 from trendwindows.sources.csvfiles import numbered_lines
 from trendwindows.streaming.ingest import ingest_files_stream
 
@@ -148,3 +155,28 @@ def test_ingest_is_idempotent_and_streams_each_file_once(spark, scratch):
     cols = ["file_name", "line_no", "user_id", "item_id", "category_id", "behavior", "ts_s"]
     assert sorted(tuple(r[c] for c in cols) for r in streamed.collect()) == \
         sorted(tuple(r[c] for c in cols) for r in again.collect())
+
+
+def test_strict_job_over_files(spark, scratch):
+    bad = os.path.join(scratch, "files", uuid.uuid4().hex)
+    _write_files(bad, FILES)
+    with pytest.raises(Exception, match=r"invalid behaviour CSV line: ub/dt=2021-03-0[12]/[abc]\.csv:\d"):
+        hot_items_from_csv_files(spark, bad).collect()
+    good = os.path.join(scratch, "files", uuid.uuid4().hex)
+    # Made-up clean file: a blank line and CR endings are allowed.
+    _write_files(good, {"d/x.csv": "1,10,5,pv,300\r\n\n2,10,5,pv,301\n3,20,5,pv,302\n4,30,5,buy,303"})
+    rows = sorted((r.window_end_ms, r.rnk, r.item_id, r.view_count)
+                  for r in hot_items_from_csv_files(spark, good).collect())
+    assert rows[:2] == [(600_000, 1, 10, 2), (600_000, 2, 20, 1)]
+    assert len(rows) == 24
+    out = os.path.join(scratch, "jobs", uuid.uuid4().hex)
+    stored = hot_items_files_job(spark, good, out)
+    assert stored.count() == 24
+    reports = spark.read.text(f"{out}/reports", wholetext=True).collect()
+    text = "".join(r.value for r in reports)
+    assert text.count("时间:") == 12 and "No1: 商品ID=10 浏览量=2\n" in text
+    failed = os.path.join(scratch, "jobs", uuid.uuid4().hex)
+    with pytest.raises(Exception, match="invalid behaviour CSV line"):
+        hot_items_files_job(spark, bad, failed)
+    assert not os.path.exists(os.path.join(failed, "ranked", "_SUCCESS"))
+    assert not os.path.exists(os.path.join(failed, "reports"))

@@ -15,6 +15,7 @@ from trendwindows.functions.timecols import utc_day
 from trendwindows.operators.scan import running_aggregate
 from trendwindows.plans.hot_items import hot_items_of
 from trendwindows.session import fresh_path
+from trendwindows.sources.csvfiles import numbered_lines
 from trendwindows.sources.tables import behavior_lines
 
 RECORD_COLUMNS = ["user_id", "item_id", "category_id", "behavior", "ts_s"]
@@ -166,6 +167,29 @@ def hot_items_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hot_items_of(strict_records(behavior_lines(spark, tables_dir)))
 
 
+def hot_items_from_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """Hot items from the headerless CSV files under ``path``, failing on the
+    first invalid line (named by its file, relative to ``path``, and number)."""
+    return hot_items_of(strict_records(numbered_lines(spark, path)))
+
+
+def hot_items_files_job(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """The strict hot-items job over CSV files: ranked rows and text reports.
+
+    Ranked rows go to ``out``/ranked (parquet) and one leaderboard per window to
+    ``out``/reports (text).  An invalid line fails the first write, whose
+    commit never happens, so nothing is written; the reports are rendered from
+    the stored ranked rows, so the files are parsed once.  ``out`` must not
+    exist yet.  Returns the stored ranked rows.
+    """
+    from trendwindows.plans.hot_items import reports_of
+
+    hot_items_from_csv_files(spark, path).write.parquet(f"{out}/ranked")
+    ranked = spark.read.parquet(f"{out}/ranked")
+    reports_of(ranked).orderBy("window_end_ms").select("report").write.text(f"{out}/reports")
+    return ranked
+
+
 def hot_items_tolerant_files(spark: SparkSession, tables_dir: str,
                              quarantine_path: str | None = None) -> DataFrame:
     """Hot items from raw lines, setting invalid lines aside instead of failing."""

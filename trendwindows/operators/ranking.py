@@ -36,50 +36,45 @@ def top_n(
 
 
 def rank_all(df: DataFrame, groups: Sequence[str], score: str, tie: str, rank: str = "rnk",
-             bucket_width: int = 4096) -> DataFrame:
+             bucket_width: int = 1 << 16) -> DataFrame:
     """Every row ranked within its group by ``score`` descending, ``tie`` ascending.
 
-    No task ever holds a whole group.  With an integer ``tie`` column the
-    rank is assembled from three bounded pieces:
+    No task ever holds a whole group.  With an integer ``tie`` column, rows are
+    cut into buckets of ``bucket_width`` consecutive tie values, and a rank is
+    the sum of two bounded pieces:
 
-    * rows of the group with a higher score - a running sum over the group's
-      score histogram (one row per distinct score);
-    * rows with the same score in lower ``tie`` buckets (``tie`` divided by
-      ``bucket_width``) - a running sum over one row per bucket;
-    * the position inside the row's own bucket - a ``row_number`` over at most
-      ``bucket_width`` distinct tie values.
+    * the offset of the row's (score, bucket) cell: the sizes of all cells of
+      the group with a higher score, or the same score and a lower bucket - a
+      running sum over one small row per cell (counted with a partial
+      aggregate, so a hot cell is one row per task before the shuffle);
+    * the position inside the cell - a ``row_number`` over at most
+      ``bucket_width`` distinct tie values, whatever the group's size.
 
-    Other tie types use the range-partitioned running count.
+    The cell partitioning of the ``row_number`` also serves the join with the
+    offsets, so the large side is shuffled once.  Other tie types use the
+    range-partitioned running count.
     """
     tie_type = df.schema[tie].dataType
     if not isinstance(tie_type, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
         ranked = running_aggregate(df, groups, [-F.col(score), F.col(tie)], F.lit(1), "sum", out=rank)
         return ranked.withColumn(rank, F.col(rank).cast("int"))
+    cell = [*groups, score, "_rk_b"]
     keyed = df.withColumn("_rk_b", F.floor(F.col(tie) / bucket_width))
-    earlier = Window.unboundedPreceding
-    # Positions inside buckets first; bucket sizes and the score histogram are
-    # derived from them, so the input is computed once (below one exchange).
-    local = keyed.withColumn(
-        "_rk_loc", F.row_number().over(Window.partitionBy(*groups, score, "_rk_b").orderBy(tie))
-    )
-    per_bucket = local.groupBy(*groups, score, "_rk_b").agg(F.max("_rk_loc").alias("_rk_nb"))
-    before = per_bucket.select(
-        *groups, score, "_rk_b",
-        F.sum("_rk_nb").over(
-            Window.partitionBy(*groups, score).orderBy("_rk_b").rowsBetween(earlier, -1)
-        ).alias("_rk_before"),
+    sizes = keyed.groupBy(*cell).agg(F.count(F.lit(1)).alias("_rk_n"))
+    earlier = Window.partitionBy(*groups).orderBy(F.col(score).desc(), F.col("_rk_b")).rowsBetween(
+        Window.unboundedPreceding, -1
     )
-    hist = per_bucket.groupBy(*groups, score).agg(F.sum("_rk_nb").alias("_rk_n"))
-    above = hist.select(
-        *groups, score,
-        F.sum("_rk_n").over(
-            Window.partitionBy(*groups).orderBy(F.col(score).desc()).rowsBetween(earlier, -1)
-        ).alias("_rk_above"),
+    offsets = sizes.select(*cell, F.sum("_rk_n").over(earlier).alias("_rk_off"))
+    local = keyed.withColumn(
+        "_rk_loc", F.row_number().over(Window.partitionBy(*cell).orderBy(tie))
     )
-    joined = local.join(above, [*groups, score]).join(before, [*groups, score, "_rk_b"])
-    value = (F.coalesce("_rk_above", F.lit(0)) + F.coalesce("_rk_before", F.lit(0))
-             + F.col("_rk_loc")).cast("int")
-    return joined.withColumn(rank, value).drop("_rk_b", "_rk_above", "_rk_before", "_rk_loc")
+    # A null-safe match infers no not-null filters, so both branches keep the
+    # same plan below their last shuffle and the input is computed once.
+    right = offsets.select(*[F.col(c).alias(f"_rk_r{i}") for i, c in enumerate(cell)], "_rk_off")
+    match = [F.col(c).eqNullSafe(F.col(f"_rk_r{i}")) for i, c in enumerate(cell)]
+    joined = local.join(right, match).drop(*[f"_rk_r{i}" for i in range(len(cell))])
+    value = (F.coalesce("_rk_off", F.lit(0)) + F.col("_rk_loc")).cast("int")
+    return joined.withColumn(rank, value).drop("_rk_b", "_rk_off", "_rk_loc")
 
 
 def sorted_entries(

@@ -25,6 +25,7 @@ CASES = {
     "window_sorted_items": (hi.window_sorted_items, hi.WINDOW_SORTED_ITEMS_SQL),
     "hot_items_by_behavior": (hi.hot_items_by_behavior, hi.HOT_ITEMS_BY_BEHAVIOR_SQL),
     "hot_categories": (hi.hot_categories, hi.HOT_CATEGORIES_SQL),
+    "hot_items_per_category": (hi.hot_items_per_category, hi.HOT_ITEMS_PER_CATEGORY_SQL),
     "category_window_counts": (hi.category_window_counts, hi.CATEGORY_WINDOW_COUNTS_SQL),
     "active_users_per_window": (hi.active_users_per_window, hi.ACTIVE_USERS_SQL),
     "window_item_cardinality": (hi.window_item_cardinality, hi.WINDOW_ITEM_CARDINALITY_SQL),

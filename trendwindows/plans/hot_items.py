@@ -117,6 +117,19 @@ def hot_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranked.select("window_end_ms", "rnk", "category_id", "view_count")
 
 
+def hot_items_per_category(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> DataFrame:
+    """Top ``n`` viewed items within each category per sliding hour window.
+
+    Counted per (category, item, pane) before the shuffle; a hot category's
+    window is cut to ``n`` rows per task by the partial group limit.
+    """
+    rows = views(behavior_records(spark, tables_dir)).where(F.col("category_id").isNotNull())
+    counts = sliding_counts(rows.select("category_id", "item_id", "ts_s"), ["category_id", "item_id"],
+                            HOUR_S, FIVE_MIN_S)
+    ranked = top_n(counts, ["category_id", "window_end_ms"], "view_count", "item_id", n)
+    return ranked.select("window_end_ms", "category_id", "rnk", "item_id", "view_count")
+
+
 def active_users_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 3 users with most views per sliding hour window (crawler spotting)."""
     rows = views(behavior_records(spark, tables_dir)).select("user_id", "ts_s")
@@ -302,6 +315,19 @@ SELECT window_end_ms,
 FROM c QUALIFY rnk <= 3
 """
 
+HOT_ITEMS_PER_CATEGORY_SQL = """
+WITH c AS (
+  SELECT ((ts_s - (((ts_s % 300) + 300) % 300)) + 300 * r.i) * 1000 AS window_end_ms,
+         category_id, item_id, count(*) AS view_count
+  FROM user_behavior, range(1, 13) AS r(i)
+  WHERE behavior = 'pv' AND category_id IS NOT NULL GROUP BY 1, 2, 3)
+SELECT window_end_ms, category_id,
+       CAST(row_number() OVER (PARTITION BY category_id, window_end_ms
+                               ORDER BY view_count DESC, item_id) AS INTEGER) AS rnk,
+       item_id, view_count
+FROM c QUALIFY rnk <= 3
+"""
+
 ACTIVE_USERS_SQL = """
 WITH c AS (
   SELECT ((ts_s - (((ts_s % 300) + 300) % 300)) + 300 * r.i) * 1000 AS window_end_ms,

@@ -167,10 +167,24 @@ def hot_items_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hot_items_of(strict_records(behavior_lines(spark, tables_dir)))
 
 
+def behavior_csv_records(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
+    """Typed behaviour records from the headerless CSV files under ``path``.
+
+    Blank lines are skipped.  ``strict`` fails on the first invalid line,
+    naming its file and line number; otherwise invalid lines are left out
+    (see :func:`invalid_lines` to keep them).  Output: user_id, item_id,
+    category_id, behavior, ts_s.
+    """
+    lines = numbered_lines(spark, path)
+    if strict:
+        return strict_records(lines)
+    return valid_records(classify(lines)).select(*RECORD_COLUMNS)
+
+
 def hot_items_from_csv_files(spark: SparkSession, path: str) -> DataFrame:
     """Hot items from the headerless CSV files under ``path``, failing on the
     first invalid line (named by its file, relative to ``path``, and number)."""
-    return hot_items_of(strict_records(numbered_lines(spark, path)))
+    return hot_items_of(behavior_csv_records(spark, path))
 
 
 def hot_items_files_job(spark: SparkSession, path: str, out: str) -> DataFrame:

@@ -46,6 +46,17 @@ def windowed_word_counts(lines: DataFrame, size_s: int = WORD_WINDOW_S,
     )
 
 
+def word_count_text_files(spark: SparkSession, path: str, size_s: int = WORD_WINDOW_S) -> DataFrame:
+    """Occurrences of each word per window of arrival, over the text files under ``path``.
+
+    The batch form of the live word count on a file feed; a line arrives
+    when its file was written.
+    """
+    from trendwindows.sources.textfiles import text_file_lines
+
+    return windowed_word_counts(text_file_lines(spark, path), size_s)
+
+
 def tokenize_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line's tokens in order: line_id, pos (0-based), token."""
     lines = text_lines(spark, tables_dir)

@@ -198,6 +198,22 @@ def processing_time_word_count(spark: SparkSession, tables_dir: str) -> DataFram
     return latest_rows(spark, out, ["window_start", "word"], WORD_COUNT_COLUMNS)
 
 
+def word_count_text_files_stream(spark: SparkSession, path: str, out: str, checkpoint: str,
+                                 files_per_batch: int | None = None) -> DataFrame:
+    """The live word count over text files arriving under ``path``.
+
+    Each file is read once, in the micro-batch that finds it; counts per
+    5-second window of arrival (the file's write time) are updated in every
+    batch and logged under ``out``.  Returns the current counts.
+    """
+    from trendwindows.sources.textfiles import text_file_lines
+
+    options = {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {}
+    lines = text_file_lines(spark, path, stream=True, **options)
+    run_batches(word_counts_updating(lines, F.col("arrival_time")), batch_log_writer(out), checkpoint)
+    return latest_rows(spark, out, ["window_start", "word"], WORD_COUNT_COLUMNS)
+
+
 def item_view_panes_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-item 5-minute view counts, updated as rows arrive."""
     rows = behavior_stream(spark, tables_dir).where(F.col("behavior") == VIEW)

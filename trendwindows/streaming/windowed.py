@@ -36,7 +36,6 @@ from trendwindows.streaming.runner import (
     run_batches,
 )
 
-TOP_BUCKETS = 8
 
 
 def behavior_stream(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
@@ -67,11 +66,17 @@ def closed_window_counts(
 
 
 def stream_top_n(counts: DataFrame, key: str, score: str, n: int,
-                 buckets: int = TOP_BUCKETS) -> DataFrame:
+                 buckets: int | None = None) -> DataFrame:
     """Top ``n`` keys per window of a windowed-count stream: window, key, score, rnk.
 
-    Ties are broken by ``key`` ascending.  Runs in append mode.
+    Ties are broken by ``key`` ascending.  Runs in append mode.  A window's
+    keys are spread over ``buckets`` lists (default: the shuffle partition
+    count, which a cluster sizes to its data), so one list holds about
+    1/buckets of a window's keys and the final merge per window at most
+    ``buckets * n`` entries.
     """
+    if buckets is None:
+        buckets = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     entry = F.struct((-F.col(score)).alias("neg"), F.col(key).alias("key"))
     lists = counts
     if buckets > 1:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from trendwindows.functions import (
     leaderboard_report,
     parse_fields,
+    parse_lines,
     printed_pair,
     tokenize,
     utc_day,
@@ -109,6 +110,9 @@ def test_parse_fields_cases(spark):
         assert row.status == status, line
         got = tuple(row[c] for c in cols)
         assert got == (record or (None,) * 5), line
+    staged = parse_lines(df).orderBy("i").collect()
+    assert [tuple(r[c] for c in ["status", *cols]) for r in staged] == \
+        [tuple(r[c] for c in ["status", *cols]) for r in rows]
 
 
 def test_report_text_matches_layout(spark):

@@ -4,7 +4,7 @@ All are built from Spark's own functions, so they run inside whole-stage code
 generation with no Python in the hot path.
 """
 
-from trendwindows.functions.csvfields import parse_fields, strip_one_cr
+from trendwindows.functions.csvfields import parse_fields, parse_lines, strip_one_cr
 from trendwindows.functions.report import leaderboard_report, printed_pair, utc_text_of_ms
 from trendwindows.functions.timecols import (
     floor_to,
@@ -21,6 +21,7 @@ __all__ = [
     "leaderboard_report",
     "micros_floor_timestamp",
     "parse_fields",
+    "parse_lines",
     "printed_pair",
     "seconds_to_timestamp",
     "strip_one_cr",

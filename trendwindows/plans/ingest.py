@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendwindows.functions.csvfields import BLANK, INVALID, VALID, parse_fields
+from trendwindows.functions.csvfields import BLANK, INVALID, VALID, parse_lines
 from trendwindows.functions.timecols import utc_day
 from trendwindows.operators.scan import running_aggregate
 from trendwindows.plans.hot_items import hot_items_of
@@ -23,11 +23,7 @@ RECORD_COLUMNS = ["user_id", "item_id", "category_id", "behavior", "ts_s"]
 
 def classify(lines: DataFrame) -> DataFrame:
     """Lines with ``status`` ('blank', 'valid', 'invalid') and the parsed fields."""
-    fields = parse_fields(F.col("line"))
-    return lines.select(
-        "file_name", "line_no", "line",
-        *[fields[c].alias(c) for c in ["status", *RECORD_COLUMNS]],
-    )
+    return parse_lines(lines.select("file_name", "line_no", "line"))
 
 
 def valid_records(classified: DataFrame) -> DataFrame:

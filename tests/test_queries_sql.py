@@ -92,8 +92,9 @@ def test_backfill_replaces_only_its_day(spark, data_root, scratch):
     n_first, n_second = first.count(), second.count()
     again = hi.backfill_hot_items_day(records, dt.date(2021, 3, 3), target)
     assert again.count() == n_second
-    stored = spark.read.parquet(target)
-    assert stored.count() == n_first + n_second
+    assert hi.current_hot_items(spark, target).count() == n_first + n_second
+    # the superseded version is kept, not deleted
+    assert spark.read.parquet(target).count() == n_first + 2 * n_second
     d = differences(again.select("window_end_ms", "item_id", "view_count", "rnk"),
                     hi.HOT_ITEMS_DAILY_BACKFILL_SQL, tables, scratch)
     assert d["only_got"] == 0 and d["only_want"] == 0, d

@@ -11,6 +11,7 @@ The SQL constants state the same results in plain SQL over a
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -209,12 +210,15 @@ def item_view_panes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def backfill_hot_items_day(records: DataFrame, day: dt.date, table_path: str,
                            size_s: int = HOUR_S, slide_s: int = FIVE_MIN_S,
                            n: int = TOP_N) -> DataFrame:
-    """Recompute one UTC day of the hot-items table and replace only that day.
+    """Recompute one UTC day of the hot-items table; the new rows supersede the day's old ones.
 
     Only the views that can fall in a window ending on ``day`` are read (the
-    bounds reach the parquet scan); the table is partitioned by the window
-    end's day and overwritten dynamically, so other days stay untouched and a
-    re-run gives the same table.  Returns the day's rows as stored.
+    bounds reach the parquet scan).  The day's rows are appended as a new
+    version (``window_day=D/version=V``) and readers take the latest version
+    of each day (:func:`current_hot_items`), so other days stay untouched,
+    nothing stored is deleted, a re-run gives the same current table and a
+    failed run leaves the previous version current.  Returns the day's
+    current rows.
     """
     start_s = int(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc).timestamp())
     end_s = start_s + 86400
@@ -225,14 +229,21 @@ def backfill_hot_items_day(records: DataFrame, day: dt.date, table_path: str,
         (F.col("window_end_ms") >= start_s * 1000) & (F.col("window_end_ms") < end_s * 1000)
     )
     (top.withColumn("window_day", utc_day_of_ms(F.col("window_end_ms")))
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("window_day").parquet(table_path))
-    stored = records.sparkSession.read.parquet(table_path)
-    return stored.where(F.col("window_day") == F.lit(day)).select(
+        .withColumn("version", F.lit(time.time_ns()))
+        .write.mode("append").partitionBy("window_day", "version").parquet(table_path))
+    current = current_hot_items(records.sparkSession, table_path)
+    return current.where(F.col("window_day") == F.lit(day)).select(
         "window_end_ms", "item_id", "view_count", "rnk"
     )
 
 
+def current_hot_items(spark: SparkSession, table_path: str) -> DataFrame:
+    """The backfilled hot-items table as of now: the latest version of every day."""
+    stored = spark.read.parquet(table_path)
+    latest = stored.groupBy("window_day").agg(F.max("version").alias("version"))
+    return stored.join(latest, ["window_day", "version"], "left_semi")
+
+
 BACKFILL_DAY = dt.date(2021, 3, 3)
 
 

@@ -5,10 +5,10 @@ folder, and writes to a sink that tolerates replays:
 
 * append jobs use the parquet file sink, whose commit log makes each batch's
   files visible exactly once;
-* update jobs write each micro-batch's changed rows to its own
-  ``batch_id=N`` folder with overwrite, so a batch replayed after a restart
-  rewrites the same rows; the current value of a key is its row from the
-  highest batch.
+* update jobs append each micro-batch's changed rows to its own
+  ``batch_id=N`` folder; a batch replayed after a restart carries the same
+  rows again, and the current value of a key is its row from the highest
+  batch, so repeats change nothing and nothing stored is ever deleted.
 
 ``trigger(availableNow=True)`` processes everything available, then stops; the
 same job restarted on the same checkpoint continues where it stopped.
@@ -50,10 +50,10 @@ def run_batches(stream: DataFrame, write_batch, checkpoint: str, mode: str = "up
 
 
 def batch_log_writer(out: str):
-    """A ``foreachBatch`` function writing each batch to its own folder."""
+    """A ``foreachBatch`` function appending each batch to its own folder."""
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        df.write.mode("append").parquet(f"{out}/batch_id={batch_id}")
 
     return write
 

@@ -151,3 +151,30 @@ def test_streamed_lines_equal_batch_split(spark, scratch):
     assert {(r.conn_id, r.line) for r in streamed.collect()} == {
         (1, "alpha beta"), (1, "gam"), (2, "one"), (2, "two\r"), (2, ""), (2, "three"),
         (7, "x"), (7, "y"), (7, "z")}
+
+
+def test_upsert_keeps_one_current_row_per_key(spark, scratch):
+    from trendwindows.streaming.upsert import current_rows, upsert_job
+
+    def pv(item, secs):
+        return (1, item, 1, "pv", T + secs)
+
+    source = _folder(scratch, "src")
+    _write_batches(spark, source, [[pv(1, 0), pv(2, 10)], [pv(1, 20), pv(1, 4000)], [pv(2, 30)]],
+                   schemas.BEHAVIOR)
+    counts = _stream(spark, source, schemas.BEHAVIOR).where("behavior = 'pv'").groupBy(
+        F.window(F.timestamp_seconds("ts_s"), "60 minutes", "5 minutes").alias("window"), "item_id"
+    ).agg(F.count(F.lit(1)).alias("view_count")).select(
+        F.unix_millis(F.col("window.end")).alias("window_end_ms"), "item_id", "view_count")
+    target, ckpt = _folder(scratch, "table"), _folder(scratch, "ckpt")
+    hour = F.floor(F.col("window_end_ms") / 3_600_000).cast("long")
+    upsert_job(counts, target, ckpt, ["window_end_ms", "item_id"], hour)
+    got = _rows(current_rows(spark, target), ["window_end_ms", "item_id", "view_count"])
+    batch = spark.createDataFrame([pv(1, 0), pv(2, 10), pv(1, 20), pv(1, 4000), pv(2, 30)],
+                                  schemas.BEHAVIOR)
+    from trendwindows.plans.hot_items import item_window_counts_of
+
+    want = _rows(item_window_counts_of(batch), ["window_end_ms", "item_id", "view_count"])
+    assert got == want and max(got.values()) == 1
+    # earlier versions of merged buckets are kept alongside the current one
+    assert spark.read.parquet(target).count() > sum(got.values())

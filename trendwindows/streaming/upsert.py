@@ -3,21 +3,24 @@
 An update-mode job emits, per micro-batch, the rows whose count changed, with
 their full current value.  Each batch is merged into a parquet table keyed by
 the job's key and partitioned by a coarse time bucket (the hour of the
-window):
+window), copy-on-write:
 
-1. the touched partitions are read (the semi-join on the partition column
-   prunes the rest);
+1. the current version of each touched bucket is read (the semi-join on the
+   bucket column prunes the rest);
 2. stored rows of changed keys are replaced by the batch's rows;
-3. the merged partitions are materialised with ``checkpoint()`` - cutting
-   the lineage back to the files about to be replaced - and written with
-   dynamic partition overwrite, leaving other partitions untouched.
-
-A batch replayed after a restart carries the same rows, so the merge gives
-the same table.
+3. the merged buckets are materialised with ``checkpoint()`` - cutting the
+   lineage back to the files they were read from - and appended as a new
+   version of those buckets (``bucket=B/batch_id=N/attempt=A``).
+
+Readers take the latest version of every bucket (:func:`current_rows`), so
+untouched buckets stay as they are and nothing stored is ever deleted.  A
+batch replayed after a restart writes the same rows as another attempt of the
+same batch; either attempt is the same current table.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,20 +39,34 @@ from trendwindows.streaming.windowed import WORD_COUNT_COLUMNS, window_end_ms, w
 PART = "bucket"
 
 
-def merge_into(changes: DataFrame, target: str, keys: Sequence[str], bucket: Column) -> None:
+VERSION = ["batch_id", "attempt"]
+
+
+def current_rows(spark: SparkSession, target: str) -> DataFrame:
+    """The table at ``target`` as of now: the latest version of every bucket."""
+    stored = spark.read.parquet(target)
+    latest = stored.groupBy(PART).agg(F.max(F.struct(*VERSION)).alias("_v")).select(
+        PART, *[F.col("_v")[c].alias(c) for c in VERSION]
+    )
+    return stored.join(latest, [PART, *VERSION], "left_semi")
+
+
+def merge_into(changes: DataFrame, target: str, keys: Sequence[str], bucket: Column,
+               batch_id: int) -> None:
     """Insert or replace ``changes`` by ``keys`` in the table at ``target``."""
     spark = changes.sparkSession
     changes = changes.withColumn(PART, bucket)
     merged = changes
     if path_exists(spark, target):
         touched = changes.select(PART).distinct()
-        stored = spark.read.parquet(target).join(touched, PART, "left_semi")
+        stored = current_rows(spark, target).join(touched, PART, "left_semi").drop(*VERSION)
         kept = stored.join(changes.select(PART, *keys), [PART, *keys], "left_anti")
         merged = kept.unionByName(changes)
     ensure_context_checkpoint_dir(spark)
     merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PART).parquet(target))
+    (merged.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .withColumn("attempt", F.lit(time.time_ns()))
+        .write.mode("append").partitionBy(PART, *VERSION).parquet(target))
 
 
 def upsert_job(stream: DataFrame, target: str, checkpoint: str, keys: Sequence[str],
@@ -58,7 +75,7 @@ def upsert_job(stream: DataFrame, target: str, checkpoint: str, keys: Sequence[s
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        merge_into(batch, target, keys, bucket)
+        merge_into(batch, target, keys, bucket, batch_id)
         batch.unpersist()
 
     run_batches(stream, merge, checkpoint, mode="update")
@@ -74,7 +91,7 @@ def window_counts_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = f"{base}/table"
     hour = F.floor(F.col("window_end_ms") / 3_600_000).cast("long")
     upsert_job(counts, target, f"{base}/checkpoint", ["window_end_ms", "item_id"], hour)
-    return spark.read.parquet(target).select("window_end_ms", "item_id", "view_count")
+    return current_rows(spark, target).select("window_end_ms", "item_id", "view_count")
 
 
 def word_count_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,7 +102,7 @@ def word_count_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = f"{base}/table"
     hour = F.floor(F.unix_seconds("window_start") / 3600).cast("long")
     upsert_job(counts, target, f"{base}/checkpoint", ["window_start", "word"], hour)
-    return spark.read.parquet(target).select(*WORD_COUNT_COLUMNS)
+    return current_rows(spark, target).select(*WORD_COUNT_COLUMNS)
 
 
 WINDOW_COUNTS_UPSERT_SQL = hot_sql.VIEW_WINDOW_COUNTS_SQL

@@ -178,3 +178,39 @@ def test_upsert_keeps_one_current_row_per_key(spark, scratch):
     assert got == want and max(got.values()) == 1
     # earlier versions of merged buckets are kept alongside the current one
     assert spark.read.parquet(target).count() > sum(got.values())
+
+
+def test_carried_lines_over_batches_and_restart(spark, scratch):
+    from trendwindows.streaming import carried_lines as cl
+
+    # Made-up connection payloads cut at arbitrary characters; connection 7 is hot.
+    texts = {1: "alpha beta\r\ngam", 2: "one\ntwo\r\r\n\nthree", 7: "x y\nz\n \n" * 5 + "end\r"}
+    chunks, cid = [], 0
+    for i in range(0, max(len(t) for t in texts.values()), 2):
+        for conn, text in texts.items():
+            if i < len(text):
+                chunks.append((cid, conn, 1_600_000_000 + cid, text[i:i + 2]))
+                cid += 1
+    schema = "chunk_id long, conn_id long, t long, payload string"
+    source = _folder(scratch, "src")
+    third = len(chunks) // 3
+    _write_batches(spark, source, [chunks[:third], chunks[third:2 * third]], schema)
+    base = _folder(scratch, "carried")
+
+    def run():
+        stream = _stream(spark, source, schema).withColumn("arrival_time", F.timestamp_seconds("t"))
+        cl.carry_lines_job(stream, base, f"{base}/checkpoint", count_words=True)
+
+    run()
+    # the last third arrives after a stop; the job restarts on its checkpoint
+    more = _folder(scratch, "more")
+    _write_batches(spark, more, [chunks[2 * third:]], schema)
+    os.rename(os.path.join(more, "batch-000.parquet"), os.path.join(source, "batch-002.parquet"))
+    run()
+    cols = ["conn_id", "line_no", "line", "arrival_time"]
+    streamed = cl.emitted_lines(spark, base).unionByName(cl.final_lines(spark, base))
+    batch = spark.createDataFrame(chunks, schema).withColumn("arrival_time", F.timestamp_seconds("t"))
+    want = _rows(lines_from_chunks(batch), cols)
+    assert _rows(streamed, cols) == want and max(want.values()) == 1
+    counts = _rows(cl.current_word_counts(spark, base, with_final_lines=True), WORD_COUNT_COLUMNS)
+    assert counts == _rows(windowed_word_counts(lines_from_chunks(batch)), WORD_COUNT_COLUMNS)

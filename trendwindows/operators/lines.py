@@ -50,18 +50,18 @@ def chunk_pieces(chunks: DataFrame) -> DataFrame:
     )
 
 
-def lines_from_chunks(chunks: DataFrame) -> DataFrame:
-    """Lines of each connection: conn_id, line_no, line, arrival_time.
+def line_parts(chunks: DataFrame) -> DataFrame:
+    """Every line of each connection as raw text: conn_id, line_no, text, ended, arrival_time.
 
-    A line is the text before an LF minus one CR right before it; non-empty
-    text after the last LF is a final line minus one trailing CR.  A line
-    arrives with the chunk holding its LF, a final line with the
-    connection's last chunk.
+    ``text`` keeps its CRs; ``ended`` tells whether its LF has arrived.  Each
+    connection has exactly one line without LF, the text after its last LF
+    (possibly empty), timed by the connection's last chunk; other lines are
+    timed by the chunk holding their LF.
     """
     pieces = chunk_pieces(chunks)
     inner = (F.col("pos") > 0) & (F.col("pos") < F.col("n_lf"))
     whole = pieces.where(inner).select(
-        "conn_id", "line_no", _drop_one_trailing_cr(F.col("piece")).alias("line"), "arrival_time"
+        "conn_id", "line_no", F.col("piece").alias("text"), F.lit(True).alias("ended"), "arrival_time"
     )
     edges = pieces.where(~inner).groupBy("conn_id", "line_no").agg(
         F.sort_array(F.collect_list(F.struct("chunk_id", "piece"))).alias("parts"),
@@ -69,13 +69,22 @@ def lines_from_chunks(chunks: DataFrame) -> DataFrame:
         F.max_by("arrival_time", "chunk_id").alias("arrival_time"),
     )
     text = F.array_join(F.transform("parts", lambda p: p["piece"]), "")
-    joined = edges.select(
-        "conn_id", "line_no", text.alias("text"), "ended", "arrival_time"
-    ).where(F.col("ended") | (F.col("text") != ""))
-    spanning = joined.select(
+    spanning = edges.select("conn_id", "line_no", text.alias("text"), "ended", "arrival_time")
+    return whole.unionByName(spanning)
+
+
+def lines_from_chunks(chunks: DataFrame) -> DataFrame:
+    """Lines of each connection: conn_id, line_no, line, arrival_time.
+
+    A line is the text before an LF minus one CR right before it; non-empty
+    text after the last LF is a final line minus one trailing CR.  A line
+    arrives with the chunk holding its LF, a final line with the
+    connection's last chunk.
+    """
+    parts = line_parts(chunks).where(F.col("ended") | (F.col("text") != ""))
+    return parts.select(
         "conn_id", "line_no", _drop_one_trailing_cr(F.col("text")).alias("line"), "arrival_time"
     )
-    return whole.unionByName(spanning)
 
 
 def tokens_of(lines: DataFrame, keep: list[str], with_pos: bool = False) -> DataFrame:

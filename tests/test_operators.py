@@ -134,14 +134,21 @@ def test_running_aggregate_with_hot_key(spark):
                     assert got[(key, pos)] == (fn(seen) if seen else None), (how, inclusive)
                     if not inclusive:
                         seen.append(v)
-    # no key: one running value over the whole order
-    got = [r.running for r in running_aggregate(df, [], ["pos"], "v", "max", ranges=5)
-           .orderBy("pos").collect()]
+    # no key: one running value over the whole order, with few and with many ranges
     best, want = None, []
     for _, _, v in rows:
         best = v if best is None else max(best, v)
         want.append(best)
-    assert got == want
+    for ranges in (5, 200):
+        got = [r.running for r in running_aggregate(df, [], ["pos"], "v", "max", ranges=ranges)
+               .orderBy("pos").collect()]
+        assert got == want, ranges
+    # the range of a row is a binary search over sampled bounds, inlined or folded
+    from trendwindows.operators.scan import range_index
+
+    idx = [r.i for r in df.select(range_index(df, ["key", "pos"], 200).alias("i"), "key", "pos")
+           .orderBy("key", "pos").collect()]
+    assert idx == sorted(idx) and idx[0] == 0 and idx[-1] > 64
 
 
 def _brute_lines(chunks):

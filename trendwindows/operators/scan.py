@@ -23,6 +23,7 @@ The order expressions must be ascending and order rows within a key totally
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,6 +31,9 @@ from pyspark.sql import functions as F
 
 _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
 SAMPLE_PER_RANGE = 32
+# Up to this many range bounds the search is inlined as nested comparisons
+# (compiled with the rest of the stage); beyond, it folds over an array.
+INLINE_BOUNDS = 64
 
 
 def _sort_key(names: Sequence[str]) -> Column:
@@ -64,7 +68,29 @@ def range_index(df: DataFrame, names: Sequence[str], ranges: int, seed: int = 17
         mid = (lo + hi + 1) // 2
         return F.when(row >= literal(bounds[mid - 1]), search(mid, hi)).otherwise(search(lo, mid - 1))
 
-    return search(0, len(bounds))
+    if len(bounds) <= INLINE_BOUNDS:
+        return search(0, len(bounds))
+    return _array_search(row, F.array(*[literal(b) for b in bounds]), len(bounds))
+
+
+def _array_search(row: Column, bounds: Column, n: int) -> Column:
+    """The same binary search over an array of ``n`` bounds, as a fold of
+    ceil(log2(n + 1)) halving steps: the expression's size does not grow with
+    ``n``, however many ranges the cluster uses."""
+    steps = max(1, math.ceil(math.log2(n + 1)))
+
+    def halve(acc: Column, _step: Column) -> Column:
+        lo, hi = acc["lo"], acc["hi"]
+        mid = F.floor((lo + hi + 1) / 2).cast("int")
+        up = (lo < hi) & (row >= F.element_at(bounds, F.greatest(mid, F.lit(1))))
+        return (
+            F.when(up, F.struct(mid.alias("lo"), hi.alias("hi")))
+            .when(lo < hi, F.struct(lo.alias("lo"), (mid - 1).alias("hi")))
+            .otherwise(acc)
+        )
+
+    start = F.struct(F.lit(0).alias("lo"), F.lit(n).alias("hi"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, halve, lambda acc: acc["lo"])
 
 
 def running_aggregate(

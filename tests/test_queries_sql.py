@@ -65,6 +65,7 @@ CASES = {
     "window_text_stats": (w.window_text_stats, w.WINDOW_TEXT_STATS_SQL),
     "line_source": (w.line_source, w.LINE_SOURCE_SQL),
     "word_count_from_chunks": (w.word_count_from_chunks, w.WORD_COUNT_FROM_CHUNKS_SQL),
+    "text_late_lines": (w.text_late_lines, w.TEXT_LATE_LINES_SQL),
 }
 
 

@@ -57,6 +57,29 @@ def word_count_text_files(spark: SparkSession, path: str, size_s: int = WORD_WIN
     return windowed_word_counts(text_file_lines(spark, path), size_s)
 
 
+def text_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Received lines whose arrival time is earlier than that of a line received before them.
+
+    Receipt order is ``line_id``.  For each such line: the latest arrival time
+    seen before it and the lag in microseconds - the delay a watermark on
+    arrival time would need so that no line is dropped.  The running maximum
+    is the range-partitioned scan, so no task holds more than its range of
+    lines, whatever the table's size.
+    """
+    from trendwindows.operators.scan import running_aggregate
+
+    lines = text_lines(spark, tables_dir).select(
+        "line_id", "conn_id", "arrival_time", F.unix_micros("arrival_time").alias("t_us")
+    )
+    seen = running_aggregate(lines, [], ["line_id"], "t_us", "max", inclusive=False, out="max_us")
+    late = seen.where(F.col("t_us") < F.col("max_us"))
+    return late.select(
+        "line_id", "conn_id", "arrival_time",
+        F.timestamp_micros("max_us").alias("max_seen_time"),
+        (F.col("max_us") - F.col("t_us")).alias("lag_us"),
+    )
+
+
 def tokenize_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line's tokens in order: line_id, pos (0-based), token."""
     lines = text_lines(spark, tables_dir)
@@ -274,3 +297,13 @@ WORD_COUNT_FROM_CHUNKS_SQL = WINDOW_WORD_COUNT_SQL.replace(
         "FROM text_lines", f"FROM ({LINE_SOURCE_SQL})")
     + "))",
 )
+
+TEXT_LATE_LINES_SQL = """
+WITH v AS (
+  SELECT line_id, conn_id, arrival_time, epoch_us(arrival_time) AS t_us,
+         max(epoch_us(arrival_time)) OVER (ORDER BY line_id
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_us
+  FROM text_lines)
+SELECT line_id, conn_id, arrival_time, make_timestamp(max_us) AS max_seen_time, max_us - t_us AS lag_us
+FROM v WHERE t_us < max_us
+"""

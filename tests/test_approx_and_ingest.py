@@ -55,18 +55,25 @@ def test_approx_distinct_counts_within_error(spark, data_root):
 
 def test_approx_hot_items_close_to_exact(spark, data_root):
     tables = _tables(data_root)
-    exact = {(r.window_end_ms, r.item_id): r.view_count
-             for r in hi.item_window_counts(spark, tables).collect()}
-    totals = {}
-    for (end, _), c in exact.items():
-        totals[end] = totals.get(end, 0) + c
-    top = approx.approx_hot_items(spark, tables).collect()
-    best = {r.window_end_ms: r.view_count for r in hi.hot_items(spark, tables).where("rnk = 1").collect()}
-    for r in top:
-        true = exact.get((r.window_end_ms, r.item_id), 0)
-        assert abs(r.est_count - true) <= 0.001 * totals[r.window_end_ms] + 1
-        if r.rnk == 1:
-            assert true >= best[r.window_end_ms] - 0.002 * totals[r.window_end_ms] - 1
+    exact: dict[int, dict[int, int]] = {}
+    for r in hi.item_window_counts(spark, tables).collect():
+        exact.setdefault(r.window_end_ms, {})[r.item_id] = r.view_count
+    returned: dict[int, list] = {}
+    for r in approx.approx_hot_items(spark, tables).collect():
+        returned.setdefault(r.window_end_ms, []).append(r)
+    assert returned.keys() == exact.keys()
+    for end, counts in exact.items():
+        n = sum(counts.values())
+        ranked = sorted(counts.values(), reverse=True)
+        c3 = ranked[2] if len(ranked) >= 3 else 0
+        rows = returned[end]
+        assert sorted(r.rnk for r in rows) == list(range(1, len(rows) + 1)) and len(rows) <= 3
+        items = {r.item_id for r in rows}
+        for r in rows:
+            true = counts.get(r.item_id, 0)
+            assert abs(r.est_count - true) <= 0.001 * n
+            assert true >= c3 - 0.002 * n
+        assert all(x in items for x, c in counts.items() if c > c3 + 0.002 * n)
 
 
 def test_heavy_hitters_include_every_frequent_word(spark, data_root):

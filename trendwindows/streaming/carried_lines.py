@@ -45,11 +45,14 @@ def committed(spark: SparkSession, path: str) -> DataFrame:
     return stored.join(latest, ATTEMPT, "left_semi")
 
 
-def previous_tails(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
-    """Tails left by the last batch before ``batch_id`` (none before the first)."""
+def previous_tails(spark: SparkSession, path: str, batch_id: int | None = None) -> DataFrame:
+    """Tails left by the last batch before ``batch_id``, or by the last batch of
+    all when it is None (none before the first batch)."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], TAIL_SCHEMA)
-    earlier = committed(spark, path).where(F.col("batch_id") < batch_id)
+    earlier = committed(spark, path)
+    if batch_id is not None:
+        earlier = earlier.where(F.col("batch_id") < batch_id)
     last = earlier.agg(F.max("batch_id").alias("batch_id"))
     return earlier.join(last, "batch_id", "left_semi").select("conn_id", "tail", "next_line",
                                                              "tail_arrival")
@@ -104,7 +107,7 @@ def carry_lines_job(chunks: DataFrame, base: str, checkpoint: str, count_words:
 
 def final_lines(spark: SparkSession, base: str) -> DataFrame:
     """At the end of input: the non-empty unfinished lines, as final lines."""
-    tails = previous_tails(spark, f"{base}/tails", 2**62)
+    tails = previous_tails(spark, f"{base}/tails")
     return tails.where(F.col("tail") != "").select(
         "conn_id", F.col("next_line").alias("line_no"), strip_one_cr(F.col("tail")).alias("line"),
         F.col("tail_arrival").alias("arrival_time"),

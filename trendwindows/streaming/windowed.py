@@ -65,9 +65,10 @@ def closed_window_counts(
     return counts.where(F.col(out) > 0)
 
 
-def stream_top_n(counts: DataFrame, key: str, score: str, n: int,
-                 buckets: int | None = None) -> DataFrame:
-    """Top ``n`` keys per window of a windowed-count stream: window, key, score, rnk.
+def stream_top_lists(counts: DataFrame, key: str, score: str, n: int,
+                     buckets: int | None = None) -> DataFrame:
+    """Top ``n`` keys per window of a windowed-count stream, as one sorted list:
+    window, top (array of struct<neg, key>, ``neg`` the negated score).
 
     Ties are broken by ``key`` ascending.  Runs in append mode.  A window's
     keys are spread over ``buckets`` lists (default: the shuffle partition
@@ -78,17 +79,22 @@ def stream_top_n(counts: DataFrame, key: str, score: str, n: int,
     if buckets is None:
         buckets = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     entry = F.struct((-F.col(score)).alias("neg"), F.col(key).alias("key"))
-    lists = counts
     if buckets > 1:
         lists = counts.groupBy("window", F.pmod(F.xxhash64(key), F.lit(buckets)).alias("bucket")).agg(
             F.slice(F.sort_array(F.collect_list(entry)), 1, n).alias("top")
         )
-        merged = lists.groupBy("window").agg(
+        return lists.groupBy("window").agg(
             F.slice(F.sort_array(F.flatten(F.collect_list("top"))), 1, n).alias("top")
         )
-    else:
-        merged = counts.groupBy("window").agg(F.slice(F.sort_array(F.collect_list(entry)), 1, n).alias("top"))
-    ranked = merged.select("window", F.posexplode("top").alias("pos", "e"))
+    return counts.groupBy("window").agg(F.slice(F.sort_array(F.collect_list(entry)), 1, n).alias("top"))
+
+
+def stream_top_n(counts: DataFrame, key: str, score: str, n: int,
+                 buckets: int | None = None) -> DataFrame:
+    """Top ``n`` keys per window of a windowed-count stream: window, key, score, rnk."""
+    ranked = stream_top_lists(counts, key, score, n, buckets).select(
+        "window", F.posexplode("top").alias("pos", "e")
+    )
     return ranked.select(
         "window", F.col("e.key").alias(key), (-F.col("e.neg")).alias(score),
         (F.col("pos") + 1).cast("int").alias("rnk"),
@@ -118,11 +124,15 @@ def hot_items_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hot_items_report_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leaderboard reports from the continuous job, written as text and as a table."""
     counts = closed_window_counts(behavior_stream(spark, tables_dir), "item_id")
-    top = stream_top_n(counts, "item_id", "view_count", 3)
-    reports = top.groupBy("window").agg(
-        F.sort_array(F.collect_list(F.struct("rnk", "item_id", "view_count"))).alias("ranked")
-    ).select(window_end_ms(), "ranked")
-    reports = reports.select(
+    # The report is rendered from each window's sorted list as it is emitted,
+    # so no further aggregation (and state) is needed after the ranking.
+    top = stream_top_lists(counts, "item_id", "view_count", 3)
+    ranked = F.transform(
+        "top",
+        lambda e, i: F.struct((i + 1).alias("rnk"), e["key"].alias("item_id"),
+                              (-e["neg"]).alias("view_count")),
+    )
+    reports = top.select(window_end_ms(), ranked.alias("ranked")).select(
         "window_end_ms", leaderboard_report(F.col("window_end_ms"), F.col("ranked")).alias("report")
     )
     out, ckpt = job_paths(spark, "hot_items_report")

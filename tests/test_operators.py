@@ -178,3 +178,31 @@ def test_lines_from_chunks_match_brute_force(spark, pieces):
     ).withColumn("arrival_time", F.timestamp_seconds("t")).drop("t")
     got = {(r.conn_id, r.line_no, r.line) for r in lines_from_chunks(df).collect()}
     assert got == _brute_lines(chunks)
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(-300, 300), st.integers(0, 4)),
+                min_size=1, max_size=250, unique_by=lambda r: (r[0], r[1])),
+       st.sampled_from([1, 2, 7, 64, 1 << 16]))
+def test_rank_all_matches_brute_force_for_any_bucket_width(spark, rows, width):
+    df = spark.createDataFrame(rows, "g int, k long, score long")
+    got = {(r.g, r.k): r.rnk for r in rank_all(df, ["g"], "score", "k", bucket_width=width).collect()}
+    assert got == _ranked_brute(rows)
+
+
+def test_range_search_inline_and_folded_agree(spark):
+    from trendwindows.operators import scan
+
+    rnd = random.Random(3)
+    rows = [(rnd.choice("abcdefgh"), rnd.randint(-1000, 1000)) for _ in range(2000)]
+    df = spark.createDataFrame(rows, "s string, v long")
+    folded = [r.i for r in df.select(scan.range_index(df, ["s", "v"], 150).alias("i"), "s", "v")
+              .orderBy("s", "v").collect()]
+    inline_limit = scan.INLINE_BOUNDS
+    try:
+        scan.INLINE_BOUNDS = 10_000
+        inline = [r.i for r in df.select(scan.range_index(df, ["s", "v"], 150).alias("i"), "s", "v")
+                  .orderBy("s", "v").collect()]
+    finally:
+        scan.INLINE_BOUNDS = inline_limit
+    assert folded == inline and folded == sorted(folded) and folded[-1] > 64

@@ -214,3 +214,18 @@ def test_carried_lines_over_batches_and_restart(spark, scratch):
     assert _rows(streamed, cols) == want and max(want.values()) == 1
     counts = _rows(cl.current_word_counts(spark, base, with_final_lines=True), WORD_COUNT_COLUMNS)
     assert counts == _rows(windowed_word_counts(lines_from_chunks(batch)), WORD_COUNT_COLUMNS)
+
+
+def test_stream_table_reads_file_and_folder_tables(spark, scratch):
+    from trendwindows.sources.tables import stream_table
+
+    folder = _folder(scratch, "tables")
+    _write_batches(spark, os.path.join(folder, "as_folder"), [MAIN_CASE[:4], MAIN_CASE[4:]],
+                   schemas.BEHAVIOR)
+    single = os.path.join(folder, "single")
+    _write_batches(spark, single, [MAIN_CASE], schemas.BEHAVIOR)
+    for path in (os.path.join(folder, "as_folder"), os.path.join(single, "batch-000.parquet")):
+        out, ckpt = _folder(scratch, "out"), _folder(scratch, "ckpt")
+        run_append(stream_table(spark, path, schemas.BEHAVIOR), out, ckpt)
+        assert _rows(spark.read.parquet(out), ["item_id", "ts_s"]) == \
+            Counter((r[1], r[4]) for r in MAIN_CASE)

@@ -38,14 +38,24 @@ def text_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, table_path(tables_dir, "text_chunks"), schemas.TEXT_CHUNK)
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def stream_table(spark: SparkSession, path: str, schema: T.StructType, **options) -> DataFrame:
     """A parquet table read as a stream.
 
-    A file path is streamed through its folder with a glob on its name, since
-    the file source only watches folders.
+    A table stored as a folder of part files is watched directly; a table
+    stored as a single file is streamed through its folder with a glob on its
+    name, since the file source only watches folders.
     """
-    folder, _, name = path.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", name)
+    reader = spark.readStream.schema(schema)
     for key, value in options.items():
         reader = reader.option(key, value)
-    return reader.parquet(folder)
+    if _is_folder(spark, path):
+        return reader.parquet(path)
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(folder)

@@ -86,6 +86,11 @@ def test_heavy_hitters_include_every_frequent_word(spark, data_root):
     assert want <= got
     weak = counts.join(hours, "window_start").where(F.col("cnt") < 0.009 * F.col("n"))
     assert not got & {(r.window_start, r.word) for r in weak.collect()}
+    exact = {(r.window_start, r.word): (r.cnt, r.n)
+             for r in counts.join(hours, "window_start").collect()}
+    for r in approx.approx_word_heavy_hitters(spark, tables).collect():
+        cnt, n = exact[(r.window_start, r.word)]
+        assert abs(r.est_cnt - cnt) <= 0.001 * n
 
 
 def test_quantiles_bracket_exact_ranks(spark, data_root):

@@ -229,3 +229,21 @@ def test_stream_table_reads_file_and_folder_tables(spark, scratch):
         run_append(stream_table(spark, path, schemas.BEHAVIOR), out, ckpt)
         assert _rows(spark.read.parquet(out), ["item_id", "ts_s"]) == \
             Counter((r[1], r[4]) for r in MAIN_CASE)
+
+
+def test_upsert_replay_leaves_current_table_unchanged(spark, scratch):
+    from trendwindows.streaming.upsert import current_rows, merge_into
+
+    schema = "window_end_ms long, item_id long, view_count long"
+    target = _folder(scratch, "table")
+    bucket = F.floor(F.col("window_end_ms") / 3_600_000).cast("long")
+    keys = ["window_end_ms", "item_id"]
+    merge_into(spark.createDataFrame([(300_000, 1, 1), (300_000, 2, 1), (7_500_000, 1, 4)], schema),
+               target, keys, bucket, 0)
+    second = spark.createDataFrame([(300_000, 1, 2), (600_000, 3, 1)], schema)
+    merge_into(second, target, keys, bucket, 1)
+    after = _rows(current_rows(spark, target), ["window_end_ms", "item_id", "view_count"])
+    assert after == Counter({(300_000, 1, 2): 1, (300_000, 2, 1): 1, (600_000, 3, 1): 1,
+                             (7_500_000, 1, 4): 1})
+    merge_into(second, target, keys, bucket, 1)  # the same batch replayed after a restart
+    assert _rows(current_rows(spark, target), ["window_end_ms", "item_id", "view_count"]) == after

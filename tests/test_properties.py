@@ -57,3 +57,37 @@ def test_plans_stay_in_the_jvm_and_parallel(spark):
     for plan in (_plan(hot_items_of(df)), _plan(windowed_word_counts(lines))):
         assert "EvalPython" not in plan and "SinglePartition" not in plan
     assert "WindowGroupLimit" in _plan(hot_items_of(df))
+
+
+lines = st.lists(
+    st.tuples(st.integers(0, 30_000_000), st.text(alphabet="ab \t\x0b ", max_size=8)),
+    min_size=1, max_size=120,
+)
+
+
+@settings(max_examples=4, deadline=None)
+@given(lines)
+def test_word_counts_match_brute_force_in_any_order(spark, rows):
+    import re
+
+    def split(line):
+        if line == "":
+            return [""]
+        parts = re.split("[ \t\n\x0b\f\r]", line)
+        while parts and parts[-1] == "":
+            parts.pop()
+        return parts
+
+    want = {}
+    base = 1_700_000_000_000_000
+    for us, line in rows:
+        start = (base + us) // 5_000_000 * 5_000_000
+        for tok in split(line):
+            want[(start, tok)] = want.get((start, tok), 0) + 1
+    data = [(base + us, line) for us, line in rows]
+    for order, parts in ((data, 1), (list(reversed(data)), 4)):
+        df = spark.createDataFrame(order, "us long, line string").repartition(parts) \
+            .select(F.timestamp_micros("us").alias("arrival_time"), "line")
+        counted = windowed_word_counts(df).select(F.unix_micros("window_start").alias("s"), "word", "cnt")
+        got = {(r.s, r.word): r.cnt for r in counted.collect()}
+        assert got == want

@@ -67,12 +67,17 @@ def append_new_rows(rows: DataFrame, path: str, keys: list[str], partition: str
     """Append the rows whose key is not yet stored at ``path``.
 
     Re-running on the same input adds nothing.  With a partition column the
-    anti-join also matches on it, so only the touched partitions are read.
+    stored keys are first narrowed to the partitions the new rows touch (a
+    semi-join on the partition column, which dynamic partition pruning turns
+    into a pruned scan), so a load reads only those partitions however large
+    the table has grown.
     """
     spark = rows.sparkSession
     match = ([partition] if partition else []) + keys
     if path_exists(spark, path):
         stored = spark.read.parquet(path).select(*match)
+        if partition:
+            stored = stored.join(rows.select(partition).distinct(), partition, "left_semi")
         rows = rows.join(stored, match, "left_anti")
     writer = rows.write.mode("append")
     if partition:

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendwindows.llm import language_model, packing, prefix_bpe, repetition, token_files, url_filter, warc
+from trendwindows.llm import fingerprints, language_model, packing, prefix_bpe, repetition, token_files, url_filter, warc
 from trendwindows.llm.encoding import read_tokenizer
 from trendwindows.llm.storage import documents, labels, pages
 from trendwindows.session import fresh_path
@@ -83,3 +83,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Host, path, fitting rule and verdict for the URL of every page."""
     return url_filter.judge_urls(pages(spark, tables_dir), URL_RULES)
+
+
+def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of a half-replaced copy, with their likeness."""
+    return fingerprints.compare_with_edits(documents(spark, tables_dir))

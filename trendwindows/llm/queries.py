@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendwindows.llm import fingerprints, language_model, packing, prefix_bpe, repetition, token_files, url_filter, warc
+from trendwindows.llm import fingerprints, language_model, near_dedup, packing, prefix_bpe, repetition, token_files, url_filter, warc
 from trendwindows.llm.encoding import read_tokenizer
 from trendwindows.llm.storage import documents, labels, pages
 from trendwindows.session import fresh_path
@@ -88,3 +88,8 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document and of a half-replaced copy, with their likeness."""
     return fingerprints.compare_with_edits(documents(spark, tables_dir))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate groups of all documents, on pairs of words."""
+    return near_dedup.near_duplicates(documents(spark, tables_dir), width=2)

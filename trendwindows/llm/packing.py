@@ -215,5 +215,9 @@ def pack_documents(
     with_ids: bool = True,
 ) -> DataFrame:
     """The pieces of ``token_pieces`` with their places in sequences of ``length`` ids."""
-    pieces = stored(token_pieces(docs, tokenizer_json, end_id, length, key, text, with_ids), "pieces")
-    return pack(pieces, length, [key, "start", "ids_crc32"])
+    pieces = token_pieces(docs, tokenizer_json, end_id, length, key, text, with_ids)
+    pieces = stored(pieces.withColumn("_piece", F.monotonically_increasing_id()), "pieces")
+    placed = pack(pieces.drop("ids"), length, [key, "start", "_piece"])
+    if with_ids:  # the ids move once, when their places are known
+        placed = placed.join(pieces.select("_piece", "ids"), "_piece")
+    return placed.drop("_piece")

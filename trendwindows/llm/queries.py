@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendwindows.llm import fingerprints, language_model, near_dedup, packing, prefix_bpe, repetition, token_files, url_filter, warc
+from trendwindows.llm import fingerprints, language_model, near_dedup, packing, passage_dedup, prefix_bpe, repetition, token_files, url_filter, warc
 from trendwindows.llm.encoding import read_tokenizer
 from trendwindows.llm.storage import documents, labels, pages
 from trendwindows.session import fresh_path
@@ -93,3 +93,11 @@ def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents, on pairs of words."""
     return near_dedup.near_duplicates(documents(spark, tables_dir), width=2)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes that occurred before."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    found = passage_dedup.remove_repeats(docs)
+    counts = [F.col(f"passages.{c}") for c in ("n_bytes", "n_removed", "n_spans")]
+    return found.select("doc_id", *counts, F.sha2("passages.kept", 256).alias("kept_sha256"))

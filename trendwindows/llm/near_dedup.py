@@ -8,9 +8,10 @@
    Two sets agree in a coordinate with a probability equal to their similarity.
 3. Sets that agree in a whole band of coordinates are candidates.  Each one is compared
    in full with the smallest member of its buckets, which joins most groups of copies.
-4. Buckets whose members are not yet joined are searched completely, by comparing
-   sketches inside tasks, in blocks of bounded size.  Only likely links between parts
-   that are not joined leave a task, and they are verified in full too.
+4. Where a bucket's members are not all joined, those outside its largest part are
+   compared with all members inside tasks, in cells of bounded size.  Sketches rule out
+   most pairs and full sets decide about the rest, each pair in the first bucket it
+   shares.  Only links that join two parts leave a task, never more than it has members.
 
 Links are confirmed on the full sets.  With 32 bands of 4 coordinates, a pair at the
 threshold of 0.8 misses all buckets with a probability of 5e-8.
@@ -22,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -145,58 +147,97 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, width: int, percent: int)
     return with_both.select("a", "b", "text_a", "text_b").mapInArrow(verify, f"a {kind}, b {kind}")
 
 
-def unjoined_pairs(buckets: DataFrame, nodes: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """Likely links (a, b) between members of a bucket that have different labels.
+def set_bytes(texts: DataFrame, width: int) -> DataFrame:
+    """Rows (id, shingles): the sorted shingle set of each text, 32 bits a shingle."""
 
-    ``buckets`` has rows (bucket, id), ``nodes`` (id, sketch), ``labels`` (id, label) for
-    the nodes that are joined to another.  The members outside a bucket's largest part
-    are compared with all members, in cells of ``BLOCK`` by ``BLOCK``.
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch.column(1)):
+                n = len(part.offsets) - 1
+                doc, shingle = shingle_sets(part, width)  # sorted, and so are their upper halves
+                ends = np.r_[0, np.cumsum(np.bincount(doc, minlength=n))].tolist()
+                short = (shingle >> np.uint64(32)).astype(np.uint32)
+                sets = pa.array([short[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.first, n), sets], names=["id", "shingles"])
+
+    return texts.select("id", "text").mapInArrow(compute, f"id {texts.schema['id'].dataType.simpleString()}, shingles binary")
+
+
+def joining_links(cell: pa.Table, bucket: int, percent: int) -> list[tuple]:
+    """Links (a, b) in a cell that join different parts: as few as keep them together.
+
+    Rows are (id, label, sketch, bands, shingles, left); those of the left side are
+    compared with the others.  Pairs that share an earlier bucket are left to that one.
     """
+    left, right = cell.filter(cell["left"]), cell.filter(pc.invert(cell["left"]))
+    if not len(left) or not len(right):
+        return []
     least = percent / 100 - 4 * (percent / 100 * (1 - percent / 100) / BINS) ** 0.5
-    sure = percent / 100 + 0.1
+    root: dict = {}
+
+    def part(label):
+        while (above := root.get(label, label)) != label:
+            root[label] = label = root.get(above, above)
+        return label
+
+    def grid(column: str, kind: type) -> tuple[np.ndarray, np.ndarray]:
+        return tuple(np.stack([np.frombuffer(v, kind) for v in t[column].to_pylist()]) for t in (left, right))
+
+    (a_sketch, b_sketch) = grid("sketch", np.uint8)
+    a_bands, b_bands = (np.array(t["bands"].to_pylist(), np.int64) for t in (left, right))
+    b_ids, b_label = right["id"].to_pylist(), right["label"].to_pylist()
+    b_sets = [np.frombuffer(v, np.uint32) for v in right["shingles"].to_pylist()]
+    links = []
+    for i, (a, label, raw) in enumerate(zip(*(left[c].to_pylist() for c in ("id", "label", "shingles")))):
+        mine = np.frombuffer(raw, np.uint32)
+        for j in np.flatnonzero((b_sketch == a_sketch[i]).mean(1) >= least).tolist():
+            if part(label) == part(b_label[j]):
+                continue
+            if b_bands[j][np.argmax(b_bands[j] == a_bands[i])] != bucket:
+                continue
+            other = b_sets[j]
+            at = np.minimum(np.searchsorted(mine, other), len(mine) - 1)
+            common = int((mine[at] == other).sum())
+            if 100 * common >= percent * (len(mine) + len(other) - common):
+                links.append((a, b_ids[j]))
+                root[part(label)] = part(b_label[j])
+    return links
+
+
+def missing_links(
+    buckets: DataFrame, nodes: DataFrame, labels: DataFrame, texts: DataFrame, width: int, percent: int
+) -> DataFrame:
+    """Links (a, b) that join parts of a bucket: all parts that full sets link.
+
+    ``buckets`` has rows (bucket, id), ``nodes`` (id, sketch, bands), ``labels`` (id, label)
+    for the nodes that are joined to another.
+    """
 
     def search(key: tuple, cell: pa.Table) -> pa.Table:
-        left = cell.filter(cell["left"])
-        right = cell.filter(pa.compute.invert(cell["left"]))
-        found: dict = {}
-        if len(left) and len(right):
-            a_ids, b_ids = left["id"].to_pylist(), right["id"].to_pylist()
-            a_part, b_part = left["label"].to_pylist(), right["label"].to_pylist()
-            parts = {p: i for i, p in enumerate(dict.fromkeys(a_part + b_part))}
-            b_number = np.array([parts[p] for p in b_part])
-            b_sketch = np.frombuffer(b"".join(right["sketch"].to_pylist()), np.uint8).reshape(-1, BINS)
-            for i, sketch in enumerate(left["sketch"].to_pylist()):
-                alike = (b_sketch == np.frombuffer(sketch, np.uint8)).mean(1)
-                alike[b_number == parts[a_part[i]]] = 0
-                for j in np.flatnonzero(alike >= least).tolist():
-                    pair = min(a_ids[i], b_ids[j]), max(a_ids[i], b_ids[j])
-                    between = min(a_part[i], b_part[j]), max(a_part[i], b_part[j])
-                    found.setdefault(between, []).append((alike[j], pair))
-        pairs = set()
-        for links in found.values():  # one certain link joins two parts; else all are tried
-            best = max(links)
-            pairs.update([best[1]] if best[0] >= sure else [pair for _, pair in links])
-        a, b = zip(*pairs) if pairs else ((), ())
-        return pa.table({"a": pa.array(a, kind), "b": pa.array(b, kind)})
+        links = joining_links(cell, key[0].as_py(), percent)
+        a, b = zip(*links) if links else ((), ())
+        return pa.table({"a": pa.array(a, cell["id"].type), "b": pa.array(b, cell["id"].type)})
 
     name = nodes.schema["id"].dataType.simpleString()
-    kind = pa.int64() if name == "bigint" else pa.string() if name == "string" else pa.int32()
     member = buckets.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
     parts = member.groupBy("bucket", "label").agg(F.count("*").alias("n"))
     mixed = parts.groupBy("bucket").agg(
         F.sum("n").alias("size"), F.max(F.struct("n", "label")).alias("most"), F.count("*").alias("parts")
     ).where("parts > 1")
-    chosen = member.join(mixed, "bucket").join(nodes.select("id", "sketch"), "id")
+    chosen = stored(member.join(mixed, "bucket"), "buckets")
+    needed = chosen.select("id").distinct()
+    sets = set_bytes(texts.join(needed, "id", "left_semi"), width).dropDuplicates(["id"])
+    known = nodes.select("id", "sketch", "bands").join(sets, "id")
     rows, columns = F.ceil((F.col("size") - F.col("most.n")) / BLOCK), F.ceil(F.col("size") / BLOCK)
 
     def cells(is_left: bool, own: str, own_blocks, other: str, other_blocks) -> DataFrame:
         block = F.pmod(F.xxhash64("id"), own_blocks).alias(own)
         others = F.explode(F.sequence(F.lit(0).cast("bigint"), other_blocks - 1)).alias(other)
         some = chosen.where("label != most.label") if is_left else chosen
-        return some.select("bucket", "id", "label", "sketch", F.lit(is_left).alias("left"), block, others)
+        return some.select("bucket", "id", "label", F.lit(is_left).alias("left"), block, others)
 
     sides = cells(True, "i", rows, "j", columns).unionByName(cells(False, "j", columns, "i", rows))
-    return sides.groupBy("bucket", "i", "j").applyInArrow(search, f"a {name}, b {name}").distinct()
+    return sides.join(known, "id").groupBy("bucket", "i", "j").applyInArrow(search, f"a {name}, b {name}")
 
 
 def near_duplicates(
@@ -223,10 +264,9 @@ def near_duplicates(
     texts = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     first = buckets.where("first < id").groupBy("id").agg(F.min("first").alias("b")).withColumnRenamed("id", "a")
     links = stored(similar_pairs(first, texts, width, percent), "links")
-    labels = links.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("label"))
-    others = stored(unjoined_pairs(buckets.select("bucket", "id"), nodes, labels, percent), "pairs")
-    more = stored(similar_pairs(others, texts, width, percent), "links")
-    components = connected_components(links.union(more))
+    labels = connected_components(links).withColumnsRenamed({"node": "id", "component": "label"})
+    more = missing_links(buckets.select("bucket", "id"), nodes, labels, texts, width, percent)
+    components = connected_components(links.union(stored(more, "links")))
 
     found = nodes.select("set", "n", F.col("id").alias("node")).join(components, "node", "left")
     whole = found.select("set", "n", F.coalesce("component", "node").alias("component"))

@@ -207,6 +207,9 @@ def item_view_panes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return panes.select(F.col("window_end_ms").alias("pane_end_ms"), "item_id", "view_count")
 
 
+VERSION_SCHEMA = "window_day date, version long"
+
+
 def backfill_hot_items_day(records: DataFrame, day: dt.date, table_path: str,
                            size_s: int = HOUR_S, slide_s: int = FIVE_MIN_S,
                            n: int = TOP_N) -> DataFrame:
@@ -225,12 +228,16 @@ def backfill_hot_items_day(records: DataFrame, day: dt.date, table_path: str,
     needed = records.where(
         (F.col("ts_s") >= start_s - size_s) & (F.col("ts_s") < end_s - slide_s)
     )
+    version = time.time_ns()
     top = hot_items_of(needed, size_s, slide_s, n).where(
         (F.col("window_end_ms") >= start_s * 1000) & (F.col("window_end_ms") < end_s * 1000)
     )
     (top.withColumn("window_day", utc_day_of_ms(F.col("window_end_ms")))
-        .withColumn("version", F.lit(time.time_ns()))
+        .withColumn("version", F.lit(version))
         .write.mode("append").partitionBy("window_day", "version").parquet(table_path))
+    spark = records.sparkSession
+    made = spark.createDataFrame([(day, version)], VERSION_SCHEMA)  # also for a day without rows
+    made.write.mode("append").parquet(f"{table_path}-versions")
     current = current_hot_items(records.sparkSession, table_path)
     return current.where(F.col("window_day") == F.lit(day)).select(
         "window_end_ms", "item_id", "view_count", "rnk"
@@ -239,8 +246,10 @@ def backfill_hot_items_day(records: DataFrame, day: dt.date, table_path: str,
 
 def current_hot_items(spark: SparkSession, table_path: str) -> DataFrame:
     """The backfilled hot-items table as of now: the latest version of every day."""
-    stored = spark.read.parquet(table_path)
-    latest = stored.groupBy("window_day").agg(F.max("version").alias("version"))
+    versions = spark.read.schema(VERSION_SCHEMA).parquet(f"{table_path}-versions")
+    schema = f"window_end_ms long, item_id long, view_count long, rnk int, {VERSION_SCHEMA}"
+    stored = spark.read.schema(schema).parquet(table_path)
+    latest = versions.groupBy("window_day").agg(F.max("version").alias("version"))
     return stored.join(latest, ["window_day", "version"], "left_semi")
 
 
@@ -248,11 +257,12 @@ BACKFILL_DAY = dt.date(2021, 3, 3)
 
 
 def hot_items_daily_backfill(spark: SparkSession, tables_dir: str,
-                             day: dt.date = BACKFILL_DAY) -> DataFrame:
-    """Rebuild one day (default 2021-03-03) of the hot-items output table."""
-    from trendwindows.session import checkpoint_root
+                             day: dt.date = BACKFILL_DAY,
+                             table_path: str | None = None) -> DataFrame:
+    """Rebuild one day (default 2021-03-03) of the hot-items table at ``table_path`` (default: a new one)."""
+    from trendwindows.session import fresh_path
 
-    table = f"{checkpoint_root(spark)}/trendwindows/tables/hot_items_by_day"
+    table = table_path or fresh_path(spark, "tables/hot_items_by_day")
     return backfill_hot_items_day(behavior_records(spark, tables_dir), day, table)
 
 

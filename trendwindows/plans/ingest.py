@@ -75,7 +75,7 @@ def append_new_rows(rows: DataFrame, path: str, keys: list[str], partition: str
     spark = rows.sparkSession
     match = ([partition] if partition else []) + keys
     if path_exists(spark, path):
-        stored = spark.read.parquet(path).select(*match)
+        stored = spark.read.schema(rows.schema).parquet(path).select(*match)
         if partition:
             stored = stored.join(rows.select(partition).distinct(), partition, "left_semi")
         rows = rows.join(stored, match, "left_anti")
@@ -96,7 +96,7 @@ def ingest_lines(lines: DataFrame, table_path: str, quarantine_path: str) -> Dat
     typed = valid_records(classified).withColumn("event_date", utc_day(F.col("ts_s")))
     append_new_rows(typed, table_path, ["file_name", "line_no"], "event_date")
     append_new_rows(invalid_lines(classified), quarantine_path, ["file_name", "line_no"])
-    return lines.sparkSession.read.parquet(table_path).select(
+    return lines.sparkSession.read.schema(typed.schema).parquet(table_path).select(
         "file_name", "line_no", *RECORD_COLUMNS, "event_date"
     )
 
@@ -188,9 +188,13 @@ def hot_items_from_csv_files(spark: SparkSession, path: str) -> DataFrame:
     return hot_items_of(behavior_csv_records(spark, path))
 
 
-def hot_items_files_job(spark: SparkSession, path: str, out: str) -> DataFrame:
+def hot_items_files_job(spark: SparkSession, path: str, out: str, size_s: int = 3600,
+                        slide_s: int = 300, n: int = 3) -> DataFrame:
     """The strict hot-items job over CSV files: ranked rows and text reports.
 
+    ``path`` is a file or a folder; windows of ``size_s`` seconds slide by
+    ``slide_s`` and list ``n`` items.
+
     Ranked rows go to ``out``/ranked (parquet) and one leaderboard per window to
     ``out``/reports (text).  An invalid line fails the first write, whose
     commit never happens, so nothing is written; the reports are rendered from
@@ -199,7 +203,7 @@ def hot_items_files_job(spark: SparkSession, path: str, out: str) -> DataFrame:
     """
     from trendwindows.plans.hot_items import reports_of
 
-    hot_items_from_csv_files(spark, path).write.parquet(f"{out}/ranked")
+    hot_items_of(behavior_csv_records(spark, path), size_s, slide_s, n).write.parquet(f"{out}/ranked")
     ranked = spark.read.parquet(f"{out}/ranked")
     reports_of(ranked).orderBy("window_end_ms").select("report").write.text(f"{out}/reports")
     return ranked

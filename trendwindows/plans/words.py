@@ -57,6 +57,12 @@ def word_count_text_files(spark: SparkSession, path: str, size_s: int = WORD_WIN
     return windowed_word_counts(text_file_lines(spark, path), size_s)
 
 
+def word_count_files_job(spark: SparkSession, path: str, out: str, size_s: int = WORD_WINDOW_S) -> DataFrame:
+    """Write the word counts of :func:`word_count_text_files` to the new folder ``out``; returns them as stored."""
+    word_count_text_files(spark, path, size_s).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def text_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Received lines whose arrival time is earlier than that of a line received before them.
 

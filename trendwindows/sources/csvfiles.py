@@ -1,16 +1,14 @@
 """Raw headerless behaviour CSV files as numbered lines.
 
-Each file is read as one text value (``wholetext``) and cut at LF inside the
-JVM, so line numbers are exact and nothing of the raw bytes is altered: a CR
-stays part of its line and a byte-order mark stays in the first line (the
-line-splitting text reader would silently drop it, turning an invalid line
-valid).  Collector files are small (thousands of lines), so one value per
-file stays well inside a task's memory; files are spread over tasks.
+Stored files are read in splits by many tasks, so a file may have any size.  Lines are cut
+at LF only and keep a CR.  The text reader drops a byte-order mark; it is put back into
+the first line, which is not valid with it: a file that had one is longer than its lines.
+A stream of arriving files reads each as one value instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -55,4 +53,29 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     ``file_name`` is the file's path relative to ``path``; ``line_no`` is
     1-based within the file.
     """
-    return number_file_lines(read_whole_files(spark, path), root_path(spark, path))
+    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
+    lines = reader.text(path).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_size").alias("file_size"),
+        F.monotonically_increasing_id().alias("pos"),  # consecutive within a block
+        F.col("value").alias("line"),
+    )
+    blocks = lines.groupBy("file_path", "block").agg(
+        F.min("pos").alias("first"), F.count("*").alias("n"),
+        F.sum(F.octet_length("line") + 1).alias("n_bytes"), F.first("file_size").alias("file_size"),
+    )
+    of_file = Window.partitionBy("file_path")
+    before = F.sum("n").over(of_file.orderBy("block")) - F.col("n")
+    marked = F.col("file_size") - F.sum("n_bytes").over(of_file) >= 2
+    blocks = blocks.select("file_path", "block", (F.col("first") - before).alias("shift"), marked.alias("marked"))
+    numbered = lines.drop("file_size").join(blocks, ["file_path", "block"])
+    line_no = F.col("pos") - F.col("shift") + 1
+    root = root_path(spark, path)
+    inside = F.instr(F.col("file_path"), root + "/")
+    name = F.when(inside > 0, F.expr("substring(file_path, _start)")).otherwise(
+        F.substring_index("file_path", "/", -1))  # ``path`` is the file itself
+    mark = F.when(F.col("marked") & (line_no == 1), F.lit("\ufeff")).otherwise(F.lit(""))
+    return numbered.withColumn("_start", inside + F.lit(len(root) + 1)).select(
+        name.alias("file_name"), line_no.alias("line_no"), F.concat(mark, "line").alias("line"),
+    )

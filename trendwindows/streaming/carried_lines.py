@@ -35,12 +35,16 @@ from trendwindows.streaming.runner import run_batches
 # Chunk id given to a carried line: it sorts before every chunk of the batch.
 CARRIED_CHUNK_ID = -(2**63)
 TAIL_SCHEMA = "conn_id long, tail string, next_line long, tail_arrival timestamp"
+LINE_SCHEMA = "conn_id long, line_no long, line string, arrival_time timestamp"
+COUNT_SCHEMA = "window_start timestamp, window_end timestamp, word string, cnt long"
 ATTEMPT = ["batch_id", "attempt"]
 
 
-def committed(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of the latest attempt of every batch written under ``path``."""
-    stored = spark.read.parquet(path)
+def committed(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows of the latest attempt of every batch written under ``path`` (none if no batch had rows)."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], f"{schema}, batch_id long, attempt long")
+    stored = spark.read.schema(f"{schema}, batch_id long, attempt long").parquet(path)
     latest = stored.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
     return stored.join(latest, ATTEMPT, "left_semi")
 
@@ -50,7 +54,7 @@ def previous_tails(spark: SparkSession, path: str, batch_id: int | None = None)
     all when it is None (none before the first batch)."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], TAIL_SCHEMA)
-    earlier = committed(spark, path)
+    earlier = committed(spark, path, TAIL_SCHEMA)
     if batch_id is not None:
         earlier = earlier.where(F.col("batch_id") < batch_id)
     last = earlier.agg(F.max("batch_id").alias("batch_id"))
@@ -116,12 +120,12 @@ def final_lines(spark: SparkSession, base: str) -> DataFrame:
 
 def emitted_lines(spark: SparkSession, base: str) -> DataFrame:
     """Every line emitted so far, once: conn_id, line_no, line, arrival_time."""
-    return committed(spark, f"{base}/lines").select("conn_id", "line_no", "line", "arrival_time")
+    return committed(spark, f"{base}/lines", LINE_SCHEMA).select("conn_id", "line_no", "line", "arrival_time")
 
 
 def current_word_counts(spark: SparkSession, base: str, with_final_lines: bool) -> DataFrame:
     """Word counts so far: the sum of every batch's counts, plus the final lines' when asked."""
-    counts = committed(spark, f"{base}/counts").select("window_start", "window_end", "word", "cnt")
+    counts = committed(spark, f"{base}/counts", COUNT_SCHEMA).select("window_start", "window_end", "word", "cnt")
     if with_final_lines:
         counts = counts.unionByName(windowed_word_counts(final_lines(spark, base)))
     return counts.groupBy("window_start", "word").agg(

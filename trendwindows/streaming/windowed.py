@@ -157,9 +157,11 @@ def item_window_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def hot_categories_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 3 categories per sliding hour window, each window emitted once."""
+    # rows without a category count 0 and so drop out later; a filter here would move below
+    # the watermark and keep their times from it
     counted = (F.col("behavior") == VIEW) & F.col("category_id").isNotNull()
     counts = closed_window_counts(behavior_stream(spark, tables_dir), "category_id", counted=counted)
-    top = stream_top_n(counts.where(F.col("category_id").isNotNull()), "category_id", "view_count", 3)
+    top = stream_top_n(counts, "category_id", "view_count", 3)
     out, ckpt = job_paths(spark, "hot_categories")
     run_append(top.select(window_end_ms(), "rnk", "category_id", "view_count"), out, ckpt)
     return spark.read.parquet(out)

@@ -25,9 +25,9 @@ from trendwindows.llm.textbytes import SpanHasher, Texts, text_slices
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
 
-SLICE_BYTES = 4 << 20
-KEPT_PIECES = 500_000
-KEPT_WORDS = 200_000
+SLICE_BYTES = 1 << 20
+KEPT_PIECES = 200_000
+KEPT_WORDS = 100_000
 
 # Bytes that certainly belong to a character other than white space: printable
 # ASCII, and the lead byte of accented Latin letters.

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from trendwindows.llm.encoding import PieceEncoder, TextEncoder, cut_at_spaces, drops_spaces, ragged
 
 END = "\n"  # stands for the end-of-word suffix; never in byte-level text
-KEPT_PAIRS = 500_000
+KEPT_PAIRS = 300_000
 
 
 class WordEncoder:

@@ -97,11 +97,11 @@ def test_top_n_and_rank_all_match_brute_force(spark):
         rows += [(g, k, rnd.randint(0, 6)) for k in keys]
     df = spark.createDataFrame(rows, "g int, k long, score long")
     want = _ranked_brute(rows)
-    got_all = {(r.g, r.k): r.rnk for r in rank_all(df, ["g"], "score", "k", bucket_width=16).collect()}
+    got_all = {(r.g, r.k): r.rnk for r in rank_all(df, ["g"], "score", "k", buckets=16).collect()}
     assert got_all == want
     got_top = {(r.g, r.k): r.rnk for r in top_n(df, ["g"], "score", "k", 3).collect()}
     assert got_top == {gk: p for gk, p in want.items() if p <= 3}
-    # string tie keys take the range-partitioned path
+    # text as tie keys
     sdf = df.withColumn("k", F.format_string("%06d", F.col("k") + 100))
     got_str = {(r.g, int(r.k) - 100): r.rnk for r in rank_all(sdf, ["g"], "score", "k").collect()}
     assert got_str == want  # zero-padded text sorts as the numbers do
@@ -143,7 +143,7 @@ def test_running_aggregate_with_hot_key(spark):
         got = [r.running for r in running_aggregate(df, [], ["pos"], "v", "max", ranges=ranges)
                .orderBy("pos").collect()]
         assert got == want, ranges
-    # the range of a row is a binary search over sampled bounds, inlined or folded
+    # the range of a row is a binary search over sampled bounds
     from trendwindows.operators.scan import range_index
 
     idx = [r.i for r in df.select(range_index(df, ["key", "pos"], 200).alias("i"), "key", "pos")
@@ -183,26 +183,32 @@ def test_lines_from_chunks_match_brute_force(spark, pieces):
 @settings(max_examples=4, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 3), st.integers(-300, 300), st.integers(0, 4)),
                 min_size=1, max_size=250, unique_by=lambda r: (r[0], r[1])),
-       st.sampled_from([1, 2, 7, 64, 1 << 16]))
-def test_rank_all_matches_brute_force_for_any_bucket_width(spark, rows, width):
+       st.sampled_from([1, 2, 7, 64]))
+def test_rank_all_matches_brute_force_for_any_bucket_count(spark, rows, buckets):
     df = spark.createDataFrame(rows, "g int, k long, score long")
-    got = {(r.g, r.k): r.rnk for r in rank_all(df, ["g"], "score", "k", bucket_width=width).collect()}
+    got = {(r.g, r.k): r.rnk for r in rank_all(df, ["g"], "score", "k", buckets=buckets).collect()}
     assert got == _ranked_brute(rows)
 
 
-def test_range_search_inline_and_folded_agree(spark):
-    from trendwindows.operators import scan
+def test_sparse_ids_are_ranked_in_even_buckets(spark):
+    from trendwindows.operators.scan import range_index
+
+    rnd = random.Random(3)
+    # one window whose ids are spread over all 64-bit numbers, many with equal scores
+    rows = [(0, rnd.randrange(-(2**63), 2**63), rnd.randint(1, 2)) for _ in range(4000)]
+    df = spark.createDataFrame(rows, "g int, k long, score long")
+    sizes = [r["count"] for r in df.groupBy(range_index(df, ["k"], 16)).count().collect()]
+    assert len(sizes) == 16 and max(sizes) < len(rows) / 4
+    got = {(r.g, r.k): r.rnk for r in rank_all(df, ["g"], "score", "k", buckets=16).collect()}
+    assert got == _ranked_brute(rows)
+
+
+def test_range_search_follows_the_order_with_nulls_first(spark):
+    from trendwindows.operators.scan import range_index
 
     rnd = random.Random(3)
     rows = [(rnd.choice("abcdefgh"), rnd.randint(-1000, 1000)) for _ in range(2000)]
-    df = spark.createDataFrame(rows, "s string, v long")
-    folded = [r.i for r in df.select(scan.range_index(df, ["s", "v"], 150).alias("i"), "s", "v")
-              .orderBy("s", "v").collect()]
-    inline_limit = scan.INLINE_BOUNDS
-    try:
-        scan.INLINE_BOUNDS = 10_000
-        inline = [r.i for r in df.select(scan.range_index(df, ["s", "v"], 150).alias("i"), "s", "v")
-                  .orderBy("s", "v").collect()]
-    finally:
-        scan.INLINE_BOUNDS = inline_limit
-    assert folded == inline and folded == sorted(folded) and folded[-1] > 64
+    df = spark.createDataFrame([*rows, (None, 5)], "s string, v long")
+    found = df.select(range_index(df, ["s", "v"], 150).alias("i"), "s", "v").orderBy("s", "v").collect()
+    ranges = [r.i for r in found]
+    assert ranges == sorted(ranges) and ranges[0] == 0 and ranges[-1] > 64

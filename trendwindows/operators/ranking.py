@@ -10,9 +10,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from trendwindows.operators.scan import running_aggregate
+from trendwindows.operators.scan import range_index
 
 
 def top_n(
@@ -36,30 +35,28 @@ def top_n(
 
 
 def rank_all(df: DataFrame, groups: Sequence[str], score: str, tie: str, rank: str = "rnk",
-             bucket_width: int = 1 << 16) -> DataFrame:
+             buckets: int | None = None, ties: DataFrame | None = None) -> DataFrame:
     """Every row ranked within its group by ``score`` descending, ``tie`` ascending.
 
-    No task ever holds a whole group.  With an integer ``tie`` column, rows are
-    cut into buckets of ``bucket_width`` consecutive tie values, and a rank is
-    the sum of two bounded pieces:
+    No task holds a whole group.  The tie values are cut into ``buckets`` ordered
+    ranges (default: the shuffle partition count) at quantiles of a sample, so
+    dense and sparse ids alike fill them evenly, and a rank is the sum of two
+    bounded pieces:
 
     * the offset of the row's (score, bucket) cell: the sizes of all cells of
       the group with a higher score, or the same score and a lower bucket - a
       running sum over one small row per cell (counted with a partial
       aggregate, so a hot cell is one row per task before the shuffle);
-    * the position inside the cell - a ``row_number`` over at most
-      ``bucket_width`` distinct tie values, whatever the group's size.
+    * the position inside the cell - a ``row_number`` over the rows of one
+      score whose tie values fall into one range.
 
-    The cell partitioning of the ``row_number`` also serves the join with the
-    offsets, so the large side is shuffled once.  Other tie types use the
-    range-partitioned running count.
+    ``ties`` is a table with the tie column to sample from, for callers that have
+    one cheaper to read than ``df``.  The cell partitioning of the ``row_number``
+    also serves the join with the offsets, so the large side is shuffled once.
     """
-    tie_type = df.schema[tie].dataType
-    if not isinstance(tie_type, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-        ranked = running_aggregate(df, groups, [-F.col(score), F.col(tie)], F.lit(1), "sum", out=rank)
-        return ranked.withColumn(rank, F.col(rank).cast("int"))
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cell = [*groups, score, "_rk_b"]
-    keyed = df.withColumn("_rk_b", F.floor(F.col(tie) / bucket_width))
+    keyed = df.withColumn("_rk_b", range_index(df if ties is None else ties, [tie], buckets))
     sizes = keyed.groupBy(*cell).agg(F.count(F.lit(1)).alias("_rk_n"))
     earlier = Window.partitionBy(*groups).orderBy(F.col(score).desc(), F.col("_rk_b")).rowsBetween(
         Window.unboundedPreceding, -1

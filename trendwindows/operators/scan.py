@@ -31,9 +31,6 @@ from pyspark.sql import functions as F
 
 _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
 SAMPLE_PER_RANGE = 32
-# Up to this many range bounds the search is inlined as nested comparisons
-# (compiled with the rest of the stage); beyond, it folds over an array.
-INLINE_BOUNDS = 64
 
 
 def _sort_key(names: Sequence[str]) -> Column:
@@ -44,10 +41,11 @@ def range_index(df: DataFrame, names: Sequence[str], ranges: int, seed: int = 17
     """Expression giving each row's range (0 .. ranges-1) in the order of ``names``.
 
     The bounds are quantiles of a sample of at most ``SAMPLE_PER_RANGE`` rows
-    per range; nulls in the sort columns are not supported.
+    per range.  ``df`` is only sampled: the expression fits any table with the
+    same columns.  Rows with a null in ``names`` are not sampled and sort first.
     """
     sample = (
-        df.select(*names).orderBy(F.rand(seed)).limit(ranges * SAMPLE_PER_RANGE).collect()
+        df.select(*names).na.drop().orderBy(F.rand(seed)).limit(ranges * SAMPLE_PER_RANGE).collect()
     )
     keys = sorted(tuple(r) for r in sample)
     bounds: list[tuple] = []
@@ -55,29 +53,21 @@ def range_index(df: DataFrame, names: Sequence[str], ranges: int, seed: int = 17
         b = keys[len(keys) * i // ranges] if keys else None
         if b is not None and (not bounds or b > bounds[-1]):
             bounds.append(b)
+    if not bounds:
+        return F.lit(0)
     types = {f.name: f.dataType for f in df.select(*names).schema.fields}
-    row = _sort_key(names)
 
     def literal(b: tuple) -> Column:
         return F.struct(*[F.lit(v).cast(types[n]).alias(n) for n, v in zip(names, b)])
 
-    def search(lo: int, hi: int) -> Column:
-        # rows in ranges lo..hi; bounds[i] starts range i + 1
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(row >= literal(bounds[mid - 1]), search(mid, hi)).otherwise(search(lo, mid - 1))
+    return _search(_sort_key(names), F.array(*[literal(b) for b in bounds]), len(bounds))
 
-    if len(bounds) <= INLINE_BOUNDS:
-        return search(0, len(bounds))
-    return _array_search(row, F.array(*[literal(b) for b in bounds]), len(bounds))
 
-
-def _array_search(row: Column, bounds: Column, n: int) -> Column:
-    """The same binary search over an array of ``n`` bounds, as a fold of
+def _search(row: Column, bounds: Column, n: int) -> Column:
+    """Binary search over an array of ``n`` ordered bounds, as a fold of
     ceil(log2(n + 1)) halving steps: the expression's size does not grow with
     ``n``, however many ranges the cluster uses."""
-    steps = max(1, math.ceil(math.log2(n + 1)))
+    steps = math.ceil(math.log2(n + 1))
 
     def halve(acc: Column, _step: Column) -> Column:
         lo, hi = acc["lo"], acc["hi"]

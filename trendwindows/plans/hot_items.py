@@ -79,8 +79,9 @@ def window_top_n(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame
 
 def window_rank_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every item ranked within every sliding window, no cut."""
-    counts = item_window_counts(spark, tables_dir)
-    ranked = rank_all(counts, ["window_end_ms"], "view_count", "item_id")
+    records = behavior_records(spark, tables_dir)
+    ranked = rank_all(item_window_counts_of(records), ["window_end_ms"], "view_count", "item_id",
+                      ties=records)
     return ranked.select("window_end_ms", "item_id", "view_count", "rnk")
 
 

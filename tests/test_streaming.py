@@ -247,3 +247,20 @@ def test_upsert_replay_leaves_current_table_unchanged(spark, scratch):
                              (7_500_000, 1, 4): 1})
     merge_into(second, target, keys, bucket, 1)  # the same batch replayed after a restart
     assert _rows(current_rows(spark, target), ["window_end_ms", "item_id", "view_count"]) == after
+
+
+def test_upsert_opens_only_latest_versions_of_touched_buckets(spark, scratch):
+    from trendwindows.streaming import upsert
+
+    schema = "window_end_ms long, item_id long, view_count long"
+    target = _folder(scratch, "table")
+    bucket = F.floor(F.col("window_end_ms") / 3_600_000).cast("long")
+    for batch_id in range(5):
+        rows = [(300_000, None, batch_id), (7_500_000, 1, 4)][: 1 if batch_id else 2]
+        upsert.merge_into(spark.createDataFrame(rows, schema), target, ["window_end_ms", "item_id"],
+                          bucket, batch_id)
+    opened = upsert._read_versions(spark, target, ["bucket=0"], before=4).inputFiles()
+    assert opened and all("/bucket=0/batch_id=3/" in path for path in opened)
+    # a null item is one key, replaced by each batch
+    assert _rows(upsert.current_rows(spark, target), ["window_end_ms", "item_id", "view_count"]) == \
+        Counter({(300_000, None, 4): 1, (7_500_000, 1, 4): 1})

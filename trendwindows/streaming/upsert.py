@@ -5,22 +5,20 @@ their full current value.  Each batch is merged into a parquet table keyed by
 the job's key and partitioned by a coarse time bucket (the hour of the
 window), copy-on-write:
 
-1. the current version of each touched bucket is read (the semi-join on the
-   bucket column prunes the rest);
+1. the latest earlier version of each touched bucket is found by folder names
+   and read; no other file of the table is opened;
 2. stored rows of changed keys are replaced by the batch's rows;
-3. the merged buckets are materialised with ``checkpoint()`` - cutting the
-   lineage back to the files they were read from - and appended as a new
-   version of those buckets (``bucket=B/batch_id=N/attempt=A``).
+3. the merged buckets are appended as a new version of those buckets
+   (``bucket=B/batch_id=N/attempt=A``).
 
 Readers take the latest version of every bucket (:func:`current_rows`), so
 untouched buckets stay as they are and nothing stored is ever deleted.  A
-batch replayed after a restart writes the same rows as another attempt of the
-same batch; either attempt is the same current table.
+batch replayed after a restart merges into the versions before it and writes
+the same rows as another attempt; either attempt is the same current table.
 """
 
 from __future__ import annotations
 
-import time
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,43 +28,53 @@ from trendwindows import schemas
 from trendwindows.operators.windows import VIEW
 from trendwindows.plans import hot_items as hot_sql
 from trendwindows.plans import words as word_sql
-from trendwindows.plans.ingest import path_exists
-from trendwindows.session import ensure_context_checkpoint_dir, fresh_path
+from trendwindows.session import fresh_path
 from trendwindows.sources.tables import stream_table, table_path
 from trendwindows.streaming.runner import run_batches
+from trendwindows.streaming.versions import (
+    VERSION,
+    latest_version,
+    partition_names,
+    write_version,
+)
 from trendwindows.streaming.windowed import WORD_COUNT_COLUMNS, window_end_ms, word_counts_updating
 
 PART = "bucket"
+NULL_BUCKET = "__HIVE_DEFAULT_PARTITION__"
 
 
-VERSION = ["batch_id", "attempt"]
+def _read_versions(spark: SparkSession, target: str, buckets: Sequence[str],
+                   before: int | None = None) -> DataFrame | None:
+    """Latest versions of the bucket folders named ``buckets`` (None if none was stored yet)."""
+    found = [latest_version(spark, f"{target}/{name}", before) for name in buckets]
+    folders = [folder for folder in found if folder]
+    return spark.read.option("basePath", target).parquet(*folders) if folders else None
 
 
 def current_rows(spark: SparkSession, target: str) -> DataFrame:
     """The table at ``target`` as of now: the latest version of every bucket."""
-    stored = spark.read.parquet(target)
-    latest = stored.groupBy(PART).agg(F.max(F.struct(*VERSION)).alias("_v")).select(
-        PART, *[F.col("_v")[c].alias(c) for c in VERSION]
-    )
-    return stored.join(latest, [PART, *VERSION], "left_semi")
+    rows = _read_versions(spark, target, partition_names(spark, target, PART))
+    if rows is None:
+        raise ValueError(f"no version was ever written to {target}")
+    return rows
 
 
 def merge_into(changes: DataFrame, target: str, keys: Sequence[str], bucket: Column,
                batch_id: int) -> None:
-    """Insert or replace ``changes`` by ``keys`` in the table at ``target``."""
-    spark = changes.sparkSession
+    """Insert or replace ``changes`` by ``keys`` in the table at ``target``.
+
+    ``bucket`` is a whole number computed from the keys.  Null keys are equal to each other.
+    """
     changes = changes.withColumn(PART, bucket)
+    touched = [row[0] for row in changes.select(PART).distinct().collect()]
+    names = [f"{PART}={NULL_BUCKET if b is None else b}" for b in touched]
+    stored = _read_versions(changes.sparkSession, target, names, before=batch_id)
     merged = changes
-    if path_exists(spark, target):
-        touched = changes.select(PART).distinct()
-        stored = current_rows(spark, target).join(touched, PART, "left_semi").drop(*VERSION)
-        kept = stored.join(changes.select(PART, *keys), [PART, *keys], "left_anti")
-        merged = kept.unionByName(changes)
-    ensure_context_checkpoint_dir(spark)
-    merged = merged.checkpoint(eager=True)
-    (merged.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .withColumn("attempt", F.lit(time.time_ns()))
-        .write.mode("append").partitionBy(PART, *VERSION).parquet(target))
+    if stored is not None:
+        new = changes.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
+        replaced = [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys]
+        merged = stored.drop(*VERSION).join(new, replaced, "left_anti").unionByName(changes)
+    write_version(merged, target, batch_id, partition=PART)
 
 
 def upsert_job(stream: DataFrame, target: str, checkpoint: str, keys: Sequence[str],
@@ -81,28 +89,36 @@ def upsert_job(stream: DataFrame, target: str, checkpoint: str, keys: Sequence[s
     run_batches(stream, merge, checkpoint, mode="update")
 
 
+def window_counts_job(records: DataFrame, target: str, checkpoint: str) -> DataFrame:
+    """Keep per-item sliding-window view counts of a behaviour stream current at ``target``."""
+    counts = records.where(F.col("behavior") == VIEW).groupBy(
+        F.window(F.timestamp_seconds("ts_s"), "60 minutes", "5 minutes").alias("window"), "item_id"
+    ).agg(F.count(F.lit(1)).alias("view_count")).select(window_end_ms(), "item_id", "view_count")
+    hour = F.floor(F.col("window_end_ms") / 3_600_000).cast("long")
+    upsert_job(counts, target, checkpoint, ["window_end_ms", "item_id"], hour)
+    return current_rows(records.sparkSession, target).select("window_end_ms", "item_id", "view_count")
+
+
+def word_counts_job(lines: DataFrame, target: str, checkpoint: str) -> DataFrame:
+    """Keep word counts per 5 seconds of arrival of a line stream current at ``target``."""
+    counts = word_counts_updating(lines, F.col("arrival_time"))
+    hour = F.floor(F.unix_seconds("window_start") / 3600).cast("long")
+    upsert_job(counts, target, checkpoint, ["window_start", "word"], hour)
+    return current_rows(lines.sparkSession, target).select(*WORD_COUNT_COLUMNS)
+
+
 def window_counts_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-item sliding-window view counts kept current in a keyed table."""
     rows = stream_table(spark, table_path(tables_dir, "user_behavior"), schemas.BEHAVIOR)
-    counts = rows.where(F.col("behavior") == VIEW).groupBy(
-        F.window(F.timestamp_seconds("ts_s"), "60 minutes", "5 minutes").alias("window"), "item_id"
-    ).agg(F.count(F.lit(1)).alias("view_count")).select(window_end_ms(), "item_id", "view_count")
     base = fresh_path(spark, "upserts/window_counts")
-    target = f"{base}/table"
-    hour = F.floor(F.col("window_end_ms") / 3_600_000).cast("long")
-    upsert_job(counts, target, f"{base}/checkpoint", ["window_end_ms", "item_id"], hour)
-    return current_rows(spark, target).select("window_end_ms", "item_id", "view_count")
+    return window_counts_job(rows, f"{base}/table", f"{base}/checkpoint")
 
 
 def word_count_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Windowed word counts kept current in a table keyed by (window_start, word)."""
     lines = stream_table(spark, table_path(tables_dir, "text_lines"), schemas.TEXT_LINE)
-    counts = word_counts_updating(lines, F.col("arrival_time"))
     base = fresh_path(spark, "upserts/word_counts")
-    target = f"{base}/table"
-    hour = F.floor(F.unix_seconds("window_start") / 3600).cast("long")
-    upsert_job(counts, target, f"{base}/checkpoint", ["window_start", "word"], hour)
-    return current_rows(spark, target).select(*WORD_COUNT_COLUMNS)
+    return word_counts_job(lines, f"{base}/table", f"{base}/checkpoint")
 
 
 WINDOW_COUNTS_UPSERT_SQL = hot_sql.VIEW_WINDOW_COUNTS_SQL

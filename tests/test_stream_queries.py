@@ -11,7 +11,6 @@ from compare import differences
 from trendwindows.operators.lines import tokens_of
 from trendwindows.sources.tables import text_lines
 from trendwindows.streaming import carried_lines as cl
-from trendwindows.streaming import stateful_lines as sl
 from trendwindows.streaming import upsert as up
 from trendwindows.streaming import windowed as wd
 
@@ -23,10 +22,9 @@ CASES = {
     "top_words_stream": (wd.top_words_stream, wd.TOP_WORDS_STREAM_SQL),
     "window_word_count_stream": (wd.window_word_count_stream, wd.WINDOW_WORD_COUNT_STREAM_SQL),
     "item_view_panes_stream": (wd.item_view_panes_stream, wd.ITEM_VIEW_PANES_STREAM_SQL),
-    "line_source_stream": (cl.line_source_stream, sl.LINE_SOURCE_STREAM_SQL),
-    "line_source_stream_state_store": (sl.line_source_stream, sl.LINE_SOURCE_STREAM_SQL),
+    "line_source_stream": (cl.line_source_stream, cl.LINE_SOURCE_STREAM_SQL),
     "word_count_from_chunks_stream": (cl.word_count_from_chunks_stream,
-                                      sl.WORD_COUNT_FROM_CHUNKS_STREAM_SQL),
+                                      cl.WORD_COUNT_FROM_CHUNKS_STREAM_SQL),
     "window_counts_upsert": (up.window_counts_upsert, up.WINDOW_COUNTS_UPSERT_SQL),
     "word_count_upsert": (up.word_count_upsert, up.WORD_COUNT_UPSERT_SQL),
 }

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import time
 import uuid
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from trendwindows import schemas
@@ -14,11 +16,13 @@ from trendwindows.operators.lines import lines_from_chunks
 from trendwindows.plans.hot_items import hot_items_of
 from trendwindows.plans.words import windowed_word_counts
 from trendwindows.streaming.runner import batch_log_writer, latest_rows, run_append, run_batches
-from trendwindows.streaming.stateful_lines import completed_lines, unfinished_lines
+from trendwindows.streaming import carried_lines as cl
+from trendwindows.streaming import upsert
+from trendwindows.streaming import windowed as wd
+from trendwindows.streaming.late_rows import hot_items_with_late_rows
 from trendwindows.streaming.windowed import (
     WORD_COUNT_COLUMNS,
     hot_items_stream_of,
-    hot_items_with_late_drop,
     word_counts_updating,
 )
 
@@ -94,14 +98,46 @@ def test_late_row_dropped_from_closed_windows(spark, scratch):
         return (1, item, 1, "pv", T + secs)
 
     source = _folder(scratch, "src")
-    _write_batches(spark, source, [[pv(1, 0), pv(1, 1000)], [pv(1, 1001)], [pv(2, 10)],
+    _write_batches(spark, source, [[pv(1, 0), pv(1, 1000)], [pv(1, 1001)], [pv(2, 10), pv(3, -9000)],
                                    [pv(-1, 100_000)]], schemas.BEHAVIOR)
     out, ckpt = _folder(scratch, "out"), _folder(scratch, "ckpt")
-    query = hot_items_with_late_drop(spark, source, out, ckpt)
-    dropped = sum(op.numRowsDroppedByWatermark for p in query.recentProgress for op in p.stateOperators)
-    assert dropped == 3
-    ends = sorted(r.window_end_ms for r in spark.read.parquet(out).where("item_id = 2").collect())
-    assert ends == [(T + 60 * m) * 1000 for m in range(20, 61, 5)]
+    report = hot_items_with_late_rows(_stream(spark, source, schemas.BEHAVIOR), out, ckpt)
+    # item 2 comes too late for 3 of its windows, item 3 for all
+    counts = ["batch_id", "input_rows", "partly_late_rows", "dropped_rows"]
+    assert sorted(map(tuple, report.select(*counts).collect())) == [
+        (0, 2, 0, 0), (1, 1, 0, 0), (2, 2, 1, 1), (3, 1, 0, 0)]
+    late = spark.read.parquet(f"{out}/hot_items").where("item_id in (2, 3)").collect()
+    assert sorted((r.item_id, r.window_end_ms) for r in late) == [
+        (2, (T + 60 * m) * 1000) for m in range(20, 61, 5)]
+
+
+# Made-up lines and behaviour rows, in two deliveries.
+NOON = dt.datetime(2021, 3, 1, 12)
+LINES = [[(1, 1, NOON, "a b a"), (2, 1, NOON + dt.timedelta(seconds=3), "b")],
+         [(3, 2, NOON + dt.timedelta(seconds=4), "a c"), (4, 2, NOON + dt.timedelta(hours=3), "d")]]
+RECORDS = [MAIN_CASE[:6], [*MAIN_CASE[6:], (0, -1, None, "pv", T + 100_000)]]
+
+
+@pytest.mark.parametrize("job, batches, schema", [
+    *[(job, RECORDS, schemas.BEHAVIOR) for job in (
+        wd.hot_items_job, wd.hot_items_report_job, wd.item_window_counts_job, wd.hot_categories_job,
+        wd.item_view_panes_job, upsert.window_counts_job)],
+    *[(job, LINES, schemas.TEXT_LINE) for job in (
+        wd.top_words_job, wd.word_count_job, upsert.word_counts_job)],
+], ids=lambda value: getattr(value, "__name__", ""))
+def test_stopped_job_goes_on_without_loss_or_repeats(spark, scratch, job, batches, schema):
+    def run(folder, name):
+        return job(_stream(spark, folder, schema), f"{base}/{name}/out", f"{base}/{name}/checkpoint")
+
+    base, whole, parts, later = (_folder(scratch, kind) for kind in ("job", "whole", "parts", "later"))
+    _write_batches(spark, whole, batches, schema)
+    once = run(whole, "once")
+    want = _rows(once, once.columns)
+    _write_batches(spark, parts, batches[:1], schema)
+    run(parts, "stopped").count()
+    _write_batches(spark, later, batches[1:], schema)
+    os.rename(os.path.join(later, "batch-000.parquet"), os.path.join(parts, "batch-001.parquet"))
+    assert _rows(run(parts, "stopped"), once.columns) == want and max(want.values()) == 1
 
 
 def test_updating_word_counts_equal_batch(spark, scratch):
@@ -142,9 +178,9 @@ def test_streamed_lines_equal_batch_split(spark, scratch):
     source = _folder(scratch, "src")
     _write_batches(spark, source, [chunks[:4], chunks[4:9], chunks[9:]], schema)
     stream = _stream(spark, source, schema).withColumn("arrival_time", F.timestamp_seconds("t"))
-    out, ckpt = _folder(scratch, "out"), _folder(scratch, "ckpt")
-    run_append(completed_lines(stream), out, ckpt)
-    streamed = spark.read.parquet(out).unionByName(unfinished_lines(spark, ckpt))
+    base = _folder(scratch, "carried")
+    cl.carry_lines_job(stream, base, f"{base}/checkpoint")
+    streamed = cl.emitted_lines(spark, base).unionByName(cl.final_lines(spark, base))
     cols = ["conn_id", "line_no", "line", "arrival_time"]
     batch = spark.createDataFrame(chunks, schema).withColumn("arrival_time", F.timestamp_seconds("t"))
     assert _rows(streamed, cols) == _rows(lines_from_chunks(batch), cols)
@@ -181,8 +217,6 @@ def test_upsert_keeps_one_current_row_per_key(spark, scratch):
 
 
 def test_carried_lines_over_batches_and_restart(spark, scratch):
-    from trendwindows.streaming import carried_lines as cl
-
     # Made-up connection payloads cut at arbitrary characters; connection 7 is hot.
     texts = {1: "alpha beta\r\ngam", 2: "one\ntwo\r\r\n\nthree", 7: "x y\nz\n \n" * 5 + "end\r"}
     chunks, cid = [], 0

@@ -57,6 +57,12 @@ def status_counts(classified: DataFrame) -> DataFrame:
     return classified.agg(*[F.count_if(F.col("status") == s).alias(f"n_{s}") for s in (BLANK, VALID, INVALID)])
 
 
+INGESTED_SCHEMA = (
+    "file_name string, line_no long, user_id long, item_id long, category_id int, behavior string, "
+    "ts_s long, event_date date"
+)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -96,9 +102,12 @@ def ingest_lines(lines: DataFrame, table_path: str, quarantine_path: str) -> Dat
     typed = valid_records(classified).withColumn("event_date", utc_day(F.col("ts_s")))
     append_new_rows(typed, table_path, ["file_name", "line_no"], "event_date")
     append_new_rows(invalid_lines(classified), quarantine_path, ["file_name", "line_no"])
-    return lines.sparkSession.read.schema(typed.schema).parquet(table_path).select(
-        "file_name", "line_no", *RECORD_COLUMNS, "event_date"
-    )
+    return ingested_rows(lines.sparkSession, table_path)
+
+
+def ingested_rows(spark: SparkSession, table_path: str) -> DataFrame:
+    """The table written by :func:`ingest_lines`, which may have no rows."""
+    return spark.read.schema(INGESTED_SCHEMA).parquet(table_path)
 
 
 # ---------------------------------------------------------------- queries

@@ -1,14 +1,13 @@
 """Raw headerless behaviour CSV files as numbered lines.
 
-Stored files are read in splits by many tasks, so a file may have any size.  Lines are cut
+Files are read in splits by many tasks, so a file may have any size.  Lines are cut
 at LF only and keep a CR.  The text reader drops a byte-order mark; it is put back into
 the first line, which is not valid with it: a file that had one is longer than its lines.
-A stream of arriving files reads each as one value instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -20,47 +19,25 @@ def root_path(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(hpath).toUri().getPath().rstrip("/")
 
 
-def file_lines(content: Column) -> Column:
-    """Lines of a file's text: cut at LF, without the empty piece after a final LF."""
-    pieces = F.split(content, "\n", -1)
-    return F.when(F.element_at(pieces, -1) == "", F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
-
-
-def number_file_lines(files: DataFrame, root: str) -> DataFrame:
-    """``file_name, line_no, line`` from rows of (``file_path``, ``value``).
-
-    ``file_name`` is the file's path relative to the folder ``root``.
-    """
-    start = F.instr(F.col("file_path"), root + "/") + F.lit(len(root) + 1)
-    name = F.expr("substring(file_path, _start)").alias("file_name")
-    files = files.withColumn("_start", start)
-    exploded = files.select(name, F.posexplode(file_lines(F.col("value"))).alias("pos", "line"))
-    return exploded.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
-
-
-def read_whole_files(spark: SparkSession, path: str, stream: bool = False, **options) -> DataFrame:
-    """One row per file under ``path`` (recursively): ``file_path``, ``value``."""
+def raw_lines(spark: SparkSession, path: str, stream: bool = False, **options) -> DataFrame:
+    """Lines of the text files under ``path`` with their file's path and size, and the start of
+    the block that they were read in."""
     reader = spark.readStream if stream else spark.read
-    reader = reader.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
-    for key, value in options.items():
-        reader = reader.option(key, value)
-    return reader.load(path).select(F.col("_metadata.file_path").alias("file_path"), "value")
-
-
-def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name, line_no, line`` for every line of the text files under ``path``.
-
-    ``file_name`` is the file's path relative to ``path``; ``line_no`` is
-    1-based within the file.
-    """
-    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
-    lines = reader.text(path).select(
+    reader = reader.option("lineSep", "\n").option("recursiveFileLookup", "true").options(**options)
+    return reader.text(path).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("_metadata.file_size").alias("file_size"),
-        F.monotonically_increasing_id().alias("pos"),  # consecutive within a block
         F.col("value").alias("line"),
     )
+
+
+def number_lines(lines: DataFrame, root: str) -> DataFrame:
+    """``file_name, line_no, line`` from :func:`raw_lines` (or a micro-batch of them).
+
+    ``file_name`` is the file's path relative to the folder ``root``.
+    """
+    lines = lines.withColumn("pos", F.monotonically_increasing_id())  # consecutive within a block
     blocks = lines.groupBy("file_path", "block").agg(
         F.min("pos").alias("first"), F.count("*").alias("n"),
         F.sum(F.octet_length("line") + 1).alias("n_bytes"), F.first("file_size").alias("file_size"),
@@ -71,11 +48,19 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     blocks = blocks.select("file_path", "block", (F.col("first") - before).alias("shift"), marked.alias("marked"))
     numbered = lines.drop("file_size").join(blocks, ["file_path", "block"])
     line_no = F.col("pos") - F.col("shift") + 1
-    root = root_path(spark, path)
     inside = F.instr(F.col("file_path"), root + "/")
     name = F.when(inside > 0, F.expr("substring(file_path, _start)")).otherwise(
-        F.substring_index("file_path", "/", -1))  # ``path`` is the file itself
+        F.substring_index("file_path", "/", -1))  # ``root`` is the file itself
     mark = F.when(F.col("marked") & (line_no == 1), F.lit("\ufeff")).otherwise(F.lit(""))
     return numbered.withColumn("_start", inside + F.lit(len(root) + 1)).select(
         name.alias("file_name"), line_no.alias("line_no"), F.concat(mark, "line").alias("line"),
     )
+
+
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name, line_no, line`` for every line of the text files under ``path``.
+
+    ``file_name`` is the file's path relative to ``path``; ``line_no`` is
+    1-based within the file.
+    """
+    return number_lines(raw_lines(spark, path), root_path(spark, path))

@@ -13,53 +13,45 @@ connection's chunks as a chunk that sorts first, and writes
 * the lines whose LF has arrived, and
 * the new tails (connections without new chunks carry theirs forward),
 
-both as a new attempt of that batch (``batch_id=N/attempt=A``).  Readers take
-the latest attempt of every batch, so a batch replayed after a restart
-replaces nothing and double-counts nothing, and no stored file is deleted.
-The stream's own checkpoint records which chunks each batch took.
+both as a new version of that batch (:mod:`trendwindows.streaming.versions`).
+A batch finds the tails before it by folder names and opens no other file, and
+one replayed after a restart replaces nothing and double-counts nothing.  The
+stream's own checkpoint records which chunks each batch took.
 """
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendwindows import schemas
 from trendwindows.functions.csvfields import strip_one_cr
 from trendwindows.operators.lines import line_parts
-from trendwindows.plans.ingest import path_exists
+from trendwindows.plans import words as word_sql
 from trendwindows.plans.words import windowed_word_counts
+from trendwindows.session import fresh_path
+from trendwindows.sources.tables import stream_table, table_path
 from trendwindows.streaming.runner import run_batches
+from trendwindows.streaming.versions import all_batches, latest_version, write_version
 
 # Chunk id given to a carried line: it sorts before every chunk of the batch.
 CARRIED_CHUNK_ID = -(2**63)
 TAIL_SCHEMA = "conn_id long, tail string, next_line long, tail_arrival timestamp"
 LINE_SCHEMA = "conn_id long, line_no long, line string, arrival_time timestamp"
 COUNT_SCHEMA = "window_start timestamp, window_end timestamp, word string, cnt long"
-ATTEMPT = ["batch_id", "attempt"]
 
 
-def committed(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Rows of the latest attempt of every batch written under ``path`` (none if no batch had rows)."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], f"{schema}, batch_id long, attempt long")
-    stored = spark.read.schema(f"{schema}, batch_id long, attempt long").parquet(path)
-    latest = stored.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return stored.join(latest, ATTEMPT, "left_semi")
+def chunk_stream(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    return stream_table(spark, table_path(tables_dir, "text_chunks"), schemas.TEXT_CHUNK, **options)
 
 
 def previous_tails(spark: SparkSession, path: str, batch_id: int | None = None) -> DataFrame:
     """Tails left by the last batch before ``batch_id``, or by the last batch of
     all when it is None (none before the first batch)."""
-    if not path_exists(spark, path):
+    last = latest_version(spark, path, before=batch_id)
+    if last is None:
         return spark.createDataFrame([], TAIL_SCHEMA)
-    earlier = committed(spark, path, TAIL_SCHEMA)
-    if batch_id is not None:
-        earlier = earlier.where(F.col("batch_id") < batch_id)
-    last = earlier.agg(F.max("batch_id").alias("batch_id"))
-    return earlier.join(last, "batch_id", "left_semi").select("conn_id", "tail", "next_line",
-                                                             "tail_arrival")
+    return spark.read.schema(TAIL_SCHEMA).parquet(last)
 
 
 def split_with_tails(chunks: DataFrame, tails: DataFrame) -> DataFrame:
@@ -90,20 +82,16 @@ def carry_lines_job(chunks: DataFrame, base: str, checkpoint: str, count_words:
     spark = chunks.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        attempt = time.time_ns()
         parts = split_with_tails(batch, previous_tails(spark, f"{base}/tails", batch_id)).persist()
-        stamp = [F.lit(batch_id).cast("long").alias("batch_id"), F.lit(attempt).alias("attempt")]
         lines = completed(parts)
-        lines.select("*", *stamp).write.mode("append").partitionBy(*ATTEMPT).parquet(f"{base}/lines")
+        write_version(lines, f"{base}/lines", batch_id)
         if count_words:
-            counts = windowed_word_counts(lines)
-            counts.select("*", *stamp).write.mode("append").partitionBy(*ATTEMPT).parquet(
-                f"{base}/counts")
+            write_version(windowed_word_counts(lines), f"{base}/counts", batch_id)
         tails = parts.where(~F.col("ended")).select(
             "conn_id", F.col("text").alias("tail"), F.col("line_no").alias("next_line"),
             F.col("arrival_time").alias("tail_arrival"),
         )
-        tails.select("*", *stamp).write.mode("append").partitionBy(*ATTEMPT).parquet(f"{base}/tails")
+        write_version(tails, f"{base}/tails", batch_id)
         parts.unpersist()
 
     run_batches(chunks, process, checkpoint, mode="append")
@@ -120,12 +108,12 @@ def final_lines(spark: SparkSession, base: str) -> DataFrame:
 
 def emitted_lines(spark: SparkSession, base: str) -> DataFrame:
     """Every line emitted so far, once: conn_id, line_no, line, arrival_time."""
-    return committed(spark, f"{base}/lines", LINE_SCHEMA).select("conn_id", "line_no", "line", "arrival_time")
+    return all_batches(spark, f"{base}/lines", LINE_SCHEMA).drop("batch_id")
 
 
 def current_word_counts(spark: SparkSession, base: str, with_final_lines: bool) -> DataFrame:
     """Word counts so far: the sum of every batch's counts, plus the final lines' when asked."""
-    counts = committed(spark, f"{base}/counts", COUNT_SCHEMA).select("window_start", "window_end", "word", "cnt")
+    counts = all_batches(spark, f"{base}/counts", COUNT_SCHEMA).drop("batch_id")
     if with_final_lines:
         counts = counts.unionByName(windowed_word_counts(final_lines(spark, base)))
     return counts.groupBy("window_start", "word").agg(
@@ -135,9 +123,6 @@ def current_word_counts(spark: SparkSession, base: str, with_final_lines: bool)
 
 def line_source_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines from raw chunks as a continuous job, final lines flushed at the end of input."""
-    from trendwindows.session import fresh_path
-    from trendwindows.streaming.stateful_lines import chunk_stream
-
     base = fresh_path(spark, "streams/carried_lines")
     carry_lines_job(chunk_stream(spark, tables_dir), base, f"{base}/checkpoint")
     return emitted_lines(spark, base).unionByName(final_lines(spark, base))
@@ -145,9 +130,10 @@ def line_source_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def word_count_from_chunks_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The live word count on raw connection chunks; counts grow with every micro-batch."""
-    from trendwindows.session import fresh_path
-    from trendwindows.streaming.stateful_lines import chunk_stream
-
     base = fresh_path(spark, "streams/carried_word_counts")
     carry_lines_job(chunk_stream(spark, tables_dir), base, f"{base}/checkpoint", count_words=True)
     return current_word_counts(spark, base, with_final_lines=True)
+
+
+LINE_SOURCE_STREAM_SQL = word_sql.LINE_SOURCE_SQL
+WORD_COUNT_FROM_CHUNKS_STREAM_SQL = word_sql.WORD_COUNT_FROM_CHUNKS_SQL

@@ -12,8 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendwindows.plans.ingest import ingest_lines
-from trendwindows.sources.csvfiles import number_file_lines, read_whole_files, root_path
+from trendwindows.plans.ingest import ingest_lines, ingested_rows
+from trendwindows.sources.csvfiles import number_lines, raw_lines, root_path
 from trendwindows.streaming.runner import run_batches
 
 
@@ -22,11 +22,11 @@ def ingest_files_stream(spark: SparkSession, source_dir: str, table_path: str,
                         files_per_batch: int | None = None) -> DataFrame:
     """Ingest all files under ``source_dir`` that are not yet ingested; returns the table."""
     options = {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {}
-    files = read_whole_files(spark, source_dir, stream=True, **options)
+    lines = raw_lines(spark, source_dir, stream=True, **options)
     root = root_path(spark, source_dir)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        ingest_lines(number_file_lines(batch, root), table_path, quarantine_path)
+        ingest_lines(number_lines(batch, root), table_path, quarantine_path)
 
-    run_batches(files, load, checkpoint, mode="append")
-    return spark.read.parquet(table_path)
+    run_batches(lines, load, checkpoint, mode="append")
+    return ingested_rows(spark, table_path)

@@ -30,13 +30,17 @@ def job_paths(spark: SparkSession, name: str) -> tuple[str, str]:
     return f"{base}/out", f"{base}/checkpoint"
 
 
-def run_append(stream: DataFrame, out: str, checkpoint: str, fmt: str = "parquet") -> None:
-    """Run an append-mode job until the available input is consumed."""
+def run_append(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """Run an append-mode job until the available input is consumed.
+
+    Returns all rows written to ``out`` so far, by earlier runs on the checkpoint too.
+    """
     query = (
-        stream.writeStream.format(fmt).outputMode("append")
+        stream.writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(out)
     )
     query.awaitTermination()
+    return stream.sparkSession.read.schema(stream.schema).parquet(out)
 
 
 def run_batches(stream: DataFrame, write_batch, checkpoint: str, mode: str = "update"):

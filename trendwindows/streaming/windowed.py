@@ -28,6 +28,7 @@ from trendwindows.operators.windows import VIEW
 from trendwindows.plans import hot_items as hot_sql
 from trendwindows.plans import words as word_sql
 from trendwindows.sources.tables import stream_table, table_path
+from trendwindows.sources.textfiles import text_file_lines
 from trendwindows.streaming.runner import (
     batch_log_writer,
     job_paths,
@@ -35,7 +36,7 @@ from trendwindows.streaming.runner import (
     run_append,
     run_batches,
 )
-
+from trendwindows.streaming.versions import all_batches, write_version
 
 
 def behavior_stream(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
@@ -111,22 +112,23 @@ def hot_items_stream_of(records: DataFrame, n: int = 3, delay: str = "0 seconds"
     return top.select(window_end_ms(), "item_id", "view_count", "rnk")
 
 
-# ---------------------------------------------------------------- queries
+# ---------------------------------------------------------------- jobs
+# Each job runs until the available input is consumed, writes to ``out`` and keeps its progress
+# under ``checkpoint``; run again with the same two folders, it goes on where it stopped.  It
+# returns the result of all its runs so far.
 
 
-def hot_items_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hot items as a continuous job; each window emitted once when closed."""
-    out, ckpt = job_paths(spark, "hot_items")
-    run_append(hot_items_stream_of(behavior_stream(spark, tables_dir)), out, ckpt)
-    return spark.read.parquet(out)
+def hot_items_job(records: DataFrame, out: str, checkpoint: str, n: int = 3,
+                  delay: str = "0 seconds") -> DataFrame:
+    """Most viewed items per sliding hour, each window written once, when it closes."""
+    return run_append(hot_items_stream_of(records, n, delay), out, checkpoint)
 
 
-def hot_items_report_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Leaderboard reports from the continuous job, written as text and as a table."""
-    counts = closed_window_counts(behavior_stream(spark, tables_dir), "item_id")
+def hot_items_report_job(records: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """Leaderboard reports, written as a table (``out``/table) and as text (``out``/text)."""
     # The report is rendered from each window's sorted list as it is emitted,
     # so no further aggregation (and state) is needed after the ranking.
-    top = stream_top_lists(counts, "item_id", "view_count", 3)
+    top = stream_top_lists(closed_window_counts(records, "item_id"), "item_id", "view_count", 3)
     ranked = F.transform(
         "top",
         lambda e, i: F.struct((i + 1).alias("rnk"), e["key"].alias("item_id"),
@@ -135,48 +137,43 @@ def hot_items_report_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     reports = top.select(window_end_ms(), ranked.alias("ranked")).select(
         "window_end_ms", leaderboard_report(F.col("window_end_ms"), F.col("ranked")).alias("report")
     )
-    out, ckpt = job_paths(spark, "hot_items_report")
 
-    def write(df: DataFrame, batch_id: int) -> None:
-        df.persist()
-        df.write.mode("overwrite").parquet(f"{out}/table/batch_id={batch_id}")
-        df.select("report").write.mode("overwrite").text(f"{out}/text/batch_id={batch_id}")
-        df.unpersist()
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        write_version(batch, f"{out}/table", batch_id)
+        write_version(batch.select("report"), f"{out}/text", batch_id, fmt="text")
+        batch.unpersist()
 
-    run_batches(reports, write, ckpt, mode="append")
-    return spark.read.parquet(f"{out}/table").select("window_end_ms", "report")
+    run_batches(reports, write, checkpoint, mode="append")
+    stored = all_batches(records.sparkSession, f"{out}/table", "window_end_ms long, report string")
+    return stored.select("window_end_ms", "report")
 
 
-def item_window_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-item sliding-window view counts, each window emitted once when closed."""
-    counts = closed_window_counts(behavior_stream(spark, tables_dir), "item_id")
-    out, ckpt = job_paths(spark, "item_window_counts")
-    run_append(counts.select(window_end_ms(), "item_id", "view_count"), out, ckpt)
-    return spark.read.parquet(out)
+def item_window_counts_job(records: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """View counts of every item per sliding hour, each window written once, when it closes."""
+    counts = closed_window_counts(records, "item_id")
+    return run_append(counts.select(window_end_ms(), "item_id", "view_count"), out, checkpoint)
 
 
-def hot_categories_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top 3 categories per sliding hour window, each window emitted once."""
+def hot_categories_job(records: DataFrame, out: str, checkpoint: str, n: int = 3) -> DataFrame:
+    """Most viewed categories per sliding hour, each window written once, when it closes."""
     # rows without a category count 0 and so drop out later; a filter here would move below
     # the watermark and keep their times from it
     counted = (F.col("behavior") == VIEW) & F.col("category_id").isNotNull()
-    counts = closed_window_counts(behavior_stream(spark, tables_dir), "category_id", counted=counted)
-    top = stream_top_n(counts, "category_id", "view_count", 3)
-    out, ckpt = job_paths(spark, "hot_categories")
-    run_append(top.select(window_end_ms(), "rnk", "category_id", "view_count"), out, ckpt)
-    return spark.read.parquet(out)
+    counts = closed_window_counts(records, "category_id", counted=counted)
+    top = stream_top_n(counts, "category_id", "view_count", n)
+    return run_append(top.select(window_end_ms(), "rnk", "category_id", "view_count"), out, checkpoint)
 
 
-def top_words_stream(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    """Ten most frequent words per hour of arrival, each hour emitted once closed."""
-    lines = text_stream(spark, tables_dir).withWatermark("arrival_time", "0 seconds")
-    toks = tokens_of(lines.select("arrival_time", "line"), ["arrival_time"])
+def top_words_job(lines: DataFrame, out: str, checkpoint: str, n: int = 10) -> DataFrame:
+    """Most frequent words per hour of arrival, each hour written once, when it closes."""
+    timed = lines.withWatermark("arrival_time", "0 seconds")
+    toks = tokens_of(timed.select("arrival_time", "line"), ["arrival_time"])
     counts = toks.groupBy(F.window("arrival_time", "1 hour").alias("window"),
                           F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("cnt"))
     top = stream_top_n(counts, "word", "cnt", n)
-    out, ckpt = job_paths(spark, "top_words")
-    run_append(top.select(F.col("window.start").alias("window_start"), "rnk", "word", "cnt"), out, ckpt)
-    return spark.read.parquet(out)
+    return run_append(top.select(F.col("window.start").alias("window_start"), "rnk", "word", "cnt"),
+                      out, checkpoint)
 
 
 def word_counts_updating(lines: DataFrame, time_col: Column, size: str = "5 seconds") -> DataFrame:
@@ -194,12 +191,68 @@ def word_counts_updating(lines: DataFrame, time_col: Column, size: str = "5 seco
 WORD_COUNT_COLUMNS = ["window_start", "window_end", "word", "cnt"]
 
 
+def word_count_job(lines: DataFrame, out: str, checkpoint: str, time_col: Column | None = None,
+                   size: str = "5 seconds") -> DataFrame:
+    """Word counts per window of arrival (or of ``time_col``), updated with every micro-batch."""
+    counts = word_counts_updating(lines, F.col("arrival_time") if time_col is None else time_col, size)
+    run_batches(counts, batch_log_writer(out), checkpoint)
+    return latest_rows(lines.sparkSession, out, ["window_start", "word"], WORD_COUNT_COLUMNS)
+
+
+def item_view_panes_job(records: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """View counts of every item per 5 minutes, updated with every micro-batch."""
+    counts = records.where(F.col("behavior") == VIEW).groupBy(
+        F.window(F.timestamp_seconds("ts_s"), "5 minutes").alias("window"), "item_id"
+    ).agg(F.count(F.lit(1)).alias("view_count")).select(
+        window_end_ms().alias("pane_end_ms"), "item_id", "view_count"
+    )
+    run_batches(counts, batch_log_writer(out), checkpoint)
+    return latest_rows(records.sparkSession, out, ["pane_end_ms", "item_id"],
+                       ["pane_end_ms", "item_id", "view_count"])
+
+
+def word_count_text_files_stream(spark: SparkSession, path: str, out: str, checkpoint: str,
+                                 files_per_batch: int | None = None) -> DataFrame:
+    """The live word count over text files arriving under ``path``.
+
+    Each file is read once, in the micro-batch that finds it; a line arrives at
+    its file's write time.  Returns the current counts.
+    """
+    options = {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {}
+    return word_count_job(text_file_lines(spark, path, stream=True, **options), out, checkpoint)
+
+
+# ---------------------------------------------------------------- jobs over the stored tables
+
+
+def hot_items_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hot items as a continuous job; each window emitted once when closed."""
+    return hot_items_job(behavior_stream(spark, tables_dir), *job_paths(spark, "hot_items"))
+
+
+def hot_items_report_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leaderboard reports from the continuous job, written as text and as a table."""
+    return hot_items_report_job(behavior_stream(spark, tables_dir), *job_paths(spark, "hot_items_report"))
+
+
+def item_window_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-item sliding-window view counts, each window emitted once when closed."""
+    return item_window_counts_job(behavior_stream(spark, tables_dir), *job_paths(spark, "item_window_counts"))
+
+
+def hot_categories_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 3 categories per sliding hour window, each window emitted once."""
+    return hot_categories_job(behavior_stream(spark, tables_dir), *job_paths(spark, "hot_categories"))
+
+
+def top_words_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten most frequent words per hour of arrival, each hour emitted once closed."""
+    return top_words_job(text_stream(spark, tables_dir), *job_paths(spark, "top_words"))
+
+
 def window_word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Windowed word count as a continuous job with counts updated each batch."""
-    counts = word_counts_updating(text_stream(spark, tables_dir), F.col("arrival_time"))
-    out, ckpt = job_paths(spark, "window_word_count")
-    run_batches(counts, batch_log_writer(out), ckpt)
-    return latest_rows(spark, out, ["window_start", "word"], WORD_COUNT_COLUMNS)
+    return word_count_job(text_stream(spark, tables_dir), *job_paths(spark, "window_word_count"))
 
 
 def processing_time_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,40 +262,13 @@ def processing_time_word_count(spark: SparkSession, tables_dir: str) -> DataFram
     from the data, so results differ from run to run; totals match the
     number of tokens.
     """
-    counts = word_counts_updating(text_stream(spark, tables_dir), F.current_timestamp())
-    out, ckpt = job_paths(spark, "processing_time_word_count")
-    run_batches(counts, batch_log_writer(out), ckpt)
-    return latest_rows(spark, out, ["window_start", "word"], WORD_COUNT_COLUMNS)
-
-
-def word_count_text_files_stream(spark: SparkSession, path: str, out: str, checkpoint: str,
-                                 files_per_batch: int | None = None) -> DataFrame:
-    """The live word count over text files arriving under ``path``.
-
-    Each file is read once, in the micro-batch that finds it; counts per
-    5-second window of arrival (the file's write time) are updated in every
-    batch and logged under ``out``.  Returns the current counts.
-    """
-    from trendwindows.sources.textfiles import text_file_lines
-
-    options = {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {}
-    lines = text_file_lines(spark, path, stream=True, **options)
-    run_batches(word_counts_updating(lines, F.col("arrival_time")), batch_log_writer(out), checkpoint)
-    return latest_rows(spark, out, ["window_start", "word"], WORD_COUNT_COLUMNS)
+    out, checkpoint = job_paths(spark, "processing_time_word_count")
+    return word_count_job(text_stream(spark, tables_dir), out, checkpoint, time_col=F.current_timestamp())
 
 
 def item_view_panes_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-item 5-minute view counts, updated as rows arrive."""
-    rows = behavior_stream(spark, tables_dir).where(F.col("behavior") == VIEW)
-    counts = rows.groupBy(
-        F.window(F.timestamp_seconds("ts_s"), "5 minutes").alias("window"), "item_id"
-    ).agg(F.count(F.lit(1)).alias("view_count")).select(
-        window_end_ms().alias("pane_end_ms"), "item_id", "view_count"
-    )
-    out, ckpt = job_paths(spark, "item_view_panes")
-    run_batches(counts, batch_log_writer(out), ckpt)
-    return latest_rows(spark, out, ["pane_end_ms", "item_id"], ["pane_end_ms", "item_id", "view_count"])
-
+    return item_view_panes_job(behavior_stream(spark, tables_dir), *job_paths(spark, "item_view_panes"))
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -271,34 +297,3 @@ TOP_WORDS_STREAM_SQL = (
 # Updating jobs end with the batch result.
 WINDOW_WORD_COUNT_STREAM_SQL = word_sql.WINDOW_WORD_COUNT_SQL
 ITEM_VIEW_PANES_STREAM_SQL = hot_sql.ITEM_VIEW_PANES_SQL
-
-
-# ---------------------------------------------------------------- late data
-
-
-def hot_items_with_late_drop(spark: SparkSession, source_dir: str, out: str, checkpoint: str,
-                             delay: str = "0 seconds", files_per_batch: int = 1):
-    """Run the hot-items job over arriving parquet files with watermark ``delay``.
-
-    Rows whose windows were already closed by the watermark are dropped.
-    Returns the finished query, whose progress reports the drops per batch.
-    """
-    stream = (spark.readStream.schema(schemas.BEHAVIOR)
-              .option("maxFilesPerTrigger", str(files_per_batch)).parquet(source_dir))
-    query = (
-        hot_items_stream_of(stream, delay=delay).writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(out)
-    )
-    query.awaitTermination()
-    return query
-
-
-def late_drop_report(spark: SparkSession, query) -> DataFrame:
-    """Per micro-batch: input rows, rows dropped as late, watermark after the batch."""
-    rows = []
-    for p in query.recentProgress:
-        dropped = sum(op.numRowsDroppedByWatermark for op in p.stateOperators)
-        rows.append((p.batchId, p.numInputRows, dropped, p.eventTime.get("watermark")))
-    return spark.createDataFrame(
-        rows, "batch_id long, input_rows long, dropped_rows long, watermark string"
-    )

@@ -119,7 +119,8 @@ def sketched(docs: DataFrame, key: str, text: str, width: int) -> DataFrame:
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets have at least ``percent`` % of their union
-    in common.  ``texts`` has a row (id, text) for each id."""
+    in common.  ``texts`` has a row (id, text) for each id; ``pairs`` is a stored table, whose
+    size Spark knows when it plans the joins."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,6 +143,8 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, width: int, percent: int)
                 ).filter(pa.array(np.concatenate(similar)))
 
     kind = texts.schema["id"].dataType.simpleString()
+    paired = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
+    texts = texts.join(paired, "id", "left_semi")  # so that no other text is moved
     with_a = pairs.join(texts.withColumnsRenamed({"id": "a", "text": "text_a"}), "a")
     with_both = with_a.join(texts.withColumnsRenamed({"id": "b", "text": "text_b"}), "b")
     return with_both.select("a", "b", "text_a", "text_b").mapInArrow(verify, f"a {kind}, b {kind}")
@@ -225,7 +228,7 @@ def missing_links(
         F.sum("n").alias("size"), F.max(F.struct("n", "label")).alias("most"), F.count("*").alias("parts")
     ).where("parts > 1")
     chosen = stored(member.join(mixed, "bucket"), "buckets")
-    needed = chosen.select("id").distinct()
+    needed = stored(chosen.select("id").distinct(), "members")
     sets = set_bytes(texts.join(needed, "id", "left_semi"), width).dropDuplicates(["id"])
     known = nodes.select("id", "sketch", "bands").join(sets, "id")
     rows, columns = F.ceil((F.col("size") - F.col("most.n")) / BLOCK), F.ceil(F.col("size") / BLOCK)
@@ -263,7 +266,7 @@ def near_duplicates(
 
     texts = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     first = buckets.where("first < id").groupBy("id").agg(F.min("first").alias("b")).withColumnRenamed("id", "a")
-    links = stored(similar_pairs(first, texts, width, percent), "links")
+    links = stored(similar_pairs(stored(first, "pairs"), texts, width, percent), "links")
     labels = connected_components(links).withColumnsRenamed({"node": "id", "component": "label"})
     more = missing_links(buckets.select("bucket", "id"), nodes, labels, texts, width, percent)
     components = connected_components(links.union(stored(more, "links")))

@@ -14,9 +14,13 @@ from compare import differences
 from trendwindows.plans import behavior_stats as bs
 from trendwindows.plans import hot_items as hi
 from trendwindows.plans import ingest as ing
+from trendwindows.plans import visits as vi
 from trendwindows.plans import words as w
 
 CASES = {
+    "user_sessions": (vi.user_sessions, vi.USER_SESSIONS_SQL),
+    "item_conversion": (vi.item_conversion, vi.ITEM_CONVERSION_SQL),
+    "rising_items": (vi.rising_items, vi.RISING_ITEMS_SQL),
     "hot_items": (hi.hot_items, hi.HOT_ITEMS_SQL),
     "hot_items_report": (hi.hot_items_report, hi.HOT_ITEMS_REPORT_SQL),
     "item_window_counts": (hi.item_window_counts, hi.VIEW_WINDOW_COUNTS_SQL),

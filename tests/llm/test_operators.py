@@ -214,7 +214,14 @@ def test_url_rules_and_terms(spark):
         "http://notexample.org/es/1": ("notexample.org", "/es/1", "org/", "allow"),
         "http://a.net": ("a.net", "", None, "allow"),
         "http://free-casino.net/": ("free-casino.net", "/", None, "block"),
-        "http://casinos.net/free": ("casinos.net", "/free", None, "allow"),
+        "http://casinova.net/free": ("casinova.net", "/free", None, "allow"),
+        "http://casinos.net/free": ("casinos.net", "/free", None, "block"),
+        "http://a.net/x?q=free%20bets": ("a.net", "/x", None, "block"),
+        "http://a.net/#PORN": ("a.net", "/", None, "block"),
+        "http://ad-trackers.net/": ("ad-trackers.net", "/", None, "block"),
+        "http://adult-films.net/": ("adult-films.net", "/", None, "block"),
+        "http://a.net/rooms?adults=2": ("a.net", "/rooms", None, "allow"),
+        "http://a.net/loans/loan": ("a.net", "/loans/loan", None, "allow"),
         "http://my.porn.net#x": ("my.porn.net", "", None, "block"),
         "no url": ("", "", None, "allow"),
         None: ("", "", None, "allow"),

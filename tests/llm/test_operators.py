@@ -116,6 +116,19 @@ def test_near_duplicates_equal_all_pairs(docs):
         assert sorted(map(tuple, near_dedup.near_duplicates(docs, width=width).collect())) == want
 
 
+def test_links_with_unlucky_sketches_are_found():
+    """Sets with 80 % in common whose sketches agree in 80 of 128 coordinates only."""
+    sketches = np.zeros((2, near_dedup.BINS), np.uint8)
+    sketches[1, 80:] = 1
+    sets = [np.arange(90, dtype=np.uint32), np.arange(10, 100, dtype=np.uint32)]
+    cell = pa.table({
+        "id": [1, 2], "label": [1, 2], "left": [True, False], "bands": [[7, 8], [7, 9]],
+        "sketch": [s.tobytes() for s in sketches], "shingles": [s.tobytes() for s in sets],
+    })
+    assert near_dedup.joining_links(cell, 7, 80) == [(1, 2)]
+    assert near_dedup.joining_links(cell, 7, 81) == []
+
+
 def test_removed_passages_equal_brute_force(docs):
     got = {r.doc_id: r.passages for r in passage_dedup.remove_repeats(docs).collect()}
     seen = set()

@@ -14,7 +14,10 @@
    shares.  Only links that join two parts leave a task, never more than it has members.
 
 Links are confirmed on the full sets.  With 32 bands of 4 coordinates, a pair at the
-threshold of 0.8 misses all buckets with a probability of 5e-8.
+threshold of 0.8 misses all buckets with a probability of 4.7e-8.  Sketches rule it out
+if they agree in less than the threshold minus ``DEVIATIONS`` standard deviations, with a
+probability of 2.7e-8.  So at most 7.5e-8 of such pairs are missed in all, and fewer of
+more similar ones.
 """
 
 from __future__ import annotations
@@ -34,6 +37,7 @@ from trendwindows.llm.textbytes import Texts, combine, mix, text_slices, words_o
 BINS = 128
 BAND = 4
 BLOCK = 1000  # members of a bucket that a task compares with as many others
+DEVIATIONS = 6  # by which the sketches of a linked pair may fall short of the threshold
 
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -175,7 +179,7 @@ def joining_links(cell: pa.Table, bucket: int, percent: int) -> list[tuple]:
     left, right = cell.filter(cell["left"]), cell.filter(pc.invert(cell["left"]))
     if not len(left) or not len(right):
         return []
-    least = percent / 100 - 4 * (percent / 100 * (1 - percent / 100) / BINS) ** 0.5
+    least = percent / 100 - DEVIATIONS * (percent / 100 * (1 - percent / 100) / BINS) ** 0.5
     root: dict = {}
 
     def part(label):

@@ -261,6 +261,12 @@ def test_fingerprints_estimate_generalised_jaccard(docs):
     assert {r.doc_id: r.edited_sha256 for r in rows} == {k: hashlib.sha256(t.encode()).hexdigest() for k, t in want.items()}
 
 
+def test_long_unrelated_texts_have_different_fingerprints():
+    texts = [" ".join(f"{name}{i}" for i in range(400_000)) for name in "ab"]
+    a, b = fingerprints.signatures(pa.array(texts))
+    assert not (a == b).any()
+
+
 def test_language_model_separates_held_out_documents(spark, data_root):
     tables = f"{data_root}/sf0.01"
     docs, labels = queries.documents(spark, tables), queries.labels(spark, tables)

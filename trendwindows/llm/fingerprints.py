@@ -2,10 +2,11 @@
 
 A text is a set of weighted terms: its pairs of neighbouring words, each with the
 number of times it occurs.  For every term and sample, two gamma variates and a uniform
-one, which depend on the term only, turn the weight into a key; the least key over all
-terms is the sample (Ioffe, 2010).  Two texts agree in a sample with a probability equal
-to their generalised Jaccard similarity, sum of minima over sum of maxima of the
-weights.  A fingerprint writes 16 bits of each sample in hexadecimal.
+one, which depend on the term only, turn the weight into a step and a key; the term with
+the least key and its step are the sample (Ioffe, 2010).  Two texts agree in a sample with
+a probability equal to their generalised Jaccard similarity, sum of minima over sum of
+maxima of the weights.  A fingerprint writes 16 bits of each sample's hash in hexadecimal,
+so different samples look equal once in 65,536 times, however long the texts are.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,32 +24,25 @@ from trendwindows.operators.scan import range_index
 from trendwindows.llm.textbytes import combine, mix, text_slices, words_of
 
 SAMPLES = 64
-_POOL = 1 << 20
-_CHUNK = 2048
-
-
-class Variates(NamedTuple):
-    """Variates by position in a pool; a term reads ``SAMPLES`` of them from its own start."""
-
-    r: np.ndarray
-    beta: np.ndarray
-    log_c: np.ndarray
-    single: np.ndarray  # the keys of a term that occurs once
+_CHUNK = 512
+_LEVELS = 1 << 16
+_SEEDS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64))
 
 
 @lru_cache(maxsize=1)
-def variates() -> Variates:
-    rng = np.random.default_rng(20_100)
-    n = _POOL + SAMPLES
-    r, c = rng.gamma(2, 1, n).astype(np.float32), rng.gamma(2, 1, n)
-    beta = rng.random(n, dtype=np.float32)
-    log_c = np.log(c).astype(np.float32)
-    return Variates(r, beta, log_c, _keys(np.zeros(n, np.float32), r, beta, log_c))
+def gamma_levels() -> np.ndarray:
+    """Quantiles of the gamma distribution of shape 2 in the middle of ``_LEVELS`` equal parts."""
+    x = np.geomspace(1e-4, 40, 1 << 18)
+    return np.interp((np.arange(_LEVELS) + 0.5) / _LEVELS, -np.expm1(-x) - x * np.exp(-x), x).astype(np.float32)
 
 
-def _keys(log_weight: np.ndarray, r: np.ndarray, beta: np.ndarray, log_c: np.ndarray) -> np.ndarray:
-    steps = np.floor(log_weight / r + beta)
-    return log_c - r * (steps - beta) - r
+def variates(term: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Gamma variate r, uniform beta and logarithm of gamma variate c of each term and sample."""
+    draws = mix(mix(term)[:, None] + _SEEDS).view(np.uint16).reshape(len(term), SAMPLES, 4)
+    part = np.float32(1 / _LEVELS)
+    # the sum of two exponential variates has shape 2
+    c = -np.log((draws[..., 0] + np.float32(0.5)) * part * ((draws[..., 1] + np.float32(0.5)) * part))
+    return gamma_levels()[draws[..., 2]], draws[..., 3] * part, np.log(c)
 
 
 def weighted_terms(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -72,26 +65,30 @@ def weighted_terms(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarra
 
 def signatures(texts: pa.Array) -> np.ndarray:
     """A row of ``SAMPLES`` 16-bit samples for each text; zeros for one without words."""
-    pool, span = variates(), np.arange(SAMPLES)
     found = [np.zeros((0, SAMPLES), np.uint16)]
     for n, doc, term, count in weighted_terms(texts):
         least = np.full((n, SAMPLES), np.inf, np.float32)
-        start = (mix(term) & np.uint64(_POOL - 1)).astype(np.int64)
+        sample = np.zeros((n, SAMPLES), np.uint64)
         log_count = np.log(count).astype(np.float32)
         for lo in range(0, len(doc), _CHUNK):
-            part = slice(lo, lo + _CHUNK)
-            at = start[part, None] + span
-            keys = pool.single[at]
-            often = np.flatnonzero(count[part] > 1)
-            if len(often):
-                at = at[often]
-                keys[often] = _keys(log_count[part][often, None], pool.r[at], pool.beta[at], pool.log_c[at])
-            here = doc[part]
+            here, terms, weight = (x[lo : lo + _CHUNK] for x in (doc, term, log_count))
+            r, beta, log_c = variates(terms)
+            steps = np.zeros(r.shape, np.float32)
+            often = np.flatnonzero(weight)
+            steps[often] = np.floor(weight[often, None] / r[often] + beta[often])
+            keys = log_c - r * (steps - beta + 1)
             first = np.flatnonzero(np.r_[True, here[1:] != here[:-1]])
+            lowest = np.minimum.reduceat(keys, first, axis=0)
+            text = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(here)]))
+            # backwards, so that of equal keys the smallest term, which comes first, stays
+            row, column = (x[::-1] for x in np.nonzero(keys == lowest[text]))
+            won = np.empty(lowest.shape, np.uint64)
+            won[text[row], column] = combine(terms[row], steps[row, column].astype(np.uint64))
             rows = here[first]
-            least[rows] = np.minimum(least[rows], np.minimum.reduceat(keys, first, axis=0))
-        bits = mix(least.view(np.uint32).astype(np.uint64))
-        found.append(np.where(np.isinf(least), 0, bits >> np.uint64(48)).astype(np.uint16))
+            better = lowest < least[rows]
+            least[rows] = np.where(better, lowest, least[rows])
+            sample[rows] = np.where(better, won, sample[rows])
+        found.append(np.where(np.isinf(least), 0, mix(sample) >> np.uint64(48)).astype(np.uint16))
     return np.concatenate(found)
 
 

@@ -276,6 +276,19 @@ def test_language_model_separates_held_out_documents(spark, data_root):
     assert sum(good) >= 0.97 * len(good) and sum(bad) <= 0.3 * len(bad)
 
 
+def test_words_in_senseless_order_are_rejected(spark):
+    """Greek sentences, and the words of some in random order; all made up for the test."""
+    rng = random.Random(4)
+    parts = ["ο μικρός σκύλος", "η παλιά πόλη", "το μεγάλο βιβλίο"], ["κοιτάζει κάθε πρωί", "θυμάται πάντα"], ["τη θάλασσα", "τον ήλιο"]
+    texts = [" ".join(rng.choice(p) for _ in range(40) for p in parts) for _ in range(80)]
+    for i in range(70, 80):
+        texts[i] = " ".join(rng.sample(texts[i].split(), len(texts[i].split())))
+    docs = spark.createDataFrame([(i, t, "el") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(60)], "doc_id long, quality int, toxic int")
+    judged = language_model.quality_classifier(docs, labels).where("fluency.kept").select("doc_id").collect()
+    assert sorted(r.doc_id for r in judged) == list(range(70))
+
+
 def test_chances_of_the_language_model_sum_to_one():
     codes = np.zeros(language_model.SYMBOLS**language_model.ORDER)
     for part in text_slices(pa.array([t for _, t, *_ in corpus()])):

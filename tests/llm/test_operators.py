@@ -19,6 +19,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from trendwindows.llm import fingerprints, language_model, near_dedup, packing, passage_dedup
 from trendwindows.llm import prefix_bpe, queries, repetition, token_files, url_filter, warc
 from trendwindows.llm.encoding import text_encoder
@@ -116,6 +117,15 @@ def test_near_duplicates_equal_all_pairs(docs):
         assert sorted(map(tuple, near_dedup.near_duplicates(docs, width=width).collect())) == want
 
 
+def test_near_duplicates_are_dropped_by_row(spark):
+    """Null and repeated keys: one row of each text stays, also if its key is another's."""
+    a, b, c = (prose(random.Random(k), 60) for k in range(3))
+    rows = [(None, a), (None, a), (9, a), (9, c), (7, b), (7, b), (None, None)]
+    docs = spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], "doc_id long, text string, row_id long")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, left), key=str) == sorted([(9, a), (9, c), (7, b), (None, None)], key=str)
+
+
 def test_links_with_unlucky_sketches_are_found():
     """Sets with 80 % in common whose sketches agree in 80 of 128 coordinates only."""
     sketches = np.zeros((2, near_dedup.BINS), np.uint8)

@@ -76,6 +76,16 @@ def test_approx_hot_items_close_to_exact(spark, data_root):
         assert all(x in items for x, c in counts.items() if c > c3 + 0.002 * n)
 
 
+def test_hot_items_of_a_window_with_more_items_than_the_sketch_tracks(spark, scratch):
+    tables = os.path.join(scratch, uuid.uuid4().hex)
+    rows = spark.range(600_000).selectExpr(
+        "id as user_id", "id % 60000 as item_id", "1 as category_id", "'pv' as behavior", "1000L as ts_s")
+    rows.write.parquet(os.path.join(tables, "user_behavior.parquet"))
+    got = sorted(map(tuple, approx.approx_hot_items(spark, tables).collect()))
+    ends = range(1_200_000, 1_200_000 + 12 * 300_000, 300_000)
+    assert got == [(end, k + 1, k, 10) for end in ends for k in range(3)]
+
+
 def test_heavy_hitters_include_every_frequent_word(spark, data_root):
     tables = _tables(data_root)
     counts = w.windowed_word_counts(w.text_lines(spark, tables), 3600)

@@ -7,7 +7,8 @@ bounded by the sketch size, however many items or rows a window holds.
 
 * Frequent items (``approx_top_k_*``, a Misra-Gries style sketch): with
   ``maxItemsTracked`` of 10,000 the count error is a few ten-thousandths of the
-  window's rows, inside the 0.001 n the leaderboard needs.
+  window's rows, inside the 0.001 n the leaderboard needs.  Where so many items are
+  alike that the sketch names too few, that window's items are counted exactly.
 * Distinct counts (``hll_sketch_*``, HyperLogLog): relative standard error
   about 1.04 / sqrt(2^lgK); exact-sized lists for small sets.
 * Quantiles (``percentile_approx``): rank error at most 1 / accuracy.
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 
 from trendwindows.functions.timecols import floor_to, utc_day
 from trendwindows.operators.lines import tokens_of
-from trendwindows.operators.windows import daily_counts, views
+from trendwindows.operators.ranking import top_n
+from trendwindows.operators.windows import daily_counts, pane_counts, views
 from trendwindows.plans.words import window_start
 from trendwindows.sources.tables import behavior_records, text_lines
 
@@ -42,6 +44,19 @@ def _pane_windows(df: DataFrame, pane_end_s: str) -> DataFrame:
     return df.withColumn("window_end_ms", F.explode(ends))
 
 
+def _exact_top(rows: DataFrame, windows: DataFrame, n: int) -> DataFrame:
+    """Rows (window_end_ms, exact): the top ``n`` items of the given windows, from pane counts."""
+    end = (F.col("window_end_ms") / 1000).cast("long")
+    held = F.sequence(end - (FANOUT - 1) * PANE_S, end, F.lit(PANE_S).cast("long"))
+    panes = windows.select(F.explode(held).alias("pane_end_s")).distinct()
+    counted = pane_counts(rows, ["item_id"], PANE_S).join(panes, "pane_end_s", "left_semi")
+    fanned = _pane_windows(counted, "pane_end_s").join(windows, "window_end_ms", "left_semi")
+    items = fanned.groupBy("window_end_ms", "item_id").agg(F.sum("view_count").alias("view_count"))
+    entry = F.struct(F.col("item_id").alias("item"), F.col("view_count").alias("count"))
+    best = top_n(items, ["window_end_ms"], "view_count", "item_id", n)
+    return best.groupBy("window_end_ms").agg(F.collect_list(entry).alias("exact"))
+
+
 def approx_hot_items(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
     """Approximate top-``n`` viewed items per sliding hour window, bounded count error."""
     rows = views(behavior_records(spark, tables_dir))
@@ -51,8 +66,12 @@ def approx_hot_items(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFr
     windows = _pane_windows(panes, "pane_end_s").groupBy("window_end_ms").agg(
         _call("approx_top_k_combine", F.col("sketch"), TRACKED_ITEMS).alias("sketch")
     )
-    top = windows.select(
-        "window_end_ms", F.explode(_call("approx_top_k_estimate", F.col("sketch"), n)).alias("e")
+    named = windows.select("window_end_ms", _call("approx_top_k_estimate", F.col("sketch"), n).alias("top"))
+    few = F.size("top") < n
+    exact = _exact_top(rows, named.where(few).select("window_end_ms"), n)
+    entries = F.when(few, F.coalesce("exact", "top")).otherwise(F.col("top"))
+    top = named.join(exact, "window_end_ms", "left").select(
+        "window_end_ms", F.explode(entries).alias("e")
     ).select("window_end_ms", F.col("e.item").alias("item_id"), F.col("e.count").alias("est_count"))
     order = Window.partitionBy("window_end_ms").orderBy(F.col("est_count").desc(), F.col("item_id"))
     return top.select("window_end_ms", F.row_number().over(order).alias("rnk"), "item_id", "est_count")

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendwindows.llm import fingerprints, language_model, near_dedup, packing, passage_dedup, prefix_bpe, repetition, token_files, url_filter, warc
+from trendwindows.llm import common_lines, fingerprints, language_model, near_dedup, packing, passage_dedup, prefix_bpe, repetition, token_files, url_filter, warc
 from trendwindows.llm.encoding import read_tokenizer
 from trendwindows.llm.storage import documents, labels, pages
 from trendwindows.session import fresh_path
@@ -101,3 +101,11 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = passage_dedup.remove_repeats(docs)
     counts = [F.col(f"passages.{c}") for c in ("n_bytes", "n_removed", "n_spans")]
     return found.select("doc_id", *counts, F.sha2("passages.kept", 256).alias("kept_sha256"))
+
+
+def documents_without_common_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the lines that stand in 10 or more of them."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    drop = common_lines.without_common_lines(common_lines.build_line_index(docs))
+    rows = docs.select("doc_id", drop("text").alias("lines"))
+    return rows.select("doc_id", "lines.n_lines", "lines.n_dropped", F.sha2("lines.kept", 256).alias("kept_sha256"))

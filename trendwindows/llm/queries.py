@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendwindows.llm import common_lines, fingerprints, language_model, near_dedup, packing, passage_dedup, prefix_bpe, repetition, token_files, url_filter, warc
+from trendwindows.llm import common_lines, divergence, fingerprints, language_model, near_dedup, packing, passage_dedup, prefix_bpe, repetition, token_files, url_filter, warc
 from trendwindows.llm.encoding import read_tokenizer
 from trendwindows.llm.storage import documents, labels, pages
 from trendwindows.session import fresh_path
@@ -109,3 +109,8 @@ def documents_without_common_lines(spark: SparkSession, tables_dir: str) -> Data
     drop = common_lines.without_common_lines(common_lines.build_line_index(docs))
     rows = docs.select("doc_id", drop("text").alias("lines"))
     return rows.select("doc_id", "lines.n_lines", "lines.n_dropped", F.sha2("lines.kept", 256).alias("kept_sha256"))
+
+
+def diverging_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every source of documents, how far its wording is from the others, and its typical terms."""
+    return divergence.source_divergence(documents(spark, tables_dir))

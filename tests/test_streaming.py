@@ -19,7 +19,7 @@ from trendwindows.streaming.runner import batch_log_writer, latest_rows, run_app
 from trendwindows.streaming import carried_lines as cl
 from trendwindows.streaming import upsert
 from trendwindows.streaming import windowed as wd
-from trendwindows.streaming.late_rows import hot_items_with_late_rows
+from trendwindows.streaming.late_rows import hot_items_with_late_rows, leaderboards
 from trendwindows.streaming.windowed import (
     WORD_COUNT_COLUMNS,
     hot_items_stream_of,
@@ -63,6 +63,7 @@ def _rows(df, cols):
 
 
 COLS = ["window_end_ms", "item_id", "view_count", "rnk"]
+COUNT_SCHEMA = "window_end_ms long, item_id long, view_count long"
 
 
 def test_stream_equals_batch_with_sentinel(spark, scratch):
@@ -93,22 +94,53 @@ def test_stream_closes_only_passed_windows_and_restarts(spark, scratch):
     assert both == want  # restart on the checkpoint: nothing repeated, nothing lost
 
 
-def test_late_row_dropped_from_closed_windows(spark, scratch):
+def _counted_windows(batches, size, slide, watermarks):
+    """(item, window end) pairs that count, and (rows, partly late, late rows) for each batch."""
+    counted, report = set(), []
+    for rows, closed in zip(batches, watermarks):
+        late = []
+        for _, item, _, _, t in rows:
+            ends = [e for e in range(t - t % slide - size, t + size + 1)
+                    if (e - size) % slide == 0 and e - size <= t < e]
+            counted |= {(item, e * 1000) for e in ends if e > closed}
+            late.append(sum(e <= closed for e in ends) / len(ends))
+        report.append((len(rows), sum(0 < x < 1 for x in late), sum(x == 1 for x in late)))
+    return counted, report
+
+
+@pytest.mark.parametrize("size, slide, delay", [(3600, 300, 0), (3600, 300, 500), (3600, 420, 0)])
+def test_late_rows_are_counted_as_the_job_drops_them(spark, scratch, size, slide, delay):
+    """In one run, in several runs on one checkpoint, and when a batch without rows lies between."""
     def pv(item, secs):
         return (1, item, 1, "pv", T + secs)
 
-    source = _folder(scratch, "src")
-    _write_batches(spark, source, [[pv(1, 0), pv(1, 1000)], [pv(1, 1001)], [pv(2, 10), pv(3, -9000)],
-                                   [pv(-1, 100_000)]], schemas.BEHAVIOR)
+    # item 2 is late for nothing: Spark drops by the watermark of one batch earlier
+    batches = [[pv(1, 0)], [pv(1, 8000)], [pv(2, 10)], [pv(3, 10), pv(4, 7000), pv(5, 7999)],
+               [pv(6, 30_000)], [pv(7, 8000), pv(8, 29_000)], [pv(9, 100), pv(10, 29_000)], [pv(11, 200_000)]]
+    source, more = _folder(scratch, "src"), _folder(scratch, "more")
+    _write_batches(spark, more, batches, schemas.BEHAVIOR)
+    os.makedirs(source)
     out, ckpt = _folder(scratch, "out"), _folder(scratch, "ckpt")
-    report = hot_items_with_late_rows(_stream(spark, source, schemas.BEHAVIOR), out, ckpt)
-    # item 2 comes too late for 3 of its windows, item 3 for all
-    counts = ["batch_id", "input_rows", "partly_late_rows", "dropped_rows"]
-    assert sorted(map(tuple, report.select(*counts).collect())) == [
-        (0, 2, 0, 0), (1, 1, 0, 0), (2, 2, 1, 1), (3, 1, 0, 0)]
-    late = spark.read.parquet(f"{out}/hot_items").where("item_id in (2, 3)").collect()
-    assert sorted((r.item_id, r.window_end_ms) for r in late) == [
-        (2, (T + 60 * m) * 1000) for m in range(20, 61, 5)]
+    for upto in (4, 5, 8):
+        for i in range(upto):
+            if os.path.exists(f"{more}/batch-00{i}.parquet"):
+                os.rename(f"{more}/batch-00{i}.parquet", f"{source}/batch-00{i}.parquet")
+        stream = _stream(spark, source, schemas.BEHAVIOR)
+        report = hot_items_with_late_rows(stream, out, ckpt, delay, n=20, size_s=size, slide_s=slide)
+    rows = [r for r in report.orderBy("batch_id").collect() if r.input_rows]
+    counted, want = _counted_windows(batches, size, slide, [r.watermark_s for r in rows])
+    assert [(r.input_rows, r.partly_late_rows, r.dropped_rows) for r in rows] == want
+    assert want[2] == (1, 0, 0) and sum(late for *_, late in want) > 1
+    written = {(r.item_id, r.window_end_ms) for r in leaderboards(spark, out).collect()}
+    assert written == {pair for pair in counted if pair[0] != 11}
+
+
+def test_upserts_without_a_view_or_a_word(spark, scratch):
+    folder = _folder(scratch, "none")
+    spark.createDataFrame([(1, 2, 3, "buy", T)], schemas.BEHAVIOR).write.parquet(f"{folder}/user_behavior.parquet")
+    spark.createDataFrame([(1, 2, NOON, "  ")], schemas.TEXT_LINE).write.parquet(f"{folder}/text_lines.parquet")
+    assert upsert.window_counts_upsert(spark, folder).count() == 0
+    assert upsert.word_count_upsert(spark, folder).columns == WORD_COUNT_COLUMNS
 
 
 # Made-up lines and behaviour rows, in two deliveries.
@@ -205,7 +237,7 @@ def test_upsert_keeps_one_current_row_per_key(spark, scratch):
     target, ckpt = _folder(scratch, "table"), _folder(scratch, "ckpt")
     hour = F.floor(F.col("window_end_ms") / 3_600_000).cast("long")
     upsert_job(counts, target, ckpt, ["window_end_ms", "item_id"], hour)
-    got = _rows(current_rows(spark, target), ["window_end_ms", "item_id", "view_count"])
+    got = _rows(current_rows(spark, target, COUNT_SCHEMA), ["window_end_ms", "item_id", "view_count"])
     batch = spark.createDataFrame([pv(1, 0), pv(2, 10), pv(1, 20), pv(1, 4000), pv(2, 30)],
                                   schemas.BEHAVIOR)
     from trendwindows.plans.hot_items import item_window_counts_of
@@ -276,11 +308,11 @@ def test_upsert_replay_leaves_current_table_unchanged(spark, scratch):
                target, keys, bucket, 0)
     second = spark.createDataFrame([(300_000, 1, 2), (600_000, 3, 1)], schema)
     merge_into(second, target, keys, bucket, 1)
-    after = _rows(current_rows(spark, target), ["window_end_ms", "item_id", "view_count"])
+    after = _rows(current_rows(spark, target, COUNT_SCHEMA), ["window_end_ms", "item_id", "view_count"])
     assert after == Counter({(300_000, 1, 2): 1, (300_000, 2, 1): 1, (600_000, 3, 1): 1,
                              (7_500_000, 1, 4): 1})
     merge_into(second, target, keys, bucket, 1)  # the same batch replayed after a restart
-    assert _rows(current_rows(spark, target), ["window_end_ms", "item_id", "view_count"]) == after
+    assert _rows(current_rows(spark, target, COUNT_SCHEMA), ["window_end_ms", "item_id", "view_count"]) == after
 
 
 def test_upsert_opens_only_latest_versions_of_touched_buckets(spark, scratch):
@@ -296,5 +328,5 @@ def test_upsert_opens_only_latest_versions_of_touched_buckets(spark, scratch):
     opened = upsert._read_versions(spark, target, ["bucket=0"], before=4).inputFiles()
     assert opened and all("/bucket=0/batch_id=3/" in path for path in opened)
     # a null item is one key, replaced by each batch
-    assert _rows(upsert.current_rows(spark, target), ["window_end_ms", "item_id", "view_count"]) == \
+    assert _rows(upsert.current_rows(spark, target, COUNT_SCHEMA), ["window_end_ms", "item_id", "view_count"]) == \
         Counter({(300_000, None, 4): 1, (7_500_000, 1, 4): 1})

@@ -8,7 +8,6 @@ from trendwindows.functions.csvfields import parse_fields, parse_lines, strip_on
 from trendwindows.functions.report import leaderboard_report, printed_pair, utc_text_of_ms
 from trendwindows.functions.timecols import (
     floor_to,
-    micros_floor_timestamp,
     seconds_to_timestamp,
     utc_day,
     window_ends_s,
@@ -19,7 +18,6 @@ __all__ = [
     "WHITESPACE_CLASS",
     "floor_to",
     "leaderboard_report",
-    "micros_floor_timestamp",
     "parse_fields",
     "parse_lines",
     "printed_pair",

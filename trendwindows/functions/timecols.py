@@ -36,19 +36,25 @@ def seconds_to_timestamp(ts_s: Column) -> Column:
     return F.timestamp_seconds(ts_s)
 
 
-def micros_floor_timestamp(ts: Column, step_s: int) -> Column:
-    """Start of the epoch-aligned ``step_s``-second window holding timestamp ``ts``."""
-    us = F.unix_micros(ts)
-    return F.timestamp_micros(floor_to(us, step_s * 1_000_000))
+def first_window_end(ts_s: Column, size_s: int, slide_s: int) -> Column:
+    """End of the earliest sliding window holding ``ts_s``.
 
+    A window starts at every multiple of ``slide_s`` and holds ``[start, start + size_s)``;
+    neither length need divide the other.
+    """
+    return floor_to(ts_s - F.lit(size_s), slide_s) + F.lit(slide_s + size_s)
 
-def window_ends_s(ts_s: Column, size_s: int, slide_s: int) -> Column:
-    """Array of the ends (epoch seconds) of all sliding windows holding ``ts_s``.
 
-    A window is ``[end - size_s, end)`` with ``end`` a multiple of ``slide_s``.
-    ``size_s`` must be a multiple of ``slide_s``.
-    """
-    if size_s % slide_s:
-        raise ValueError("window size must be a multiple of the slide")
-    first = floor_to(ts_s, slide_s) + F.lit(slide_s)
-    return F.sequence(first, first + F.lit(size_s - slide_s), F.lit(slide_s).cast("long"))
+def last_window_end(ts_s: Column, size_s: int, slide_s: int) -> Column:
+    """End of the latest sliding window holding ``ts_s``; at or before ``ts_s`` if it lies in a
+    gap between windows, which there are when the slide is longer than the window."""
+    return floor_to(ts_s, slide_s) + F.lit(size_s)
+
+
+def window_ends_s(ts_s: Column, size_s: int, slide_s: int) -> Column:
+    """Array of the ends (epoch seconds) of all sliding windows holding ``ts_s``."""
+    first, last = first_window_end(ts_s, size_s, slide_s), last_window_end(ts_s, size_s, slide_s)
+    ends = F.sequence(first, last, F.lit(slide_s).cast("long"))
+    if slide_s <= size_s:
+        return ends
+    return F.when(last > ts_s, ends).otherwise(F.array().cast("array<bigint>"))

@@ -1,8 +1,8 @@
 """Event-time windows over behaviour records: views, panes, sliding counts.
 
 Sliding windows are computed from panes (Li et al., "No Pane, No Gain",
-SIGMOD Record 2005).  A sliding window of ``size`` every ``slide`` is the union
-of ``size / slide`` consecutive tumbling panes of length ``slide``, so:
+SIGMOD Record 2005).  A sliding window of ``size`` every ``slide`` is a union of
+consecutive tumbling panes as long as the greatest common divisor of both, so:
 
 1. each row is counted once into its (key, pane) with a partial (map-side)
    aggregate - a hot key collapses to one row per pane per task before any
@@ -19,12 +19,13 @@ Raw rows therefore pass through one hash aggregate instead of twelve, and the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendwindows.functions.timecols import floor_to, seconds_to_timestamp, utc_day
+from trendwindows.functions.timecols import floor_to, seconds_to_timestamp, utc_day, window_ends_s
 
 VIEW = "pv"
 
@@ -44,60 +45,51 @@ def views(records: DataFrame) -> DataFrame:
     return only_behavior(records, VIEW)
 
 
-def pane_counts(
-    rows: DataFrame,
-    keys: Sequence[str],
-    pane_s: int,
-    ts_col: str = "ts_s",
-    out: str = "view_count",
-    weight: Column | None = None,
-) -> DataFrame:
-    """Rows per (key, epoch-aligned pane of ``pane_s`` seconds).
-
-    Output: ``pane_end_s``, keys, ``out``.  ``weight`` counts rows by a 0/1
-    column instead of counting every row.
-    """
-    measure = F.count(F.lit(1)) if weight is None else F.sum(weight)
+def pane_counts(rows: DataFrame, keys: Sequence[str], pane_s: int, ts_col: str = "ts_s",
+                out: str = "view_count") -> DataFrame:
+    """Rows per (key, epoch-aligned pane of ``pane_s`` seconds): ``pane_end_s``, keys, ``out``."""
     pane_end = floor_to(F.col(ts_col), pane_s) + F.lit(pane_s)
-    return rows.groupBy(pane_end.alias("pane_end_s"), *keys).agg(measure.alias(out))
+    return rows.groupBy(pane_end.alias("pane_end_s"), *keys).agg(F.count(F.lit(1)).alias(out))
 
 
-def sliding_counts(
+def sliding_sums(
     rows: DataFrame,
     keys: Sequence[str],
+    measures: Mapping[str, Column],
     size_s: int = 3600,
     slide_s: int = 300,
     ts_col: str = "ts_s",
-    out: str = "view_count",
     end_name: str = "window_end_ms",
     end_scale: int = 1000,
 ) -> DataFrame:
-    """Rows per (sliding window, key): ``end_name``, keys, ``out``.
-
-    Windows are ``[end - size_s, end)`` with ``end`` a multiple of ``slide_s``
-    (epoch-aligned); a row counts once in each of the ``size_s / slide_s``
-    windows holding it.  Only (window, key) pairs with a row appear.  Sizes are
-    in the unit of ``ts_col``; the window end is reported times ``end_scale``
-    (seconds to milliseconds by default).
+    """``measures`` per (sliding window, key): ``end_name``, keys, one column for each measure.
+
+    A measure is an aggregate whose values add up, such as a count, a conditional count or a
+    sum.  A window starts at every multiple of ``slide_s`` since the epoch and holds
+    ``[start, start + size_s)``, whatever the two lengths; a row counts once in each window
+    holding it, and in none if it lies in a gap between windows.  Only (window, key) pairs
+    with a row appear.  Lengths are in the unit of ``ts_col``; the exclusive window end is
+    reported times ``end_scale`` (seconds to milliseconds by default).
     """
-    if size_s % slide_s:
-        raise ValueError("window size must be a multiple of the slide")
-    per_pane = pane_counts(rows, keys, slide_s, ts_col, out)
-    fan = size_s // slide_s
-    # An explicit partition count: the pane rows are few bytes, but each fans
-    # out to ``fan`` windows after this exchange, so letting adaptive execution
-    # coalesce it by input size would starve the fan-out stage of tasks.
+    pane_s = math.gcd(size_s, slide_s)
+    pane = floor_to(F.col(ts_col), pane_s).alias("pane_s")
+    per_pane = rows.groupBy(pane, *keys).agg(*[m.alias(name) for name, m in measures.items()])
+    # An explicit partition count: the pane rows are few bytes, but each fans out to
+    # many windows after this exchange, so letting adaptive execution coalesce it by
+    # input size would starve the fan-out stage of tasks.
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     by_key = per_pane.repartition(parts, *[F.col(k) for k in keys]) if keys else per_pane
-    ends = F.sequence(
-        F.col("pane_end_s"),
-        F.col("pane_end_s") + F.lit((fan - 1) * slide_s),
-        F.lit(slide_s).cast("long"),
-    )
-    fanned = by_key.select(F.explode(ends).alias("end_s"), *keys, out)
-    return fanned.groupBy((F.col("end_s") * end_scale).alias(end_name), *keys).agg(
-        F.sum(out).alias(out)
-    )
+    ends = F.explode(window_ends_s(F.col("pane_s"), size_s, slide_s)).alias("end_s")
+    return by_key.select(ends, *keys, *measures).groupBy(
+        (F.col("end_s") * end_scale).alias(end_name), *keys
+    ).agg(*[F.sum(name).alias(name) for name in measures])
+
+
+def sliding_counts(rows: DataFrame, keys: Sequence[str], size_s: int = 3600, slide_s: int = 300,
+                   ts_col: str = "ts_s", out: str = "view_count", end_name: str = "window_end_ms",
+                   end_scale: int = 1000) -> DataFrame:
+    """Rows per (sliding window, key): ``end_name``, keys, ``out`` (see :func:`sliding_sums`)."""
+    return sliding_sums(rows, keys, {out: F.count(F.lit(1))}, size_s, slide_s, ts_col, end_name, end_scale)
 
 
 def tumbling_counts(

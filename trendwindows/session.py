@@ -13,11 +13,6 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC; all windows and days are UTC."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
@@ -35,13 +30,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_context_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` write under the session's checkpoint folder."""
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if not jdir.isDefined():
-        spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/rdd")
-
-
 def fresh_path(spark: SparkSession, kind: str) -> str:
     """A new, unused folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/trendwindows/{kind}/{uuid.uuid4().hex}"

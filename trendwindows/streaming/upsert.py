@@ -23,6 +23,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trendwindows import schemas
 from trendwindows.operators.windows import VIEW
@@ -37,7 +38,7 @@ from trendwindows.streaming.versions import (
     partition_names,
     write_version,
 )
-from trendwindows.streaming.windowed import WORD_COUNT_COLUMNS, window_end_ms, word_counts_updating
+from trendwindows.streaming.windowed import window_end_ms, word_counts_updating
 
 PART = "bucket"
 NULL_BUCKET = "__HIVE_DEFAULT_PARTITION__"
@@ -51,12 +52,14 @@ def _read_versions(spark: SparkSession, target: str, buckets: Sequence[str],
     return spark.read.option("basePath", target).parquet(*folders) if folders else None
 
 
-def current_rows(spark: SparkSession, target: str) -> DataFrame:
-    """The table at ``target`` as of now: the latest version of every bucket."""
+def current_rows(spark: SparkSession, target: str, schema: str | StructType) -> DataFrame:
+    """The columns ``schema`` of the table at ``target`` as of now: the latest version of every bucket.
+
+    A table that never got a row is empty.
+    """
     rows = _read_versions(spark, target, partition_names(spark, target, PART))
-    if rows is None:
-        raise ValueError(f"no version was ever written to {target}")
-    return rows
+    empty = spark.createDataFrame([], schema)
+    return empty if rows is None else rows.select(*empty.columns)
 
 
 def merge_into(changes: DataFrame, target: str, keys: Sequence[str], bucket: Column,
@@ -96,7 +99,7 @@ def window_counts_job(records: DataFrame, target: str, checkpoint: str) -> DataF
     ).agg(F.count(F.lit(1)).alias("view_count")).select(window_end_ms(), "item_id", "view_count")
     hour = F.floor(F.col("window_end_ms") / 3_600_000).cast("long")
     upsert_job(counts, target, checkpoint, ["window_end_ms", "item_id"], hour)
-    return current_rows(records.sparkSession, target).select("window_end_ms", "item_id", "view_count")
+    return current_rows(records.sparkSession, target, counts.schema)
 
 
 def word_counts_job(lines: DataFrame, target: str, checkpoint: str) -> DataFrame:
@@ -104,7 +107,7 @@ def word_counts_job(lines: DataFrame, target: str, checkpoint: str) -> DataFrame
     counts = word_counts_updating(lines, F.col("arrival_time"))
     hour = F.floor(F.unix_seconds("window_start") / 3600).cast("long")
     upsert_job(counts, target, checkpoint, ["window_start", "word"], hour)
-    return current_rows(lines.sparkSession, target).select(*WORD_COUNT_COLUMNS)
+    return current_rows(lines.sparkSession, target, counts.schema)
 
 
 def window_counts_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

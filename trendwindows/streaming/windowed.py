@@ -106,8 +106,9 @@ def window_end_ms(col: str = "window") -> Column:
     return F.unix_millis(F.col(col).end).alias("window_end_ms")
 
 
-def hot_items_stream_of(records: DataFrame, n: int = 3, delay: str = "0 seconds") -> DataFrame:
-    counts = closed_window_counts(records, "item_id", delay=delay)
+def hot_items_stream_of(records: DataFrame, n: int = 3, delay: str = "0 seconds",
+                        size_s: int = 3600, slide_s: int = 300) -> DataFrame:
+    counts = closed_window_counts(records, "item_id", f"{size_s} seconds", f"{slide_s} seconds", delay)
     top = stream_top_n(counts, "item_id", "view_count", n)
     return top.select(window_end_ms(), "item_id", "view_count", "rnk")
 
@@ -118,10 +119,10 @@ def hot_items_stream_of(records: DataFrame, n: int = 3, delay: str = "0 seconds"
 # returns the result of all its runs so far.
 
 
-def hot_items_job(records: DataFrame, out: str, checkpoint: str, n: int = 3,
-                  delay: str = "0 seconds") -> DataFrame:
-    """Most viewed items per sliding hour, each window written once, when it closes."""
-    return run_append(hot_items_stream_of(records, n, delay), out, checkpoint)
+def hot_items_job(records: DataFrame, out: str, checkpoint: str, n: int = 3, delay: str = "0 seconds",
+                  size_s: int = 3600, slide_s: int = 300) -> DataFrame:
+    """Most viewed items per sliding window, each window written once, when it closes."""
+    return run_append(hot_items_stream_of(records, n, delay, size_s, slide_s), out, checkpoint)
 
 
 def hot_items_report_job(records: DataFrame, out: str, checkpoint: str) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from trendwindows import schemas
 from trendwindows.plans import hot_items as hi
-from trendwindows.plans.ingest import hot_items_files_job, ingest_lines
-from trendwindows.plans.words import word_count_files_job
+from trendwindows.plans.ingest import hot_items_files_job, ingest_lines, scan_job, tolerant_hot_items_job
+from trendwindows.plans.word_trends import trending_words_job
+from trendwindows.plans.words import printed_word_counts_job, word_count_chunks_job, word_count_files_job
 from trendwindows.sources.csvfiles import numbered_lines
 from trendwindows.streaming import carried_lines
 from trendwindows.streaming.windowed import hot_categories_stream
@@ -50,6 +51,31 @@ def test_jobs_write_their_results(spark, scratch):
     assert spark.read.parquet(f"{base}/words").agg(F.sum("cnt")).first()[0] == 4
 
 
+def test_jobs_on_lines_and_chunks_write_their_results(spark, scratch):
+    base = os.path.join(scratch, uuid.uuid4().hex)
+    lines = ["1,7,3,pv,100", "1,7,3,pv,130\r", "", "x,7,3,pv,1", "2,8,3,pv,110"]
+    lines = spark.createDataFrame([("f", i, x) for i, x in enumerate(lines)], schemas.BEHAVIOR_LINE)
+    assert scan_job(lines, f"{base}/scan").count() == 3
+    assert [tuple(r) for r in spark.read.parquet(f"{base}/scan/line_counts").collect()] == [(1, 3, 1)]
+    assert [r.line for r in spark.read.parquet(f"{base}/scan/quarantine").collect()] == ["x,7,3,pv,1"]
+    tolerant_hot_items_job(lines, f"{base}/hot", size_s=60, slide_s=60, n=1)
+    reports = "\n".join(r.value for r in spark.read.text(f"{base}/hot/reports").collect())
+    assert spark.read.parquet(f"{base}/hot/ranked").count() == 2 and reports.count("ID=7") == 2
+    assert spark.read.parquet(f"{base}/hot/quarantine").count() == 1
+
+    now = dt.datetime(2021, 3, 1)
+    text = spark.createDataFrame([(1, 5, now, "b a b")], schemas.TEXT_LINE)
+    printed_word_counts_job(text, f"{base}/printed")
+    assert sorted(r.value for r in spark.read.text(f"{base}/printed/text").collect()) == ["(a,1)", "(b,2)"]
+    chunks = [(1, 5, now, "b a b\na"), (2, 5, now + dt.timedelta(hours=1), "a a\nb c")]
+    spark.createDataFrame(chunks, schemas.TEXT_CHUNK).write.parquet(f"{base}/chunks")
+    word_count_chunks_job(spark.read.parquet(f"{base}/chunks"), f"{base}/words")
+    assert spark.read.parquet(f"{base}/words").agg(F.sum("cnt")).first()[0] == 7
+    trending_words_job(spark, f"{base}/chunks", f"{base}/trends", size_s=3600, n=1)
+    found = spark.read.parquet(f"{base}/trends").orderBy("window_start").collect()
+    assert [tuple(r)[1:] for r in found] == [(1, "b", 2, 0), (1, "aa", 1, 0)]
+
+
 def test_backfill_of_a_day_that_becomes_empty(spark, scratch):
     table = os.path.join(scratch, uuid.uuid4().hex)
     day = dt.date(2021, 3, 3)

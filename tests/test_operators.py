@@ -5,15 +5,17 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from trendwindows.operators.lines import lines_from_chunks
 from trendwindows.operators.ranking import rank_all, sorted_entries, top_n
-from trendwindows.operators.scan import running_aggregate
+from trendwindows.operators.scan import range_index, running_aggregate
 from trendwindows.operators.windows import sliding_counts, tumbling_counts
 from trendwindows.plans.hot_items import hot_items_of, item_window_counts_of, reports_of
+from trendwindows.plans.visits import next_viewed_items_of
 from trendwindows.schemas import BEHAVIOR
 
 T = 1511658000
@@ -28,11 +30,13 @@ MAIN_CASE = [
 
 
 def brute_sliding(rows, size=3600, slide=300):
+    """A window starts at every multiple of the slide."""
     counts = Counter()
     for key, t in rows:
-        first = (t // slide + 1) * slide
-        for i in range(size // slide):
-            counts[(first + i * slide, key)] += 1
+        start = t // slide * slide
+        while start + size > t:
+            counts[(start + size, key)] += 1
+            start -= slide
     return counts
 
 
@@ -68,6 +72,30 @@ def test_sliding_counts_match_brute_force(spark, rows):
     assert got == dict(brute_sliding(rows))
 
 
+@pytest.mark.parametrize("size, slide", [(3600, 420), (5400, 1200), (90, 60), (60, 60), (60, 100), (7, 3600)])
+def test_windows_of_any_size_and_slide(spark, size, slide):
+    rows = [(i % 3, 37 * i - 4000) for i in range(400)] + [(1, 60), (1, 100), (1, 0), (1, -1), (1, 3600)]
+    df = spark.createDataFrame(rows, "k long, t long")
+    got = {(r.window_end_ms // 1000, r.k): r.view_count
+           for r in sliding_counts(df, ["k"], size, slide, ts_col="t").collect()}
+    assert got == dict(brute_sliding(rows, size, slide))
+
+
+def test_a_very_active_user_is_spread_over_tasks(spark):
+    """Made-up views: user 7 has most of them, with runs of one item and equal times."""
+    rows = [(7, i * 7919 % 5 + i % 2, i // 3) for i in range(900)] + [(u, u % 4, u % 11) for u in range(90)]
+    df = spark.createDataFrame([(u, item, None, "pv", t) for u, item, t in rows], BEHAVIOR)
+    last, steps = {}, Counter()
+    for user, t, item in sorted((u, t, item) for u, item, t in rows):
+        if user in last and last[user] != item:
+            steps[last[user], item] += 1
+        last[user] = item
+    got = next_viewed_items_of(df, n=10).collect()
+    assert {(r.item_id, r.next_item_id): r.steps for r in got} == dict(steps)
+    ranges = df.where("user_id = 7").select(range_index(df, ["user_id", "ts_s", "item_id"], 8)).distinct().count()
+    assert ranges > 5
+
+
 def test_tumbling_counts_and_far_times(spark):
     rows = [(1, 0), (1, 299), (1, 300), (2, -1), (2, 1614556800123), (2, 1614556800123)]
     df = spark.createDataFrame(rows, "k long, t long")

@@ -14,13 +14,20 @@ from compare import differences
 from trendwindows.plans import behavior_stats as bs
 from trendwindows.plans import hot_items as hi
 from trendwindows.plans import ingest as ing
+from trendwindows.plans import late_impact as li
 from trendwindows.plans import visits as vi
+from trendwindows.plans import word_trends as wt
 from trendwindows.plans import words as w
 
 CASES = {
     "user_sessions": (vi.user_sessions, vi.USER_SESSIONS_SQL),
     "item_conversion": (vi.item_conversion, vi.ITEM_CONVERSION_SQL),
     "rising_items": (vi.rising_items, vi.RISING_ITEMS_SQL),
+    "next_viewed_items": (vi.next_viewed_items, vi.NEXT_VIEWED_ITEMS_SQL),
+    "category_conversion": (vi.category_conversion, vi.CATEGORY_CONVERSION_SQL),
+    "user_retention": (vi.user_retention, vi.USER_RETENTION_SQL),
+    "hot_items_late_impact": (li.hot_items_late_impact, li.HOT_ITEMS_LATE_IMPACT_SQL),
+    "trending_words": (wt.trending_words, wt.TRENDING_WORDS_SQL),
     "hot_items": (hi.hot_items, hi.HOT_ITEMS_SQL),
     "hot_items_report": (hi.hot_items_report, hi.HOT_ITEMS_REPORT_SQL),
     "item_window_counts": (hi.item_window_counts, hi.VIEW_WINDOW_COUNTS_SQL),
@@ -84,6 +91,14 @@ def test_query_matches_sql(spark, data_root, scratch, folder, name):
     assert d["got"] == d["want"] and d["only_got"] == 0 and d["only_want"] == 0, d
 
 
+def test_connection_keywords_match_sql(spark, data_root, scratch):
+    tables = os.path.join(data_root, "sf0.001")
+    found = wt.connection_keywords(spark, tables).selectExpr("conn_id", "rnk", "word", "cnt", "round(score, 9) AS score")
+    sql = f"SELECT * REPLACE (round(score, 9) AS score) FROM ({wt.CONNECTION_KEYWORDS_SQL})"
+    d = differences(found, sql, tables, scratch)
+    assert d["got"] == d["want"] > 0 and d["only_got"] == 0 and d["only_want"] == 0, d
+
+
 def test_backfill_replaces_only_its_day(spark, data_root, scratch):
     import datetime as dt
 

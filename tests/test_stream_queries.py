@@ -11,6 +11,7 @@ from compare import differences
 from trendwindows.operators.lines import tokens_of
 from trendwindows.sources.tables import text_lines
 from trendwindows.streaming import carried_lines as cl
+from trendwindows.streaming import sessions as se
 from trendwindows.streaming import upsert as up
 from trendwindows.streaming import windowed as wd
 
@@ -25,6 +26,8 @@ CASES = {
     "line_source_stream": (cl.line_source_stream, cl.LINE_SOURCE_STREAM_SQL),
     "word_count_from_chunks_stream": (cl.word_count_from_chunks_stream,
                                       cl.WORD_COUNT_FROM_CHUNKS_STREAM_SQL),
+    "user_sessions_stream": (se.user_sessions_stream, se.USER_SESSIONS_STREAM_SQL),
+    "abandoned_carts_stream": (se.abandoned_carts_stream, se.ABANDONED_CARTS_STREAM_SQL),
     "window_counts_upsert": (up.window_counts_upsert, up.WINDOW_COUNTS_UPSERT_SQL),
     "word_count_upsert": (up.word_count_upsert, up.WORD_COUNT_UPSERT_SQL),
 }

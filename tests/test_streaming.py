@@ -17,7 +17,7 @@ from trendwindows.plans.hot_items import hot_items_of
 from trendwindows.plans.words import windowed_word_counts
 from trendwindows.streaming.runner import batch_log_writer, latest_rows, run_append, run_batches
 from trendwindows.streaming import carried_lines as cl
-from trendwindows.streaming import upsert
+from trendwindows.streaming import sessions, upsert
 from trendwindows.streaming import windowed as wd
 from trendwindows.streaming.late_rows import hot_items_with_late_rows, leaderboards
 from trendwindows.streaming.windowed import (
@@ -153,7 +153,8 @@ RECORDS = [MAIN_CASE[:6], [*MAIN_CASE[6:], (0, -1, None, "pv", T + 100_000)]]
 @pytest.mark.parametrize("job, batches, schema", [
     *[(job, RECORDS, schemas.BEHAVIOR) for job in (
         wd.hot_items_job, wd.hot_items_report_job, wd.item_window_counts_job, wd.hot_categories_job,
-        wd.item_view_panes_job, upsert.window_counts_job)],
+        wd.item_view_panes_job, upsert.window_counts_job, sessions.user_sessions_job,
+        sessions.abandoned_carts_job)],
     *[(job, LINES, schemas.TEXT_LINE) for job in (
         wd.top_words_job, wd.word_count_job, upsert.word_counts_job)],
 ], ids=lambda value: getattr(value, "__name__", ""))
@@ -316,7 +317,7 @@ def test_upsert_replay_leaves_current_table_unchanged(spark, scratch):
 
 
 def test_upsert_opens_only_latest_versions_of_touched_buckets(spark, scratch):
-    from trendwindows.streaming import upsert
+    from trendwindows.streaming import sessions, upsert
 
     schema = "window_end_ms long, item_id long, view_count long"
     target = _folder(scratch, "table")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendwindows.operators.scan import range_index
@@ -34,14 +34,21 @@ def top_n(
     return ranked.where(F.col(rank) <= n)
 
 
+def tie_range(df: DataFrame, tie: str, buckets: int | None = None) -> Column:
+    """Number of the range that holds a row's ``tie``, for :func:`rank_all`.
+
+    The values are cut into ``buckets`` ordered ranges (default: the shuffle partition count)
+    at quantiles of a sample of ``df``, so dense and sparse ids alike fill them evenly.
+    """
+    return range_index(df, [tie], buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def rank_all(df: DataFrame, groups: Sequence[str], score: str, tie: str, rank: str = "rnk",
-             buckets: int | None = None, ties: DataFrame | None = None) -> DataFrame:
+             buckets: int | None = None, within: str | None = None) -> DataFrame:
     """Every row ranked within its group by ``score`` descending, ``tie`` ascending.
 
-    No task holds a whole group.  The tie values are cut into ``buckets`` ordered
-    ranges (default: the shuffle partition count) at quantiles of a sample, so
-    dense and sparse ids alike fill them evenly, and a rank is the sum of two
-    bounded pieces:
+    No task holds a whole group: a rank is the sum of two bounded pieces, for ordered
+    ranges of tie values (buckets).
 
     * the offset of the row's (score, bucket) cell: the sizes of all cells of
       the group with a higher score, or the same score and a lower bucket - a
@@ -50,13 +57,13 @@ def rank_all(df: DataFrame, groups: Sequence[str], score: str, tie: str, rank: s
     * the position inside the cell - a ``row_number`` over the rows of one
       score whose tie values fall into one range.
 
-    ``ties`` is a table with the tie column to sample from, for callers that have
-    one cheaper to read than ``df``.  The cell partitioning of the ``row_number``
-    also serves the join with the offsets, so the large side is shuffled once.
+    ``within`` names a column of ``df`` with each row's :func:`tie_range`, for callers that
+    find it with less work, as before rows are copied to several windows; it is left out of the
+    result.  The cell partitioning of the ``row_number`` also serves the join with the offsets,
+    so the large side is shuffled once.
     """
-    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cell = [*groups, score, "_rk_b"]
-    keyed = df.withColumn("_rk_b", range_index(df if ties is None else ties, [tie], buckets))
+    keyed = df.withColumnRenamed(within, "_rk_b") if within else df.withColumn("_rk_b", tie_range(df, tie, buckets))
     sizes = keyed.groupBy(*cell).agg(F.count(F.lit(1)).alias("_rk_n"))
     earlier = Window.partitionBy(*groups).orderBy(F.col(score).desc(), F.col("_rk_b")).rowsBetween(
         Window.unboundedPreceding, -1

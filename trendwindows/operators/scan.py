@@ -132,3 +132,13 @@ def running_aggregate(
         combined = F.least("_scan_loc", "_scan_off")
     helpers = ["_scan_v", "_scan_rng", "_scan_loc", "_scan_off", *order_names]
     return joined.withColumn(out, combined).drop(*helpers)
+
+
+def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str = "previous") -> DataFrame:
+    """Add struct ``out``: the ``order`` columns of the row before, null for the first of its key.
+
+    Rows of a key stand in the order of ``order``, ascending.  The row before is the greatest of
+    all earlier ones, so it is carried across range borders like any running maximum, and the rows
+    of one very active key are spread over many tasks.
+    """
+    return running_aggregate(df, keys, order, F.struct(*order), "max", inclusive=False, out=out)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from trendwindows.functions.report import leaderboard_report
 from trendwindows.functions.timecols import utc_day_of_ms
-from trendwindows.operators.ranking import rank_all, sorted_entries, top_n
+from trendwindows.operators.ranking import rank_all, sorted_entries, tie_range, top_n
 from trendwindows.operators.windows import sliding_counts, tumbling_counts, views
 from trendwindows.sources.tables import behavior_records
 
@@ -80,8 +80,10 @@ def window_top_n(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame
 def window_rank_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every item ranked within every sliding window, no cut."""
     records = behavior_records(spark, tables_dir)
-    ranked = rank_all(item_window_counts_of(records), ["window_end_ms"], "view_count", "item_id",
-                      ties=records)
+    # each view's range of items is looked up once, before the view counts in 12 windows
+    seen = views(records).select("item_id", "ts_s", tie_range(records, "item_id").alias("items"))
+    counts = sliding_counts(seen, ["item_id", "items"], HOUR_S, FIVE_MIN_S)
+    ranked = rank_all(counts, ["window_end_ms"], "view_count", "item_id", within="items")
     return ranked.select("window_end_ms", "item_id", "view_count", "rnk")
 
 

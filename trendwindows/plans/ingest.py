@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from trendwindows.functions.csvfields import BLANK, INVALID, VALID, parse_lines
 from trendwindows.functions.timecols import utc_day
 from trendwindows.operators.scan import running_aggregate
-from trendwindows.plans.hot_items import hot_items_of
+from trendwindows.plans.hot_items import hot_items_of, reports_of
 from trendwindows.session import fresh_path
 from trendwindows.sources.csvfiles import numbered_lines
 from trendwindows.sources.tables import behavior_lines
@@ -118,15 +118,23 @@ def behavior_csv_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classify(behavior_lines(spark, tables_dir)).select("file_name", "line_no", "status")
 
 
-def behavior_csv_scan(spark: SparkSession, tables_dir: str,
-                      quarantine_path: str | None = None) -> DataFrame:
-    """Typed records of the valid lines; invalid lines go to a quarantine table."""
-    classified = classify(behavior_lines(spark, tables_dir))
-    target = quarantine_path or fresh_path(spark, "quarantine")
-    append_new_rows(invalid_lines(classified), target, ["file_name", "line_no"])
+def scan_job(lines: DataFrame, out: str) -> DataFrame:
+    """Typed records of the valid lines.
+
+    Invalid lines are added to the table ``out``/quarantine, and the numbers of blank, valid and
+    invalid lines of each run to ``out``/line_counts.
+    """
+    classified = classify(lines)
+    append_new_rows(invalid_lines(classified), f"{out}/quarantine", ["file_name", "line_no"])
+    status_counts(classified).write.mode("append").parquet(f"{out}/line_counts")
     return valid_records(classified)
 
 
+def behavior_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed records of the valid lines; invalid ones are set aside and all are counted."""
+    return scan_job(behavior_lines(spark, tables_dir), fresh_path(spark, "scan"))
+
+
 def behavior_file_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file: lines, blank and invalid lines, the first invalid line, clean or not."""
     classified = classify(behavior_lines(spark, tables_dir))
@@ -197,34 +205,44 @@ def hot_items_from_csv_files(spark: SparkSession, path: str) -> DataFrame:
     return hot_items_of(behavior_csv_records(spark, path))
 
 
+def write_leaderboards(top: DataFrame, out: str) -> DataFrame:
+    """Write ranked rows to ``out``/ranked (parquet) and a report for each window to ``out``/reports (text).
+
+    The reports are rendered from the stored rows, so the input is worked through once.
+    Returns the stored ranked rows.
+    """
+    top.write.parquet(f"{out}/ranked")
+    ranked = top.sparkSession.read.schema(top.schema).parquet(f"{out}/ranked")
+    reports_of(ranked).orderBy("window_end_ms").select("report").write.text(f"{out}/reports")
+    return ranked
+
+
 def hot_items_files_job(spark: SparkSession, path: str, out: str, size_s: int = 3600,
                         slide_s: int = 300, n: int = 3) -> DataFrame:
     """The strict hot-items job over CSV files: ranked rows and text reports.
 
     ``path`` is a file or a folder; windows of ``size_s`` seconds slide by
-    ``slide_s`` and list ``n`` items.
-
-    Ranked rows go to ``out``/ranked (parquet) and one leaderboard per window to
-    ``out``/reports (text).  An invalid line fails the first write, whose
-    commit never happens, so nothing is written; the reports are rendered from
-    the stored ranked rows, so the files are parsed once.  ``out`` must not
-    exist yet.  Returns the stored ranked rows.
+    ``slide_s`` and list ``n`` items.  The output is that of :func:`write_leaderboards`.
+    An invalid line fails the first write, whose commit never happens, so nothing is
+    written.  ``out`` must not exist yet.  Returns the stored ranked rows.
     """
-    from trendwindows.plans.hot_items import reports_of
+    return write_leaderboards(hot_items_of(behavior_csv_records(spark, path), size_s, slide_s, n), out)
 
-    hot_items_of(behavior_csv_records(spark, path), size_s, slide_s, n).write.parquet(f"{out}/ranked")
-    ranked = spark.read.parquet(f"{out}/ranked")
-    reports_of(ranked).orderBy("window_end_ms").select("report").write.text(f"{out}/reports")
-    return ranked
 
+def tolerant_hot_items_job(lines: DataFrame, out: str, size_s: int = 3600, slide_s: int = 300,
+                           n: int = 3) -> DataFrame:
+    """The hot-items job over raw lines that sets invalid ones aside in ``out``/quarantine.
 
-def hot_items_tolerant_files(spark: SparkSession, tables_dir: str,
-                             quarantine_path: str | None = None) -> DataFrame:
+    Otherwise as :func:`hot_items_files_job`.
+    """
+    classified = classify(lines)
+    append_new_rows(invalid_lines(classified), f"{out}/quarantine", ["file_name", "line_no"])
+    return write_leaderboards(hot_items_of(valid_records(classified), size_s, slide_s, n), out)
+
+
+def hot_items_tolerant_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hot items from raw lines, setting invalid lines aside instead of failing."""
-    classified = classify(behavior_lines(spark, tables_dir))
-    target = quarantine_path or fresh_path(spark, "quarantine")
-    append_new_rows(invalid_lines(classified), target, ["file_name", "line_no"])
-    return hot_items_of(valid_records(classified))
+    return tolerant_hot_items_job(behavior_lines(spark, tables_dir), fresh_path(spark, "tolerant-hot-items"))
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -15,6 +15,7 @@ from trendwindows.functions.tokens import tokenize
 from trendwindows.operators.lines import lines_from_chunks, tokens_of
 from trendwindows.operators.ranking import top_n
 from trendwindows.operators.windows import sliding_counts
+from trendwindows.session import fresh_path
 from trendwindows.sources.tables import text_chunks, text_lines
 
 US = 1_000_000
@@ -46,6 +47,11 @@ def windowed_word_counts(lines: DataFrame, size_s: int = WORD_WINDOW_S,
     )
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def word_count_text_files(spark: SparkSession, path: str, size_s: int = WORD_WINDOW_S) -> DataFrame:
     """Occurrences of each word per window of arrival, over the text files under ``path``.
 
@@ -59,8 +65,12 @@ def word_count_text_files(spark: SparkSession, path: str, size_s: int = WORD_WIN
 
 def word_count_files_job(spark: SparkSession, path: str, out: str, size_s: int = WORD_WINDOW_S) -> DataFrame:
     """Write the word counts of :func:`word_count_text_files` to the new folder ``out``; returns them as stored."""
-    word_count_text_files(spark, path, size_s).write.parquet(out)
-    return spark.read.parquet(out)
+    return _stored(word_count_text_files(spark, path, size_s), out)
+
+
+def word_count_chunks_job(chunks: DataFrame, out: str, size_s: int = WORD_WINDOW_S) -> DataFrame:
+    """Write the word counts of raw connection chunks to the new folder ``out``; returns them as stored."""
+    return _stored(windowed_word_counts(lines_from_chunks(chunks), size_s), out)
 
 
 def text_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,10 +110,20 @@ def window_word_count(spark: SparkSession, tables_dir: str,
     return windowed_word_counts(text_lines(spark, tables_dir), size_s)
 
 
+def printed_word_counts_job(lines: DataFrame, out: str, size_s: int = WORD_WINDOW_S) -> DataFrame:
+    """Write windowed word counts as ``(word,cnt)`` lines to ``out``/text.
+
+    The table ``out``/table, which is returned, says to which window and word each line belongs.
+    """
+    pair = printed_pair(F.col("word"), F.col("cnt")).alias("printed")
+    printed = _stored(windowed_word_counts(lines, size_s).select("window_start", "word", pair), f"{out}/table")
+    printed.select("printed").write.text(f"{out}/text")
+    return printed
+
+
 def word_count_printed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Windowed word counts printed as ``(word,cnt)`` lines."""
-    counts = window_word_count(spark, tables_dir)
-    return counts.select("window_start", "word", printed_pair(F.col("word"), F.col("cnt")).alias("printed"))
+    return printed_word_counts_job(text_lines(spark, tables_dir), fresh_path(spark, "printed-words"))
 
 
 def word_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,7 +204,7 @@ def line_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_count_from_chunks(spark: SparkSession, tables_dir: str,
                            size_s: int = WORD_WINDOW_S) -> DataFrame:
     """The word-count job from raw connection bytes: lines, tokens, 5-second counts."""
-    return windowed_word_counts(lines_from_chunks(text_chunks(spark, tables_dir)), size_s)
+    return word_count_chunks_job(text_chunks(spark, tables_dir), fresh_path(spark, "chunk-words"), size_s)
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -29,20 +29,17 @@ def _drop_one_trailing_cr(text):
 def chunk_pieces(chunks: DataFrame) -> DataFrame:
     """One row per LF-separated piece of each chunk, with its line number.
 
+    The payload goes through the running count with its chunk, so it is shuffled once.
     Output: conn_id, chunk_id, arrival_time, pos, n_lf, line_no, piece.
     """
-    with_lf = chunks.select(
-        "conn_id", "chunk_id", "arrival_time",
-        F.split(F.col("payload"), "\n", -1).alias("pieces"),
-    ).withColumn("n_lf", F.size("pieces") - 1)
-    counts = with_lf.select("conn_id", "chunk_id", "n_lf")
-    before = running_aggregate(
-        counts, ["conn_id"], ["chunk_id"], "n_lf", "sum", inclusive=False, out="lf_before"
-    ).select("conn_id", "chunk_id", F.coalesce("lf_before", F.lit(0)).alias("lf_before"))
-    joined = with_lf.join(before, ["conn_id", "chunk_id"])
-    return joined.select(
-        "conn_id", "chunk_id", "arrival_time", "n_lf", "lf_before",
-        F.posexplode("pieces").alias("pos", "piece"),
+    n_lf = F.length("payload") - F.length(F.replace("payload", F.lit("\n"), F.lit("")))
+    counted = running_aggregate(
+        chunks.select("conn_id", "chunk_id", "arrival_time", "payload", n_lf.alias("n_lf")),
+        ["conn_id"], ["chunk_id"], "n_lf", "sum", inclusive=False, out="lf_before",
+    )
+    return counted.select(
+        "conn_id", "chunk_id", "arrival_time", "n_lf", F.coalesce("lf_before", F.lit(0)).alias("lf_before"),
+        F.posexplode(F.split("payload", "\n", -1)).alias("pos", "piece"),
     ).select(
         "conn_id", "chunk_id", "arrival_time", "pos", "n_lf",
         (F.col("lf_before") + F.col("pos") + 1).cast("long").alias("line_no"),

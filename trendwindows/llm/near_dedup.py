@@ -148,7 +148,8 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, width: int, percent: int)
 
     kind = texts.schema["id"].dataType.simpleString()
     paired = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
-    texts = texts.join(paired, "id", "left_semi")  # so that no other text is moved
+    # no other text is moved twice; as the pairs grow with the corpus, they are never broadcast
+    texts = texts.join(paired.hint("shuffle_hash"), "id", "left_semi")
     with_a = pairs.join(texts.withColumnsRenamed({"id": "a", "text": "text_a"}), "a")
     with_both = with_a.join(texts.withColumnsRenamed({"id": "b", "text": "text_b"}), "b")
     return with_both.select("a", "b", "text_a", "text_b").mapInArrow(verify, f"a {kind}, b {kind}")
@@ -233,7 +234,7 @@ def missing_links(
     ).where("parts > 1")
     chosen = stored(member.join(mixed, "bucket"), "buckets")
     needed = stored(chosen.select("id").distinct(), "members")
-    sets = set_bytes(texts.join(needed, "id", "left_semi"), width).dropDuplicates(["id"])
+    sets = set_bytes(texts.join(needed.hint("shuffle_hash"), "id", "left_semi"), width).dropDuplicates(["id"])
     known = nodes.select("id", "sketch", "bands").join(sets, "id")
     rows, columns = F.ceil((F.col("size") - F.col("most.n")) / BLOCK), F.ceil(F.col("size") / BLOCK)
 

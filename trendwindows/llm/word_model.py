@@ -1,11 +1,14 @@
-"""Perplexity of texts under a word model of trusted ones, counted and joined by Spark.
+"""Perplexity of texts under a word model of trusted ones.
 
-An interpolated modified Kneser-Ney model of three words (Chen and Goodman, 1998).  Its
-counts grow with the trusted text and never meet in one place: every n-gram is a row,
-found by its hash.  The logarithm of a text's probability is a sum over its n-grams: each
-one adds what it changes against the shorter n-gram, and what its words leave to others
-as a context.  So one join of each text's counted n-grams with the model scores it, and
-n-grams that the model lacks add nothing.
+An interpolated modified Kneser-Ney model of three words (Chen and Goodman, 1998).  Spark
+counts the n-grams of the trusted texts in shards of their hashes and joins the counts of
+longer and shorter ones.  The logarithm of a text's probability is then a sum over its
+n-grams: each one adds what it changes against the shorter n-gram, and what its words leave
+to others as a context; n-grams that the model lacks add nothing.
+
+The model is stored in the shared folder, where each worker process reads it once and looks
+up all n-grams of its texts.  It takes 20 bytes an n-gram, so the trusted texts must be a
+bounded sample.
 
 An n-gram that only one text has says nothing about that text, so it is not used there.
 """
@@ -13,14 +16,18 @@ An n-gram that only one text has says nothing about that text, so it is not used
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.dataset as ds
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendwindows.llm.storage import stored
+from trendwindows.llm.storage import filesystem, stored
 from trendwindows.llm.textbytes import Texts, combine, text_slices, words_of
+from trendwindows.session import fresh_path
 
 _START, _END = np.uint64(1), np.uint64(2)
 
@@ -60,35 +67,6 @@ def trigrams(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(compute, "text bigint, abc bigint, ab bigint, bc bigint, b bigint, c bigint")
 
 
-def counted_ngrams(texts: DataFrame) -> DataFrame:
-    """Rows (text, gram, n): the n-grams of each text, those of the starts included."""
-
-    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.column(0).to_numpy()
-            for part in text_slices(batch.column(1)):
-                doc, word = padded_words(part)
-                pair = combine(word[:-1], word[1:])
-                two, three = doc[1:] == doc[:-1], doc[2:] == doc[:-2]
-                triple = combine(pair[:-1], word[2:])
-                # the second start is a context, the first is not
-                docs = np.r_[doc[1:][two], doc[1:][two], doc[2:][three]]
-                gram = np.r_[word[1:][two], pair[two], triple[three]]
-                order = np.lexsort((gram, docs))
-                docs, gram = docs[order], gram[order]
-                first = np.flatnonzero(np.r_[True, (docs[1:] != docs[:-1]) | (gram[1:] != gram[:-1])][: len(docs)])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(keys[part.first + docs[first]]),
-                        pa.array(gram[first].view(np.int64)),
-                        pa.array(np.diff(np.r_[first, len(docs)]), pa.int32()),
-                    ],
-                    names=["text", "gram", "n"],
-                )
-
-    return texts.mapInArrow(compute, "text bigint, gram bigint, n int")
-
-
 def _discount(counts: DataFrame) -> Column:
     """Discount of the column ``n``, from how many rows have the counts 1 to 4."""
     few = counts.agg(*[F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)]).first()
@@ -98,9 +76,12 @@ def _discount(counts: DataFrame) -> Column:
     return F.when(F.col("n") == 1, by[0]).when(F.col("n") == 2, by[1]).otherwise(by[2])
 
 
-def train(trusted: DataFrame) -> tuple[DataFrame, float]:
-    """The model of the texts (key, text): rows (gram, value, only), and the logarithm of an
-    unknown word's probability.  ``only`` is the key of the one text that has the n-gram."""
+def train(trusted: DataFrame) -> tuple[str, float]:
+    """The model of the texts (key, text) and the logarithm of an unknown word's probability.
+
+    The model is a stored table with rows (gram, value, only); ``only`` is the key of the one
+    text that has the n-gram.  Its folder is returned.
+    """
     span = [F.min("lo").alias("lo"), F.max("hi").alias("hi")]
     found = trigrams(trusted).withColumns({"lo": F.col("text"), "hi": F.col("text")})
     three = found.groupBy("abc", "ab", "bc", "b", "c").agg(F.count("*").alias("n"), *span)
@@ -139,28 +120,57 @@ def train(trusted: DataFrame) -> tuple[DataFrame, float]:
         rows = rows.union(part)
     rows = rows.toDF("gram", "value", "lo", "hi").groupBy("gram").agg(F.sum("value").alias("value"), *span)
     only = F.when(F.col("lo") == F.col("hi"), F.col("lo"))
-    return stored(rows.select("gram", "value", only.alias("only")), "word-model"), float(np.log(unknown))
-
-
-def word_perplexity(texts: DataFrame, trusted: DataFrame) -> DataFrame:
-    """Rows (key, words, word_score) for the texts (key, text) that have words: the logarithm of the
-    perplexity by word under the model of the trusted texts."""
-    model, unknown = train(trusted)
-    grams = counted_ngrams(texts)
-    shared = F.col("only").isNull() | (F.col("only") != F.col("text"))
-    found = grams.join(model.hint("shuffle_hash"), "gram").where(shared)
-    sums = found.groupBy("text").agg(F.sum(F.col("n") * F.col("value")).alias("sum"))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch.column(1)):
-                n = np.bincount(words_of(part).doc, minlength=len(part.offsets) - 1)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(part.first, len(n)), pa.array(n, pa.int64())], names=["text", "words"]
-                )
-
-    # equal texts are summed together, so their ends and words are too
-    sizes = texts.mapInArrow(count, "text bigint, words bigint").where("words > 0")
-    sizes = sizes.groupBy("text").agg(F.max("words").alias("words"), F.sum(F.col("words") + 1).alias("places"))
-    score = -(F.coalesce("sum", F.lit(0.0)) / F.col("places") + F.lit(unknown))
-    return sizes.join(sums, "text", "left").select(F.col("text").alias("key"), "words", score.alias("word_score"))
+    path = fresh_path(rows.sparkSession, "word-model")
+    rows.select("gram", F.col("value").cast("float"), only.alias("only")).write.parquet(path)
+    return path, float(np.log(unknown))
+
+
+@lru_cache(maxsize=1)
+def _model(path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """N-grams in order, their values, and the texts that alone have them (0 for none)."""
+    files, folder = filesystem(path)
+    table = ds.dataset(folder, filesystem=files, format="parquet").to_table()
+    gram = table["gram"].to_numpy()
+    order = np.argsort(gram)
+    return gram[order], table["value"].to_numpy()[order], pc.fill_null(table["only"], 0).to_numpy()[order]
+
+
+def _values(path: str, gram: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """What n-grams of some texts (given by their keys) add."""
+    known, value, only = _model(path)
+    if not len(known):
+        return np.zeros(len(gram))
+    order = np.argsort(gram)  # neighbouring look-ups meet in the cache
+    at = np.empty(len(gram), np.int64)
+    at[order] = np.searchsorted(known, gram[order])
+    at = np.minimum(at, len(known) - 1)
+    return np.where((known[at] == gram) & (only[at] != text), value[at], 0)
+
+
+def word_perplexity(path: str, unknown: float):
+    """Function of a text and its :func:`text_key` under the model that :func:`train` gave.
+
+    Gives ``words`` and ``score``, the logarithm of the perplexity by word; null without words.
+    """
+
+    @F.arrow_udf("words bigint, score double")
+    def measure(texts: pa.Array, keys: pa.Array) -> pa.Array:
+        sizes, scores, keys = [np.zeros(0, np.int64)], [np.zeros(0)], keys.to_numpy()
+        for part in text_slices(texts):
+            n = len(part.offsets) - 1
+            doc, word = padded_words(part)
+            pair = combine(word[:-1], word[1:])
+            two, three = doc[1:] == doc[:-1], doc[2:] == doc[:-2]
+            triple = combine(pair[:-1], word[2:])
+            # the second start is a context, the first is not
+            docs = np.r_[doc[1:][two], doc[1:][two], doc[2:][three]]
+            gram = np.r_[word[1:][two], pair[two], triple[three]].view(np.int64)
+            sums = np.bincount(docs, _values(path, gram, keys[part.first + docs]), n)
+            words = np.maximum(np.bincount(doc, minlength=n) - 3, 0)
+            sizes.append(words)
+            scores.append(-(sums / (words + 1) + unknown))
+        words = np.concatenate(sizes)
+        columns = [pa.array(words), pa.array(np.concatenate(scores))]
+        return pa.StructArray.from_arrays(columns, names=["words", "score"], mask=pa.array(words == 0))
+
+    return measure.asNondeterministic()  # so that Spark computes it once, not for every field

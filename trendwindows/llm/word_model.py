@@ -17,10 +17,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.dataset as ds
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,92 +47,151 @@ def padded_words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return doc[order], key[order]
 
 
-def trigrams(texts: DataFrame) -> DataFrame:
-    """Rows (text, abc, ab, bc, b, c) for every three neighbouring words a, b and c; ``texts``
-    has the columns key and text."""
+class Grams(NamedTuple):
+    """Different n-grams: how often each occurs, a text that has it, and whether others have it too."""
+
+    key: np.ndarray
+    n: np.ndarray
+    text: np.ndarray
+    shared: np.ndarray
+    first: np.ndarray  # where each one stands in ``order``
+    order: np.ndarray  # of the rows that were counted
+
+
+def count_grams(key: np.ndarray, text: np.ndarray, shared: np.ndarray | None = None) -> Grams:
+    order = np.argsort(key, kind="stable")
+    first = np.flatnonzero(np.diff(key[order], prepend=~key[order[:1]]))
+    low, high = (f.reduceat(text[order], first) if len(first) else text[:0] for f in (np.minimum, np.maximum))
+    more = low != high
+    if shared is not None and len(first):
+        more |= np.logical_or.reduceat(shared[order], first)
+    return Grams(key[order[first]], np.diff(np.append(first, len(key))), low, more, first, order)
+
+
+def word_triples(texts: DataFrame) -> DataFrame:
+    """Rows (ab, b, c, text) for every three neighbouring words a, b and c of the texts (key, text)."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column(0).to_numpy()
             for part in text_slices(batch.column(1)):
                 doc, c = padded_words(part)
-                pair = combine(c[:-1], c[1:])
                 at = np.flatnonzero(doc[2:] == doc[:-2])
-                columns = [combine(pair[at], c[at + 2]), pair[at], pair[at + 1], c[at + 1], c[at + 2]]
+                columns = [combine(c[:-1], c[1:])[at], c[at + 1], c[at + 2]]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[part.first + doc[at]]), *(pa.array(x.view(np.int64)) for x in columns)],
-                    names=["text", "abc", "ab", "bc", "b", "c"],
+                    [*(pa.array(x.view(np.int64)) for x in columns), pa.array(keys[part.first + doc[at]])],
+                    names=["ab", "b", "c", "text"],
                 )
 
-    return texts.mapInArrow(compute, "text bigint, abc bigint, ab bigint, bc bigint, b bigint, c bigint")
+    return texts.mapInArrow(compute, "ab bigint, b bigint, c bigint, text bigint")
+
 
+def _few(n: np.ndarray) -> list[int]:
+    return np.bincount(np.minimum(n, 5), minlength=6)[1:5].tolist()
 
-def _discount(counts: DataFrame) -> Column:
-    """Discount of the column ``n``, from how many rows have the counts 1 to 4."""
-    few = counts.agg(*[F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)]).first()
+
+def _discounts(few: list[int]) -> np.ndarray:
+    """Discounts for counts of 0, 1, 2 and more, from how many n-grams have the counts 1 to 4."""
     n1, n2, n3, n4 = (max(1, n) for n in few)
     y = n1 / (n1 + 2 * n2)
-    by = np.clip([1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0.05, (0.95, 1.95, 2.95)).tolist()
-    return F.when(F.col("n") == 1, by[0]).when(F.col("n") == 2, by[1]).otherwise(by[2])
+    found = [1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3]
+    return np.array([0.0, *np.clip(found, 0.05, (0.95, 1.95, 2.95))])
+
+
+def _shard(table: pa.Table) -> tuple[Grams, np.ndarray, np.ndarray, Grams, np.ndarray]:
+    """The three-word grams of a shard with their ab and b, and its two-word grams with their c.
+
+    A two-word gram counts as often as different words precede it.
+    """
+    ab, b, c = (table[x].to_numpy().view(np.uint64) for x in ("ab", "b", "c"))
+    three = count_grams(combine(ab, c), table["text"].to_numpy())
+    at = three.order[three.first]
+    two = count_grams(combine(b[at], c[at]), three.text, three.shared)
+    return three, ab[at], b[at], two, c[at][two.order[two.first]]
+
+
+def chances(grams: Grams, context: np.ndarray, shorter: np.ndarray, less: np.ndarray):
+    """Chance of each gram's last word after its context, what the shorter gram gives to it, and
+    the contexts with the share that each leaves to shorter grams."""
+    less = less[np.minimum(grams.n, 3)]
+    known = count_grams(context, grams.text, grams.shared)
+    place = np.empty(len(context), np.int64)
+    place[known.order] = np.repeat(np.arange(len(known.key)), known.n)
+    total = np.bincount(place, grams.n, len(known.key))
+    rest = np.bincount(place, less, len(known.key)) / np.maximum(total, 1)
+    below = rest[place] * shorter
+    return (grams.n - less) / np.maximum(total, 1)[place] + below, below, known, rest
 
 
 def train(trusted: DataFrame) -> tuple[str, float]:
     """The model of the texts (key, text) and the logarithm of an unknown word's probability.
 
-    The model is a stored table with rows (gram, value, only); ``only`` is the key of the one
-    text that has the n-gram.  Its folder is returned.
+    Word triples are dealt to shards by their middle word.  A shard then has all that counts
+    of three- and two-word grams and their contexts need; only the counts of single words, as many
+    as the bounded sample has different words, are joined across shards.  The model is a stored
+    table with rows (gram, value, text, shared); its folder is returned.
     """
-    span = [F.min("lo").alias("lo"), F.max("hi").alias("hi")]
-    found = trigrams(trusted).withColumns({"lo": F.col("text"), "hi": F.col("text")})
-    three = found.groupBy("abc", "ab", "bc", "b", "c").agg(F.count("*").alias("n"), *span)
-    three = stored(three, "trigrams")
-    three = three.withColumn("less", _discount(three))
-    two = stored(three.groupBy("bc", "b", "c").agg(F.count("*").alias("n"), *span), "bigrams")
-    two = two.withColumn("less", _discount(two))
-    one = stored(two.groupBy("c").agg(F.count("*").alias("n"), *span), "words")
-    one = one.withColumn("less", _discount(one))
-    words, total, less = one.agg(F.count("*"), F.sum("n"), F.sum("less")).first()
-    unknown = (less or 1) / (total or 1) / (words + 1)
-    one = one.withColumn("p", (F.col("n") - F.col("less")) / F.lit(total or 1) + F.lit(unknown))
-
-    def contexts(grams: DataFrame, context: str) -> DataFrame:
-        sums = grams.groupBy(context).agg(F.sum("n").alias("all"), F.sum("less").alias("rest"), *span)
-        return sums.withColumn("rest", F.col("rest") / F.col("all"))
-
-    def chances(grams: DataFrame, context: str, shorter: DataFrame, key: str) -> DataFrame:
-        """``p`` of the last word after its context, and ``below``: what the shorter one gives."""
-        known = grams.join(contexts(grams, context).select(context, "all", "rest"), context)
-        known = known.join(shorter.select(key, F.col("p").alias("short")), key)
-        below = F.col("rest") * F.col("short")
-        return known.withColumn("below", below).withColumn("p", (F.col("n") - F.col("less")) / F.col("all") + below)
-
-    two_p = stored(chances(two, "b", one, "c"), "bigrams")
-    three_p = chances(three, "ab", two_p, "bc")
-    parts = [
-        one.select("c", F.log(F.col("p") / F.lit(unknown)), "lo", "hi"),
-        contexts(two, "b").select("b", F.log("rest"), "lo", "hi"),
-        two_p.select("bc", F.log(F.col("p") / F.col("below")), "lo", "hi"),
-        contexts(three, "ab").select("ab", F.log("rest"), "lo", "hi"),
-        three_p.select("abc", F.log(F.col("p") / F.col("below")), "lo", "hi"),
-    ]
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.union(part)
-    rows = rows.toDF("gram", "value", "lo", "hi").groupBy("gram").agg(F.sum("value").alias("value"), *span)
-    only = F.when(F.col("lo") == F.col("hi"), F.col("lo"))
-    path = fresh_path(rows.sparkSession, "word-model")
-    rows.select("gram", F.col("value").cast("float"), only.alias("only")).write.parquet(path)
+    spark = trusted.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    triples = stored(word_triples(trusted).withColumn("shard", F.pmod("b", F.lit(parts)).cast("int")), "word-triples")
+    triples = triples.repartition(parts, "shard").groupBy("shard")
+
+    def count(table: pa.Table) -> pa.Table:
+        three, _, _, two, last = _shard(table)
+        one = count_grams(last, two.text, two.shared)
+        columns = [pa.array([x]) for x in (_few(three.n), _few(two.n), one.key.view(np.int64), one.n, one.text, one.shared)]
+        return pa.table(columns, names=["three", "two", "word", "n", "text", "shared"])
+
+    counts = stored(triples.applyInArrow(
+        count, "three array<bigint>, two array<bigint>, word array<bigint>, n array<bigint>, text array<bigint>, shared array<boolean>"
+    ), "word-counts")
+    few = counts.agg(*[F.coalesce(F.sum(F.col(c)[i]), F.lit(0)) for c in ("three", "two") for i in range(4)]).first()
+    words = counts.select(F.explode(F.arrays_zip("word", "n", "text", "shared")).alias("x")).groupBy("x.word").agg(
+        F.sum("x.n").alias("n"), F.min("x.text").alias("text"),
+        (F.bool_or("x.shared") | (F.min("x.text") != F.max("x.text"))).alias("shared")).toPandas()
+    words = words.sort_values("word")
+    word, n = words["word"].to_numpy(np.int64), words["n"].to_numpy(np.int64)
+    less = _discounts(_few(n))[np.minimum(n, 3)]
+    total = max(int(n.sum()), 1)
+    unknown = (less.sum() or 1) / total / (len(n) + 1)
+    p = (n - less) / total + unknown
+    less_three, less_two = _discounts(list(few[:4])), _discounts(list(few[4:]))
+
+    def model(table: pa.Table) -> pa.Table:
+        three, ab, b, two, last = _shard(table)
+        middle = b[two.order[two.first]]
+        p_two, below_two, one_context, rest_one = chances(two, middle, p[np.searchsorted(word, last.view(np.int64))], less_two)
+        shorter = np.empty(len(three.key))
+        shorter[two.order] = np.repeat(p_two, two.n)
+        p_three, below_three, two_context, rest_two = chances(three, ab, shorter, less_three)
+        rows = [(three, p_three / below_three), (two, p_two / below_two), (one_context, rest_one), (two_context, rest_two)]
+        return _rows([x for x, _ in rows], np.log(np.concatenate([v for _, v in rows])))
+
+    path = fresh_path(spark, "word-model")
+    single = Grams(word.view(np.uint64), n, words["text"].to_numpy(np.int64), words["shared"].to_numpy(bool), n, n)
+    schema = "gram bigint, value float, text bigint, shared boolean"
+    triples.applyInArrow(model, schema).write.parquet(path)
+    spark.createDataFrame(_rows([single], np.log(p / unknown)), schema).write.mode("append").parquet(path)
     return path, float(np.log(unknown))
 
 
+def _rows(grams: list[Grams], value: np.ndarray) -> pa.Table:
+    key, text, shared = (np.concatenate([getattr(g, c) for g in grams]) for c in ("key", "text", "shared"))
+    return pa.table({"gram": key.view(np.int64), "value": value.astype(np.float32), "text": text, "shared": shared})
+
+
 @lru_cache(maxsize=1)
 def _model(path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """N-grams in order, their values, and the texts that alone have them (0 for none)."""
+    """N-grams in order, their values, and the texts that alone have them (0 for none).
+
+    A gram's value as a context is a row of its own, which is added here.
+    """
     files, folder = filesystem(path)
     table = ds.dataset(folder, filesystem=files, format="parquet").to_table()
-    gram = table["gram"].to_numpy()
-    order = np.argsort(gram)
-    return gram[order], table["value"].to_numpy()[order], pc.fill_null(table["only"], 0).to_numpy()[order]
+    grams = count_grams(table["gram"].to_numpy(), table["text"].to_numpy(), table["shared"].to_numpy())
+    value = table["value"].to_numpy()[grams.order]
+    value = np.add.reduceat(value, grams.first) if len(value) else value
+    return grams.key, value, np.where(grams.shared, 0, grams.text)
 
 
 def _values(path: str, gram: np.ndarray, text: np.ndarray) -> np.ndarray:

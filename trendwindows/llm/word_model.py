@@ -7,7 +7,7 @@ n-grams: each one adds what it changes against the shorter n-gram, and what its
 to others as a context; n-grams that the model lacks add nothing.
 
 The model is stored in the shared folder, where each worker process reads it once and looks
-up all n-grams of its texts.  It takes 20 bytes an n-gram, so the trusted texts must be a
+up all n-grams of its texts.  It takes 16 bytes an n-gram, so the trusted texts must be a
 bounded sample.
 
 An n-gram that only one text has says nothing about that text, so it is not used there.
@@ -129,7 +129,8 @@ def train(trusted: DataFrame) -> tuple[str, float]:
     Word triples are dealt to shards by their middle word.  A shard then has all that counts
     of three- and two-word grams and their contexts need; only the counts of single words, as many
     as the bounded sample has different words, are joined across shards.  The model is a stored
-    table with rows (gram, value, text, shared); its folder is returned.
+    table with rows (gram, value, only); its folder is returned.  ``only`` is the lower half of the
+    key of the one text that has the gram, null if there are more.
     """
     spark = trusted.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -167,11 +168,12 @@ def train(trusted: DataFrame) -> tuple[str, float]:
         rows = [(three, p_three / below_three), (two, p_two / below_two), (one_context, rest_one), (two_context, rest_two)]
         return _rows([x for x, _ in rows], np.log(np.concatenate([v for _, v in rows])))
 
-    path = fresh_path(spark, "word-model")
     single = Grams(word.view(np.uint64), n, words["text"].to_numpy(np.int64), words["shared"].to_numpy(bool), n, n)
     schema = "gram bigint, value float, text bigint, shared boolean"
-    triples.applyInArrow(model, schema).write.parquet(path)
-    spark.createDataFrame(_rows([single], np.log(p / unknown)), schema).write.mode("append").parquet(path)
+    rows = triples.applyInArrow(model, schema).union(spark.createDataFrame(_rows([single], np.log(p / unknown)), schema))
+    only = F.when(~F.bool_or("shared") & (F.min("text") == F.max("text")), F.min("text").bitwiseAND(0xFFFFFFFF))
+    path = fresh_path(spark, "word-model")  # a gram that is a context too has a value for either
+    rows.groupBy("gram").agg(F.sum("value").cast("float").alias("value"), only.alias("only")).write.parquet(path)
     return path, float(np.log(unknown))
 
 
@@ -182,16 +184,14 @@ def _rows(grams: list[Grams], value: np.ndarray) -> pa.Table:
 
 @lru_cache(maxsize=1)
 def _model(path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """N-grams in order, their values, and the texts that alone have them (0 for none).
-
-    A gram's value as a context is a row of its own, which is added here.
-    """
+    """N-grams in order, their values, and the texts that alone have them."""
     files, folder = filesystem(path)
-    table = ds.dataset(folder, filesystem=files, format="parquet").to_table()
-    grams = count_grams(table["gram"].to_numpy(), table["text"].to_numpy(), table["shared"].to_numpy())
-    value = table["value"].to_numpy()[grams.order]
-    value = np.add.reduceat(value, grams.first) if len(value) else value
-    return grams.key, value, np.where(grams.shared, 0, grams.text)
+    stored_model = ds.dataset(folder, filesystem=files, format="parquet")
+    column = lambda name: stored_model.to_table([name], use_threads=False)[name]
+    gram = column("gram").to_numpy()
+    order = np.argsort(gram).astype(np.int32)
+    only = column("only").fill_null(-1).to_numpy().astype(np.uint32)  # nobody has half a key of -1, nearly
+    return gram[order], column("value").to_numpy()[order], only[order]
 
 
 def _values(path: str, gram: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -203,7 +203,7 @@ def _values(path: str, gram: np.ndarray, text: np.ndarray) -> np.ndarray:
     at = np.empty(len(gram), np.int64)
     at[order] = np.searchsorted(known, gram[order])
     at = np.minimum(at, len(known) - 1)
-    return np.where((known[at] == gram) & (only[at] != text), value[at], 0)
+    return np.where((known[at] == gram) & (only[at] != text.astype(np.uint32)), value[at], 0)
 
 
 def word_perplexity(path: str, unknown: float):

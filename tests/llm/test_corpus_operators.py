@@ -17,12 +17,14 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from trendwindows.llm import fingerprints, language_model, near_dedup, packing, passage_dedup
 from trendwindows.llm import prefix_bpe, queries, repetition, token_files, url_filter, warc
 from trendwindows.llm.encoding import text_encoder
+from trendwindows.llm.storage import stored
 from trendwindows.llm.textbytes import text_slices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -324,3 +326,17 @@ def test_empty_tables(docs, vocabularies, scratch, spark):
     manifest = warc.write_archives(pages, f"{scratch}/no-pages")
     assert warc.read_archives(spark, f"{scratch}/no-pages", manifest).count() == 0
     assert url_filter.judge_urls(pages).count() == 0
+
+
+def test_pipeline_keeps_columns_named_like_its_own(spark, data_root, vocabularies):
+    tables = f"{data_root}/sf0.001"
+    names = ["row_id", "quality", "fluency", "passages", "row", "id"]
+    docs = queries.documents(spark, tables).select("*", *[F.lit(f"own {n}").alias(n) for n in names])
+    columns = docs.columns
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stored(stage(spark, docs, tables), name.replace(" ", "-"))
+        assert docs.columns[: len(columns)] == columns and docs.count() > 0
+        assert docs.select(*names).distinct().collect() == [tuple(f"own {n}" for n in names)]
+    assert docs.columns == columns
+    pieces = corpus_pipeline.STAGES[-1][1](spark, docs, tables)
+    assert pieces.select("doc_id").distinct().count() == docs.count()

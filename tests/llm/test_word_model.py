@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from trendwindows.llm import word_model
@@ -55,17 +56,16 @@ def test_perplexity_equals_the_formulas(spark):
     trusted = trusted + trusted  # so that no n-gram belongs to one text only
     keyed = [(i, t) for i, t in enumerate(trusted, 1)]
     read = [prose() + " unseen" * (i % 2) for i in range(20)] + ["the", "unseen"]
-    measure = word_model.word_perplexity(*word_model.train(spark.createDataFrame(keyed, "key long, text string")))
-    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*read, "", None, " \n"])], "id int, text string")
-    got = docs.select("id", measure("text", word_model.text_key(F.col("text"))).alias("m")).orderBy("id").collect()
-    assert [r.m for r in got[len(read):]] == [None] * 3
-    assert [r.m.words for r in got[: len(read)]] == [len(t.split()) for t in read]
-    assert np.allclose([r.m.score for r in got[: len(read)]], [expected(trusted, t) for t in read], atol=1e-4)
+    model = word_model.read_model(*word_model.train(spark.createDataFrame(keyed, "key long, text string")))
+    words, scores = word_model.word_perplexity(model, pa.array([*read, "", None, " \n"]), np.zeros(len(read) + 3, int))
+    assert words.tolist() == [len(t.split()) for t in read] + [0] * 3
+    assert np.allclose(scores[: len(read)], [expected(trusted, t) for t in read], atol=1e-4)
 
 
 def test_grams_of_one_text_only_do_not_speak_for_it(spark):
     texts = ["one two three four", "five six seven eight", "one two five six"]
     df = spark.createDataFrame([(t,) for t in texts], "text string").select(word_model.text_key(F.col("text")).alias("key"), "text")
-    measure = word_model.word_perplexity(*word_model.train(df))
-    own, other = df.select(measure("text", "key").alias("a"), measure("text", F.lit(5).cast("long")).alias("b")).first()
-    assert own.score > other.score
+    key = df.where(F.col("text") == texts[0]).first().key
+    model = word_model.read_model(*word_model.train(df))
+    _, (own, other) = word_model.word_perplexity(model, pa.array(texts[:1] * 2), np.array([key, 5]))
+    assert own > other

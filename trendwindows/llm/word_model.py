@@ -6,8 +6,8 @@ longer and shorter ones.  The logarithm of a text's probability is then a sum ov
 n-grams: each one adds what it changes against the shorter n-gram, and what its words leave
 to others as a context; n-grams that the model lacks add nothing.
 
-The model is stored in the shared folder, where each worker process reads it once and looks
-up all n-grams of its texts.  It takes 16 bytes an n-gram, so the trusted texts must be a
+The model is stored in the shared folder, where each task reads it once and looks up all
+n-grams of its texts.  It takes 16 bytes an n-gram, so the trusted texts must be a
 bounded sample.
 
 An n-gram that only one text has says nothing about that text, so it is not used there.
@@ -16,7 +16,6 @@ An n-gram that only one text has says nothing about that text, so it is not used
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -182,21 +181,28 @@ def _rows(grams: list[Grams], value: np.ndarray) -> pa.Table:
     return pa.table({"gram": key.view(np.int64), "value": value.astype(np.float32), "text": text, "shared": shared})
 
 
-@lru_cache(maxsize=1)
-def _model(path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+class Model(NamedTuple):
     """N-grams in order, their values, and the texts that alone have them."""
+
+    gram: np.ndarray
+    value: np.ndarray
+    only: np.ndarray
+    unknown: float
+
+
+def read_model(path: str, unknown: float) -> Model:
     files, folder = filesystem(path)
     stored_model = ds.dataset(folder, filesystem=files, format="parquet")
     column = lambda name: stored_model.to_table([name], use_threads=False)[name]
     gram = column("gram").to_numpy()
     order = np.argsort(gram).astype(np.int32)
     only = column("only").fill_null(-1).to_numpy().astype(np.uint32)  # nobody has half a key of -1, nearly
-    return gram[order], column("value").to_numpy()[order], only[order]
+    return Model(gram[order], column("value").to_numpy()[order], only[order], unknown)
 
 
-def _values(path: str, gram: np.ndarray, text: np.ndarray) -> np.ndarray:
+def _values(model: Model, gram: np.ndarray, text: np.ndarray) -> np.ndarray:
     """What n-grams of some texts (given by their keys) add."""
-    known, value, only = _model(path)
+    known, value, only, _ = model
     if not len(known):
         return np.zeros(len(gram))
     order = np.argsort(gram)  # neighbouring look-ups meet in the cache
@@ -206,30 +212,21 @@ def _values(path: str, gram: np.ndarray, text: np.ndarray) -> np.ndarray:
     return np.where((known[at] == gram) & (only[at] != text.astype(np.uint32)), value[at], 0)
 
 
-def word_perplexity(path: str, unknown: float):
-    """Function of a text and its :func:`text_key` under the model that :func:`train` gave.
-
-    Gives ``words`` and ``score``, the logarithm of the perplexity by word; null without words.
-    """
-
-    @F.arrow_udf("words bigint, score double")
-    def measure(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        sizes, scores, keys = [np.zeros(0, np.int64)], [np.zeros(0)], keys.to_numpy()
-        for part in text_slices(texts):
-            n = len(part.offsets) - 1
-            doc, word = padded_words(part)
-            pair = combine(word[:-1], word[1:])
-            two, three = doc[1:] == doc[:-1], doc[2:] == doc[:-2]
-            triple = combine(pair[:-1], word[2:])
-            # the second start is a context, the first is not
-            docs = np.r_[doc[1:][two], doc[1:][two], doc[2:][three]]
-            gram = np.r_[word[1:][two], pair[two], triple[three]].view(np.int64)
-            sums = np.bincount(docs, _values(path, gram, keys[part.first + docs]), n)
-            words = np.maximum(np.bincount(doc, minlength=n) - 3, 0)
-            sizes.append(words)
-            scores.append(-(sums / (words + 1) + unknown))
-        words = np.concatenate(sizes)
-        columns = [pa.array(words), pa.array(np.concatenate(scores))]
-        return pa.StructArray.from_arrays(columns, names=["words", "score"], mask=pa.array(words == 0))
-
-    return measure.asNondeterministic()  # so that Spark computes it once, not for every field
+def word_perplexity(model: Model, texts: pa.Array, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number of words of each text (given with its :func:`text_key`), and the logarithm of its
+    perplexity by word."""
+    sizes, scores = [np.zeros(0, np.int64)], [np.zeros(0)]
+    for part in text_slices(texts):
+        n = len(part.offsets) - 1
+        doc, word = padded_words(part)
+        pair = combine(word[:-1], word[1:])
+        two, three = doc[1:] == doc[:-1], doc[2:] == doc[:-2]
+        triple = combine(pair[:-1], word[2:])
+        # the second start is a context, the first is not
+        docs = np.r_[doc[1:][two], doc[1:][two], doc[2:][three]]
+        gram = np.r_[word[1:][two], pair[two], triple[three]].view(np.int64)
+        sums = np.bincount(docs, _values(model, gram, keys[part.first + docs]), n)
+        words = np.maximum(np.bincount(doc, minlength=n) - 3, 0)
+        sizes.append(words)
+        scores.append(-(sums / (words + 1) + model.unknown))
+    return np.concatenate(sizes), np.concatenate(scores)

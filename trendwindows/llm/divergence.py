@@ -31,7 +31,7 @@ from trendwindows.llm.storage import stored
 from trendwindows.llm.textbytes import LOWER, text_slices
 from trendwindows.operators.ranking import top_n
 
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 12 << 20
 PART_ROWS, BLOCK_PARTS = 256, 256  # a block has 65,536 documents at most
 PAIRS_AT_ONCE = 1 << 20
 RUN = "lang string, term string, source string, n long, n_docs long"

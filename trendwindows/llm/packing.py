@@ -24,10 +24,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendwindows.llm.encoding import text_encoder
-from trendwindows.llm.storage import stored
+from trendwindows.llm.storage import rows_at_once, stored
 
 CLASSES = 256
 
+ENCODED_ROWS = 1000  # documents that a task holds at once while it encodes them
+
 
 def best_pattern(prices: np.ndarray, sizes: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
     """The most valuable way to fill ``capacity`` with items of the given sizes."""
@@ -216,7 +218,8 @@ def pack_documents(
 ) -> DataFrame:
     """The pieces of ``token_pieces`` with their places in sequences of ``length`` ids."""
     pieces = token_pieces(docs, tokenizer_json, end_id, length, key, text, with_ids)
-    pieces = stored(pieces.withColumn("_piece", F.monotonically_increasing_id()), "pieces")
+    with rows_at_once(docs.sparkSession, ENCODED_ROWS):
+        pieces = stored(pieces.withColumn("_piece", F.monotonically_increasing_id()), "pieces")
     placed = pack(pieces.drop("ids"), length, [key, "start", "_piece"])
     if with_ids:  # the ids move once, when their places are known
         placed = placed.join(pieces.select("_piece", "ids"), "_piece")

@@ -6,9 +6,6 @@ lost executor costs at most the work since the last written table.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,21 +35,6 @@ def stored(df: DataFrame, kind: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-@contextmanager
-def rows_at_once(spark: SparkSession, rows: int) -> Iterator[None]:
-    """For the jobs run inside, hand at most ``rows`` rows at once to Python.
-
-    Whole texts are long, and a batch of them is held on both sides.
-    """
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(name)
-    spark.conf.set(name, rows)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 def filesystem(uri: str) -> tuple[pafs.FileSystem, str]:
     """The file system that holds ``uri`` and the path in it.
 

@@ -6,7 +6,7 @@ longer and shorter ones.  The logarithm of a text's probability is then a sum ov
 n-grams: each one adds what it changes against the shorter n-gram, and what its words leave
 to others as a context; n-grams that the model lacks add nothing.
 
-The model is stored in the shared folder, where each task reads it once and looks up all
+The model is stored in the shared folder, where each process reads it once and looks up all
 n-grams of its texts.  It takes 16 bytes an n-gram, so the trusted texts must be a
 bounded sample.
 
@@ -16,6 +16,7 @@ An n-gram that only one text has says nothing about that text, so it is not used
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -190,6 +191,7 @@ class Model(NamedTuple):
     unknown: float
 
 
+@lru_cache(maxsize=1)
 def read_model(path: str, unknown: float) -> Model:
     files, folder = filesystem(path)
     stored_model = ds.dataset(folder, filesystem=files, format="parquet")

@@ -26,8 +26,7 @@ from trendwindows.llm.textbytes import SpanHasher, Texts, text_slices
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
 
 SLICE_BYTES = 1 << 20
-KEPT_PIECES = 200_000
-KEPT_WORDS = 100_000
+KEPT_PIECES = 200_000  # in a table of an encoder, and half as many words
 
 # Bytes that certainly belong to a character other than white space: printable
 # ASCII, and the lead byte of accented Latin letters.
@@ -86,19 +85,19 @@ def cut_at_spaces(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 class TextEncoder:
     """Ids of whole texts, from a function that encodes a piece.
 
-    When ``KEPT_PIECES`` pieces have come into the table, those of the round before
+    When ``kept`` pieces have come into the table, those of the round before
     are dropped, except the ones used since: memory stays bounded and frequent
     pieces stay.
     """
 
-    def __init__(self, encode: Callable[[str], list[int]], cut: Callable):
-        self._encode, self._cut = encode, cut
+    def __init__(self, encode: Callable[[str], list[int]], cut: Callable, kept: int = KEPT_PIECES, slice_bytes: int = SLICE_BYTES):
+        self._encode, self._cut, self._kept, self._slice_bytes = encode, cut, kept, slice_bytes
         self._recent: dict[int, bytes] = {}
         self._older: dict[int, bytes] = {}
 
     def __call__(self, texts: pa.Array) -> Iterator[Ids]:
         """The ids of a string column, slice by slice; null is an empty text."""
-        for part in text_slices(texts, SLICE_BYTES):
+        for part in text_slices(texts, self._slice_bytes):
             yield self._slice(part)
 
     def _slice(self, part: Texts) -> Ids:
@@ -106,7 +105,7 @@ class TextEncoder:
         keys, first, which = np.unique(
             SpanHasher(part.data)(start, end), return_index=True, return_inverse=True
         )
-        if len(self._recent) > KEPT_PIECES:
+        if len(self._recent) > self._kept:
             self._older, self._recent = self._recent, {}
         recent, older = self._recent, self._older
         keys = keys.tolist()
@@ -141,6 +140,12 @@ def drops_spaces(tokenizer_json: str) -> bool:
 SIMPLE_PIECE = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
+@lru_cache(maxsize=1)
+def load_tokenizer(tokenizer_json: str) -> Tokenizer:
+    """The library's tokenizer, held once in a process (about 25 MB)."""
+    return Tokenizer.from_str(tokenizer_json)
+
+
 def byte_letters() -> dict[int, int]:
     """The letters that byte-level vocabularies write for bytes that do not print:
     U+0100 and following, in order."""
@@ -152,8 +157,8 @@ class PieceEncoder:
     """Ids of a piece of text: cut as the tokenizer's file says, each word encoded by
     ``encode_word``, which takes it in byte-level letters.  Special tokens are found."""
 
-    def __init__(self, tokenizer_json: str, encode_word: Callable[[str], list[int]]):
-        tokenizer = Tokenizer.from_str(tokenizer_json)
+    def __init__(self, tokenizer_json: str, encode_word: Callable[[str], list[int]], kept: int = KEPT_PIECES // 2):
+        tokenizer = load_tokenizer(tokenizer_json)
         spec = json.loads(tokenizer_json)
         self._lowers = bool(spec["normalizer"])
         self._normalize = tokenizer.normalizer.normalize_str if spec["normalizer"] else str
@@ -162,14 +167,17 @@ class PieceEncoder:
         longest_first = sorted(self._special, key=len, reverse=True)
         self._find_special = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")")
         self._letters = byte_letters()
-        self._word = lru_cache(maxsize=KEPT_WORDS)(encode_word)
+        self._space = chr(self._letters[ord(" ")])
+        self._word = lru_cache(maxsize=kept)(encode_word)
 
     def __call__(self, piece: str) -> list[int]:
         if simple := SIMPLE_PIECE.fullmatch(piece):
             letters, marks = simple.groups()
             if self._lowers:
                 letters = letters.lower()
-            if not (letters.isascii() and letters.isalpha()):
+            if letters.isascii():
+                letters = letters.replace(" ", self._space)
+            else:
                 letters = letters.encode().decode("latin-1").translate(self._letters)
             return self._word(letters) + self._word(marks) if marks else self._word(letters)
         ids: list[int] = []
@@ -184,16 +192,20 @@ class PieceEncoder:
 
 def library_words(tokenizer_json: str) -> Callable[[str], list[int]]:
     """Word encoder of the ``tokenizers`` library."""
-    tokenize = Tokenizer.from_str(tokenizer_json).model.tokenize
+    tokenize = load_tokenizer(tokenizer_json).model.tokenize
     return lambda word: [token.id for token in tokenize(word)]
 
 
 @lru_cache(maxsize=2)
-def text_encoder(tokenizer_json: str) -> TextEncoder:
+def text_encoder(tokenizer_json: str, kept: int = KEPT_PIECES, slice_bytes: int = SLICE_BYTES) -> TextEncoder:
     """One encoder for a worker process, shared by its tasks: the ids that the
-    ``tokenizers`` library gives without added special tokens."""
+    ``tokenizers`` library gives without added special tokens.
+
+    It remembers ``kept`` to ``2 * kept`` pieces, which take about 0.3 KB each.  Larger slices
+    of text need less time, as fewer pieces are looked up again, and about 50 times their size.
+    """
     cut = cut_at_spaces if drops_spaces(tokenizer_json) else cut_before_spaces
-    return TextEncoder(PieceEncoder(tokenizer_json, library_words(tokenizer_json)), cut)
+    return TextEncoder(PieceEncoder(tokenizer_json, library_words(tokenizer_json), kept // 2), cut, kept, slice_bytes)
 
 
 def read_tokenizer(path: str) -> str:

@@ -27,6 +27,7 @@ from trendwindows.llm.encoding import text_encoder
 from trendwindows.llm.storage import stored
 
 CLASSES = 256
+KEPT_PIECES = 50_000  # packing often comes after other steps, whose processes still hold memory
 
 
 def best_pattern(prices: np.ndarray, sizes: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
@@ -177,7 +178,7 @@ def token_pieces(
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer_json)
+        encoder = text_encoder(tokenizer_json, KEPT_PIECES)
         for batch in batches:
             done = 0
             for found in encoder(batch.column(1)):

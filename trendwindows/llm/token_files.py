@@ -32,7 +32,7 @@ def write_token_files(
     kind = docs.schema[key].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, total = text_encoder(tokenizer_json), TaskContext.get().partitionId(), 0
+        encoder, shard, total = text_encoder(tokenizer_json, slice_bytes=4 << 20), TaskContext.get().partitionId(), 0
         for batch in batches:
             done = 0
             for found in encoder(batch.column(1)):

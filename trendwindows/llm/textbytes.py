@@ -47,8 +47,18 @@ class Words(NamedTuple):
     hash: np.ndarray  # uint64
 
 
+def release_memory() -> None:
+    """Give back what Arrow's allocator keeps of freed buffers.
+
+    Spark keeps Python processes between steps, several for each core, and the next step needs
+    the memory.
+    """
+    pa.default_memory_pool().release_unused()
+
+
 def text_slices(column: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Iterator[Texts]:
     """The documents of a string column in slices; null is an empty text."""
+    release_memory()  # of the batches before
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = pc.fill_null(column, "").cast(pa.large_string())
@@ -64,6 +74,8 @@ def text_slices(column: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) ->
         hi = min(hi, n)
         yield Texts(lo, raw[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo])
         lo = hi
+    del column, data, raw
+    release_memory()
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendwindows.llm.storage import filesystem, stored
-from trendwindows.llm.textbytes import Texts, combine, text_slices, words_of
+from trendwindows.llm.textbytes import Texts, combine, release_memory, text_slices, words_of
 from trendwindows.session import fresh_path
 
 _START, _END = np.uint64(1), np.uint64(2)
@@ -199,7 +199,10 @@ def read_model(path: str, unknown: float) -> Model:
     gram = column("gram").to_numpy()
     order = np.argsort(gram).astype(np.int32)
     only = column("only").fill_null(-1).to_numpy().astype(np.uint32)  # nobody has half a key of -1, nearly
-    return Model(gram[order], column("value").to_numpy()[order], only[order], unknown)
+    model = Model(gram[order], column("value").to_numpy()[order], only[order], unknown)
+    del gram, only, order
+    release_memory()
+    return model
 
 
 def _values(model: Model, gram: np.ndarray, text: np.ndarray) -> np.ndarray:

@@ -11,6 +11,9 @@ window), copy-on-write:
 3. the merged buckets are appended as a new version of those buckets
    (``bucket=B/batch_id=N/attempt=A``).
 
+Sliding-window counts of behaviour rows are merged by addition instead: each batch adds its views
+to the stored counts, so that no count has to stay in memory between batches.
+
 Readers take the latest version of every bucket (:func:`current_rows`), so
 untouched buckets stay as they are and nothing stored is ever deleted.  A
 batch replayed after a restart merges into the versions before it and writes
@@ -26,7 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trendwindows import schemas
-from trendwindows.operators.windows import VIEW
+from trendwindows.functions.timecols import window_ends_s
+from trendwindows.operators.windows import pane_counts, views
 from trendwindows.plans import hot_items as hot_sql
 from trendwindows.plans import words as word_sql
 from trendwindows.session import fresh_path
@@ -38,10 +42,13 @@ from trendwindows.streaming.versions import (
     partition_names,
     write_version,
 )
-from trendwindows.streaming.windowed import window_end_ms, word_counts_updating
+from trendwindows.streaming.windowed import word_counts_updating
 
 PART = "bucket"
 NULL_BUCKET = "__HIVE_DEFAULT_PARTITION__"
+HOUR_S, SLIDE_S = 3600, 300
+# Hours this far apart share a folder: rows with wrong clocks would otherwise open one each.
+HOUR_BUCKETS = 1024
 
 
 def _read_versions(spark: SparkSession, target: str, buckets: Sequence[str],
@@ -92,14 +99,45 @@ def upsert_job(stream: DataFrame, target: str, checkpoint: str, keys: Sequence[s
     run_batches(stream, merge, checkpoint, mode="update")
 
 
+def _bucket(end_s: Column) -> Column:
+    return F.pmod(F.floor(end_s / HOUR_S), F.lit(HOUR_BUCKETS)).cast("long")
+
+
+def add_views(views_of_batch: DataFrame, target: str, batch_id: int) -> None:
+    """Add the views of a micro-batch to the sliding-window counts at ``target``.
+
+    The views are counted per 5 minutes and sent to the hours that hold their windows, in several
+    parts for each hour; only there do they fan out to the windows.
+    """
+    spark = views_of_batch.sparkSession
+    panes = pane_counts(views_of_batch, ["item_id"], SLIDE_S).withColumn(
+        "pane_s", F.col("pane_end_s") - SLIDE_S).persist()
+    ends = window_ends_s(F.col("pane_s"), HOUR_S, SLIDE_S)
+    hours = F.explode(F.array_distinct(F.transform(ends, _bucket))).alias(PART)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    part = F.pmod(F.xxhash64("item_id"), F.lit(max(tasks // 16, 1))).alias("part")
+    dealt = panes.select("pane_s", "item_id", "view_count", part, hours).repartition(tasks, PART, "part")
+    held = F.explode(F.filter(ends, lambda end: _bucket(end) == F.col(PART))).alias("end_s")
+    counts = dealt.select(PART, "part", held, "item_id", "view_count").groupBy(
+        PART, "part", (F.col("end_s") * 1000).alias("window_end_ms"), "item_id"
+    ).agg(F.sum("view_count").alias("view_count")).drop("part")
+
+    touched = panes.select("pane_s").distinct().select(hours).distinct().collect()
+    stored = _read_versions(spark, target, [f"{PART}={row[0]}" for row in touched], before=batch_id)
+    if stored is not None:
+        counts = stored.drop(*VERSION).unionByName(counts).groupBy(PART, "window_end_ms", "item_id").agg(
+            F.sum("view_count").alias("view_count"))
+    write_version(counts, target, batch_id, partition=PART)
+    panes.unpersist()
+
+
 def window_counts_job(records: DataFrame, target: str, checkpoint: str) -> DataFrame:
-    """Keep per-item sliding-window view counts of a behaviour stream current at ``target``."""
-    counts = records.where(F.col("behavior") == VIEW).groupBy(
-        F.window(F.timestamp_seconds("ts_s"), "60 minutes", "5 minutes").alias("window"), "item_id"
-    ).agg(F.count(F.lit(1)).alias("view_count")).select(window_end_ms(), "item_id", "view_count")
-    hour = F.floor(F.col("window_end_ms") / 3_600_000).cast("long")
-    upsert_job(counts, target, checkpoint, ["window_end_ms", "item_id"], hour)
-    return current_rows(records.sparkSession, target, counts.schema)
+    """Keep per-item sliding-window view counts of a behaviour stream current at ``target``.
+
+    The table itself holds the counts so far, so the stream needs no state.
+    """
+    run_batches(records, lambda batch, batch_id: add_views(views(batch), target, batch_id), checkpoint, mode="append")
+    return current_rows(records.sparkSession, target, "window_end_ms long, item_id long, view_count long")
 
 
 def word_counts_job(lines: DataFrame, target: str, checkpoint: str) -> DataFrame:

@@ -13,6 +13,7 @@ from trendwindows.plans import hot_items as hi
 from trendwindows.plans import words as w
 import pytest
 
+from trendwindows.plans import ingest
 from trendwindows.plans.ingest import (
     classify,
     hot_items_files_job,
@@ -179,6 +180,27 @@ def test_ingest_is_idempotent_and_streams_each_file_once(spark, scratch):
         sorted(tuple(r[c] for c in cols) for r in again.collect())
 
 
+def test_batches_of_a_run_are_not_compared_with_each_other(spark, scratch, monkeypatch):
+    compared = []
+    append = ingest.append_new_rows
+
+    def spy(rows, stored, path, *by):
+        compared.append(stored is not None and stored.count())
+        append(rows, stored, path, *by)
+
+    monkeypatch.setattr(ingest, "append_new_rows", spy)
+    src, base = (os.path.join(scratch, kind, uuid.uuid4().hex) for kind in ("files", "ingest"))
+    line = "1,10,5,pv,300\nno record"  # made up for the test
+    _write_files(src, {f"{i}.csv": line for i in range(3)})
+    args = (spark, src, f"{base}/t", f"{base}/q", f"{base}/ckpt")
+    assert ingest_files_stream(*args, files_per_batch=1).count() == 3
+    assert compared == [False] * 6
+    _write_files(src, {f"{i}.csv": line for i in range(3, 5)})
+    assert ingest_files_stream(*args, files_per_batch=1).count() == 5
+    assert compared[6:] == [3] * 4  # what the run before stored, not what this one adds
+    assert spark.read.parquet(f"{base}/q").count() == 5
+
+
 def test_strict_job_over_files(spark, scratch):
     bad = os.path.join(scratch, "files", uuid.uuid4().hex)
     _write_files(bad, FILES)

@@ -7,6 +7,8 @@ Parsing is all built-in column expressions (:mod:`trendwindows.functions.csvfiel
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +63,7 @@ INGESTED_SCHEMA = (
     "file_name string, line_no long, user_id long, item_id long, category_id int, behavior string, "
     "ts_s long, event_date date"
 )
+QUARANTINE_SCHEMA = "file_name string, line_no long, line string"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -69,19 +72,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def append_new_rows(rows: DataFrame, path: str, keys: list[str], partition: str | None = None) -> None:
-    """Append the rows whose key is not yet stored at ``path``.
+def rows_at(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The rows now stored at ``path``, without those added later; None if there is no table."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else None
+
+
+def append_new_rows(rows: DataFrame, stored: DataFrame | None, path: str, keys: list[str],
+                    partition: str | None = None) -> None:
+    """Append the rows whose key is not in ``stored`` to the table at ``path``.
 
-    Re-running on the same input adds nothing.  With a partition column the
-    stored keys are first narrowed to the partitions the new rows touch (a
-    semi-join on the partition column, which dynamic partition pruning turns
+    With a partition column the stored keys are first narrowed to the partitions the new
+    rows touch (a semi-join on the partition column, which dynamic partition pruning turns
     into a pruned scan), so a load reads only those partitions however large
     the table has grown.
     """
-    spark = rows.sparkSession
     match = ([partition] if partition else []) + keys
-    if path_exists(spark, path):
-        stored = spark.read.schema(rows.schema).parquet(path).select(*match)
+    if stored is not None:
+        stored = stored.select(*match)
         if partition:
             stored = stored.join(rows.select(partition).distinct(), partition, "left_semi")
         rows = rows.join(stored, match, "left_anti")
@@ -91,6 +98,29 @@ def append_new_rows(rows: DataFrame, path: str, keys: list[str], partition: str
     writer.parquet(path)
 
 
+def set_aside(invalid: DataFrame, path: str) -> None:
+    """Add those of the ``invalid`` lines to the quarantine table at ``path`` that it lacks."""
+    append_new_rows(invalid, rows_at(invalid.sparkSession, path, QUARANTINE_SCHEMA), path, ["file_name", "line_no"])
+
+
+def line_loader(spark: SparkSession, table_path: str, quarantine_path: str) -> Callable[[DataFrame], None]:
+    """Function that loads raw lines as :func:`ingest_lines` does, for callers that load many times.
+
+    Lines are compared with what is stored now, not with what the function itself adds.  So the
+    loads of one function must have no line in common, and none gets slower as the table grows.
+    """
+    typed_before = rows_at(spark, table_path, INGESTED_SCHEMA)
+    invalid_before = rows_at(spark, quarantine_path, QUARANTINE_SCHEMA)
+
+    def load(lines: DataFrame) -> None:
+        classified = classify(lines)
+        typed = valid_records(classified).withColumn("event_date", utc_day(F.col("ts_s")))
+        append_new_rows(typed, typed_before, table_path, ["file_name", "line_no"], "event_date")
+        append_new_rows(invalid_lines(classified), invalid_before, quarantine_path, ["file_name", "line_no"])
+
+    return load
+
+
 def ingest_lines(lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Load raw lines into a typed table partitioned by ``event_date``.
 
@@ -98,10 +128,7 @@ def ingest_lines(lines: DataFrame, table_path: str, quarantine_path: str) -> Dat
     to ``quarantine_path``; blank lines are skipped.  Idempotent.  Returns the
     table as stored after the load.
     """
-    classified = classify(lines)
-    typed = valid_records(classified).withColumn("event_date", utc_day(F.col("ts_s")))
-    append_new_rows(typed, table_path, ["file_name", "line_no"], "event_date")
-    append_new_rows(invalid_lines(classified), quarantine_path, ["file_name", "line_no"])
+    line_loader(lines.sparkSession, table_path, quarantine_path)(lines)
     return ingested_rows(lines.sparkSession, table_path)
 
 
@@ -125,7 +152,7 @@ def scan_job(lines: DataFrame, out: str) -> DataFrame:
     invalid lines of each run to ``out``/line_counts.
     """
     classified = classify(lines)
-    append_new_rows(invalid_lines(classified), f"{out}/quarantine", ["file_name", "line_no"])
+    set_aside(invalid_lines(classified), f"{out}/quarantine")
     status_counts(classified).write.mode("append").parquet(f"{out}/line_counts")
     return valid_records(classified)
 
@@ -236,7 +263,7 @@ def tolerant_hot_items_job(lines: DataFrame, out: str, size_s: int = 3600, slide
     Otherwise as :func:`hot_items_files_job`.
     """
     classified = classify(lines)
-    append_new_rows(invalid_lines(classified), f"{out}/quarantine", ["file_name", "line_no"])
+    set_aside(invalid_lines(classified), f"{out}/quarantine")
     return write_leaderboards(hot_items_of(valid_records(classified), size_s, slide_s, n), out)
 
 

@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from trendwindows.llm import fingerprints, language_model, near_dedup, packing, passage_dedup
 from trendwindows.llm import prefix_bpe, queries, repetition, token_files, url_filter, warc
-from trendwindows.llm.encoding import text_encoder
+from trendwindows.llm.encoding import TextEncoder, cut_at_spaces, text_encoder
 from trendwindows.llm.storage import stored
 from trendwindows.llm.textbytes import text_slices
 
@@ -171,6 +171,19 @@ def test_encoders_equal_the_library(vocabularies):
         assert prefix_bpe.text_codec(spec).decode(np.array(ids, int)).decode() == library.decode(ids, skip_special_tokens=False)
 
 
+def test_frequent_pieces_are_encoded_once_and_rare_ones_are_forgotten():
+    calls = []
+    encode = TextEncoder(lambda piece: calls.append(piece) or [len(piece), ord(piece[0])], cut_at_spaces, kept=50)
+    for i in range(20):
+        rare = [f"r{i}x{k}" for k in range(40)]
+        (found,) = encode(pa.array([" ".join(["often", *rare]), "", "often again"]))
+        pieces = ["often", *rare, "often", "again"]
+        assert found.values.tolist() == [n for p in pieces for n in (len(p), ord(p[0]))]
+        assert found.offsets.tolist() == [0, 82, 82, 86]
+    assert len(calls) == 20 * 40 + 2
+    assert len(encode.pieces) <= 2 * (50 + 42)  # a text may add all its pieces to those kept
+
+
 def test_token_files_hold_every_document_in_order(spark, docs, vocabularies, scratch):
     path, spec = f"{scratch}/{uuid.uuid4().hex}", vocabularies["byte_bpe_50k"]
     token_files.write_token_files(docs, path, spec, end_id=0)

@@ -11,8 +11,10 @@ import os
 import random
 import re
 import uuid
+import weakref
 import zlib
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from trendwindows.llm import fingerprints, language_model, near_dedup, packing, passage_dedup
-from trendwindows.llm import prefix_bpe, queries, repetition, token_files, url_filter, warc
+from trendwindows.llm import prefix_bpe, queries, repetition, textbytes, token_files, url_filter, warc
 from trendwindows.llm.encoding import TextEncoder, cut_at_spaces, text_encoder
 from trendwindows.llm.storage import stored
 from trendwindows.llm.textbytes import text_slices
@@ -184,6 +186,23 @@ def test_frequent_pieces_are_encoded_once_and_rare_ones_are_forgotten():
     assert len(encode.pieces) <= 2 * (50 + 42)  # a text may add all its pieces to those kept
 
 
+def test_what_a_stage_held_is_dropped_when_the_next_one_reads_texts(monkeypatch):
+    stage, built = [1], []
+    monkeypatch.setattr(textbytes.TaskContext, "get", lambda: SimpleNamespace(stageId=lambda: stage[0]))
+
+    @textbytes.held_for_stage
+    def table(n):
+        built.append(n)
+        return np.zeros(n)
+
+    first = weakref.ref(table(3))
+    assert table(3) is first() and built == [3]
+    stage[0] = 2
+    list(text_slices(pa.array(["other work"])))
+    assert first() is None
+    assert len(table(3)) == 3 and built == [3, 3]
+
+
 def test_token_files_hold_every_document_in_order(spark, docs, vocabularies, scratch):
     path, spec = f"{scratch}/{uuid.uuid4().hex}", vocabularies["byte_bpe_50k"]
     token_files.write_token_files(docs, path, spec, end_id=0)

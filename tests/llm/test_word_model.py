@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from trendwindows.llm import word_model
@@ -69,3 +71,14 @@ def test_grams_of_one_text_only_do_not_speak_for_it(spark):
     model = word_model.read_model(*word_model.train(df))
     _, (own, other) = word_model.word_perplexity(model, pa.array(texts[:1] * 2), np.array([key, 5]))
     assert own > other
+
+
+def test_model_is_read_in_blocks_of_neighbouring_grams(spark):
+    """So reading it takes little memory beside the model itself."""
+    texts = [(i, " ".join(f"w{i * j % 97}" for j in range(1, 200))) for i in range(1, 60)]
+    path, unknown = word_model.train(spark.createDataFrame(texts, "key long, text string"))
+    model = word_model.read_model(path, unknown)
+    blocks = [np.sort(pq.read_table(f, columns=["gram"])["gram"].to_numpy()) for f in Path(path).glob("*/*.parquet")]
+    blocks.sort(key=lambda grams: grams[0])
+    assert max(map(len, blocks)) < len(model.gram) / 20
+    assert np.array_equal(np.concatenate(blocks), model.gram) and (np.diff(model.gram) > 0).all()
